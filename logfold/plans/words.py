@@ -99,8 +99,13 @@ def top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
                       "word", "cnt")
 
 
-def distinct_words_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.004) -> DataFrame:
-    """Estimated number of distinct words (HyperLogLog++): ``distinct_words``."""
+def distinct_words_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.005) -> DataFrame:
+    """Estimated number of distinct words (HyperLogLog++): ``distinct_words``.
+
+    ``rsd = 0.005`` gives 2^16 registers (standard error about 0.4%), which
+    keeps a 2% error bound about five standard errors away; smaller
+    values grow the aggregation buffer and its generated code sharply.
+    """
     toks = tokens(text_records(spark, tables_dir))
     return sketches.approx_distinct(toks, "token", rsd=rsd, out="distinct_words")
 
