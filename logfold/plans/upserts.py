@@ -43,11 +43,11 @@ def table_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_values(upsert_records(spark, tables_dir, distinct=False))
 
 
-def regroup_deltas(ups: DataFrame) -> DataFrame:
+def regroup_deltas(ups: DataFrame, range_width: int = ordered.DEFAULT_RANGE_ROWS) -> DataFrame:
     """Walks each key's records in offset order: a key that holds a value
     leaves it (``delta = -1``), then a non-null value is entered
     (``delta = +1``): ``partition, offset, colour, delta``."""
-    ranged = ordered.offset_ranges(ups)
+    ranged = ordered.offset_ranges(ups, range_width)
     with_prev = ordered.previous_in_key(ranged, ["user"], _ORDER, F.struct("colour"), "previous")
     return with_prev.select(
         *RECORD_ID,
@@ -57,9 +57,12 @@ def regroup_deltas(ups: DataFrame) -> DataFrame:
             lambda d: d["colour"].isNotNull())))
 
 
-def table_regroup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Signed changes of group membership: ``partition, offset, colour, delta``."""
-    return regroup_deltas(upsert_records(spark, tables_dir)).select(
+def table_regroup(spark: SparkSession, tables_dir: str,
+                  range_width: int = ordered.DEFAULT_RANGE_ROWS) -> DataFrame:
+    """Signed changes of group membership: ``partition, offset, colour, delta``.
+    A key's previous value is found per range of ``range_width`` offsets with
+    the last value of earlier ranges carried in, so a hot key is spread out."""
+    return regroup_deltas(upsert_records(spark, tables_dir), range_width).select(
         *RECORD_ID, "colour", F.col("delta").cast("int").alias("delta"))
 
 
