@@ -104,11 +104,15 @@ def pairs_view(spark: SparkSession, work: str) -> DataFrame:
 
 
 def start_favourite_count(spark: SparkSession, pairs_path: str, work: str, available_now: bool = True,
-                          interval: str | None = None) -> StreamingQuery:
+                          interval: str | None = None, max_files: int | None = None) -> StreamingQuery:
     """Reads published pairs back as an upsert table keyed by user, takes a
     user out of the old colour when the choice changes and publishes each
-    changed colour's count to ``work/counts``."""
-    pub = spark.readStream.schema(PAIRS_SCHEMA).parquet(pairs_path)
+    changed colour's count to ``work/counts``. ``max_files`` bounds a
+    micro-batch, and with it the rows one user brings to one task."""
+    reader = spark.readStream.schema(PAIRS_SCHEMA)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    pub = reader.parquet(pairs_path)
     ups = pub.select(utf8_text("key").alias("user"), utf8_text("value").alias("colour"),
                      F.unix_micros("ts").alias("ts_us"), "partition", "offset")
     deltas = regroup_stream(ups, "user", "colour", ["ts_us", "partition", "offset"])
