@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from logfold.functions.text import utf8_text
 from logfold.operators import ordered
+from logfold.operators.tables import count_by_key
 from logfold.operators.transactions import (BALANCE_TYPE, balance_json, balances,
                                             parse_json_transactions, transaction_json)
 from logfold.session import run_dir
@@ -79,7 +80,7 @@ def transactions_per_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = read_log(spark, table_path(tables_dir, TXN_TABLE))
     recs = (log.where(F.col("key").isNotNull() & F.col("value").isNotNull())
             .select(*RECORD_ID, "key").transform(distinct_records))
-    return recs.groupBy(utf8_text("key").alias("account")).agg(F.count(F.lit(1)).alias("cnt"))
+    return count_by_key(recs.select(utf8_text("key").alias("account")), "account")
 
 
 def account_balance(spark: SparkSession, tables_dir: str) -> DataFrame:

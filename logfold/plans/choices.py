@@ -16,8 +16,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logfold.functions.codecs import long_to_bytes, utf8_bytes
 from logfold.functions.text import utf8_text
-from logfold.operators import ordered
+from logfold.operators import ordered, tables
 from logfold.operators.records import ACCEPTED, REJECTED, classify_pairs
 from logfold.session import run_dir
 from logfold.sources.logs import ARRIVAL, RECORD_ID, distinct_records, read_log, table_path
@@ -79,10 +80,7 @@ def latest_by_user(pairs: DataFrame) -> DataFrame:
 def count_current(pairs: DataFrame) -> DataFrame:
     """``colour, cnt``: users whose current colour it is, for every colour
     named by an accepted choice (0 when all its users moved away)."""
-    current = latest_by_user(pairs).groupBy("colour").agg(F.count(F.lit(1)).alias("cnt"))
-    named = pairs.select("colour").distinct()
-    return (named.join(current, "colour", "left")
-            .select("colour", F.coalesce("cnt", F.lit(0)).cast("bigint").alias("cnt")))
+    return tables.retracting_count(pairs, "user", "colour", ARRIVAL, group="colour")
 
 
 def latest_choice(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,6 +93,17 @@ def favourite_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_current(accepted_choices(spark, tables_dir))
 
 
+def favourite_count_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Colour counts as keyed records, as the job's output topic holds them:
+    ``key`` = the colour's UTF-8 bytes, ``value`` = the count as an 8-byte
+    big-endian long; written to ``out_dir`` (a new folder under the shared
+    folder by default) and read back."""
+    out_dir = out_dir or run_dir(spark, "colour-count-records")
+    counts = favourite_count(spark, tables_dir)
+    publish(counts.select(utf8_bytes("colour").alias("key"), long_to_bytes("cnt").alias("value")), out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def favourite_count_as_of(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """:func:`favourite_count` over the records logged before ``as_of``."""
     return count_current(accepted_choices(spark, tables_dir, before=as_of))
@@ -113,13 +122,7 @@ def favourite_count_changelog(spark: SparkSession, tables_dir: str,
     a popular colour lands in a single task.
     """
     pairs = ordered.time_ranges(accepted_choices(spark, tables_dir), "ts", rows_per_range=rows_per_range)
-    with_prev = ordered.previous_in_key(pairs, ["user"], ARRIVAL, F.col("colour"), "previous")
-    deltas = with_prev.select(
-        *ARRIVAL, ordered.RANGE,
-        F.inline(F.filter(F.array(
-            F.struct(F.lit(-1).alias("delta"), F.col("previous").alias("colour")),
-            F.struct(F.lit(1).alias("delta"), F.col("colour").alias("colour"))),
-            lambda d: d["colour"].isNotNull())))
+    deltas = tables.regroup(pairs, "user", "colour", ARRIVAL, keep=(ordered.RANGE,), group="colour")
     counted = ordered.running_total(deltas, ["colour"], [*ARRIVAL, "delta"], "delta", "cnt")
     return counted.select(*RECORD_ID, F.col("delta").cast("int").alias("delta"), "colour",
                           F.col("cnt").cast("bigint").alias("cnt"))

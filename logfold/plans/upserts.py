@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logfold.functions.text import utf8_text
-from logfold.operators import ordered
+from logfold.operators import ordered, tables
 from logfold.sources.logs import RECORD_ID, distinct_records, read_log, table_path
 
 UPDATES_TABLE = "colour_updates"
@@ -29,32 +29,11 @@ def upsert_records(spark: SparkSession, tables_dir: str, distinct: bool = True)
     return recs.select(*RECORD_ID, utf8_text("key").alias("user"), utf8_text("value").alias("colour"))
 
 
-def latest_values(ups: DataFrame) -> DataFrame:
-    """The upsert table: ``user, colour`` for every key whose last record
-    is not a delete. ``max_by`` is unaffected by copies, so no de-duplication
-    is needed, and it combines map-side before the shuffle."""
-    last = ups.groupBy("user").agg(
-        F.max_by(F.struct("colour"), F.struct("offset", "partition")).alias("last"))
-    return last.where(F.col("last.colour").isNotNull()).select("user", F.col("last.colour").alias("colour"))
-
-
 def table_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current value of every live key: ``user, colour``."""
-    return latest_values(upsert_records(spark, tables_dir, distinct=False))
-
-
-def regroup_deltas(ups: DataFrame, range_width: int = ordered.DEFAULT_RANGE_ROWS) -> DataFrame:
-    """Walks each key's records in offset order: a key that holds a value
-    leaves it (``delta = -1``), then a non-null value is entered
-    (``delta = +1``): ``partition, offset, colour, delta``."""
-    ranged = ordered.offset_ranges(ups, range_width)
-    with_prev = ordered.previous_in_key(ranged, ["user"], _ORDER, F.struct("colour"), "previous")
-    return with_prev.select(
-        *RECORD_ID,
-        F.inline(F.filter(F.array(
-            F.struct(F.col("previous.colour").alias("colour"), F.lit(-1).alias("delta")),
-            F.struct(F.col("colour").alias("colour"), F.lit(1).alias("delta"))),
-            lambda d: d["colour"].isNotNull())))
+    """Current value of every live key: ``user, colour``. No de-duplication
+    is needed: the last record wins whether or not it has copies."""
+    ups = upsert_records(spark, tables_dir, distinct=False)
+    return tables.latest_by_key(ups, "user", "colour", ["offset", "partition"])
 
 
 def table_regroup(spark: SparkSession, tables_dir: str,
@@ -62,15 +41,13 @@ def table_regroup(spark: SparkSession, tables_dir: str,
     """Signed changes of group membership: ``partition, offset, colour, delta``.
     A key's previous value is found per range of ``range_width`` offsets with
     the last value of earlier ranges carried in, so a hot key is spread out."""
-    return regroup_deltas(upsert_records(spark, tables_dir), range_width).select(
-        *RECORD_ID, "colour", F.col("delta").cast("int").alias("delta"))
+    ranged = ordered.offset_ranges(upsert_records(spark, tables_dir), range_width)
+    deltas = tables.regroup(ranged, "user", "colour", _ORDER, group="colour")
+    return deltas.select(*RECORD_ID, "colour", F.col("delta").cast("int").alias("delta"))
 
 
 def retracting_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys holding each value now, for every value any key ever held
     (0 kept): ``colour, cnt``."""
     ups = upsert_records(spark, tables_dir, distinct=False)
-    current = latest_values(ups).groupBy("colour").agg(F.count(F.lit(1)).alias("cnt"))
-    held = ups.where(F.col("colour").isNotNull()).select("colour").distinct()
-    return (held.join(current, "colour", "left")
-            .select("colour", F.coalesce("cnt", F.lit(0)).cast("bigint").alias("cnt")))
+    return tables.retracting_count(ups, "user", "colour", ["offset", "partition"], group="colour")

@@ -45,6 +45,8 @@ def test_choice_jobs_match_brute_force(spark, given_tables):
     for rows_per_range in (29, 10 ** 6):
         got = choices.favourite_count_changelog(spark, given_tables, rows_per_range=rows_per_range).collect()
         assert {(r.partition, r.offset, r.delta): (r.colour, r.cnt) for r in got} == log
+    recs = choices.favourite_count_records(spark, given_tables).collect()
+    assert {bytes(r.key).decode(): int.from_bytes(bytes(r.value), "big", signed=True) for r in recs} == counts
     cut = dt.datetime(2026, 3, 16, tzinfo=UTC)
     _, before, *_ = brute.choices([r for r in rows if r["ts"] < cut])
     assert {r.colour: r.cnt for r in choices.favourite_count_as_of(spark, given_tables).collect()} == before
