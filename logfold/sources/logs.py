@@ -80,3 +80,23 @@ def utf8_valid(*cols: str) -> Column:
     for c in cols:
         cond = cond & F.coalesce(is_utf8(c), F.lit(True))
     return cond
+
+
+def read_kafka_stream(spark: SparkSession, options: dict) -> DataFrame:
+    """A Kafka topic as a log stream with the fixed log columns.
+
+    ``options`` go to the Kafka source (``kafka.bootstrap.servers``,
+    ``subscribe``, ``startingOffsets`` — ``earliest`` by default,
+    ``maxOffsetsPerTrigger``). Needs the Spark Kafka connector.
+    """
+    opts = {"startingOffsets": "earliest", **options}
+    raw = spark.readStream.format("kafka").options(**opts).load()
+    return raw.select("topic", "partition", "offset", F.col("timestamp").alias("ts"), "key", "value")
+
+
+def read_kafka(spark: SparkSession, options: dict) -> DataFrame:
+    """A bounded read of Kafka topics (``startingOffsets`` to
+    ``endingOffsets``) with the fixed log columns."""
+    opts = {"startingOffsets": "earliest", "endingOffsets": "latest", **options}
+    raw = spark.read.format("kafka").options(**opts).load()
+    return raw.select("topic", "partition", "offset", F.col("timestamp").alias("ts"), "key", "value")
