@@ -56,12 +56,15 @@ def parse_json_transactions(df: DataFrame, value: str = "value_text", ts: str =
     null, not a number or a numeric string, or not exact at the amount's
     scale) and ``bad_time`` (present but not a strict date-time), or null
     when the row is accepted. An absent or null time is the record's ``ts``
-    as UTC wall-clock time. Other members are ignored. The payload is parsed
-    once; only rows that fail to convert are checked again for being an
-    object.
+    as UTC wall-clock time. Other members are ignored.
+
+    The payload is parsed once: the parsed struct comes out of a generator,
+    so a later filter on ``reason`` cannot be pushed below it and re-parse
+    the payload for every condition. Only rows that fail to convert are
+    checked again for being an object.
     """
     p = F.from_json(F.col(value), _PAYLOAD, {"columnNameOfCorruptRecord": "_unreadable", "mode": "PERMISSIVE"})
-    parsed = df.withColumn("_p", p)
+    parsed = df.select("*", F.inline(F.array(F.struct(p.alias("_p")))))
     not_object = F.col("_p").isNull() | F.when(F.col("_p._unreadable").isNull(), F.lit(False)).otherwise(
         F.json_object_keys(F.col(value)).isNull())
     amount = exact_amount(F.col("_p.amount"), amount_type)

@@ -22,7 +22,7 @@ from logfold.operators.transactions import (BALANCE_TYPE, balance_json, balances
                                             parse_json_transactions, transaction_json)
 from logfold.session import run_dir
 from logfold.sources import tables
-from logfold.sources.logs import RECORD_ID, distinct_records, read_log, table_path
+from logfold.sources.logs import RECORD_ID, distinct_records, read_log, spread, table_path
 from logfold.sources.sinks import keyed_records, publish
 
 TXN_TABLE = "txn_records"
@@ -34,28 +34,30 @@ LOAD_CUTOFF = datetime(2026, 3, 16, tzinfo=timezone.utc)
 
 def keyed_records_of(spark: SparkSession, tables_dir: str, before: datetime | None = None,
                      since: datetime | None = None) -> DataFrame:
-    """Distinct transaction records with a key and a value: ``partition,
-    offset, ts, account, value_text``; time bounds reach the Parquet scan."""
+    """Transaction records with a key and a value, copies included:
+    ``partition, offset, ts, account, value_text``; time bounds reach the
+    Parquet scan. Copies parse alike, so callers remove them after parsing,
+    over the few typed columns they keep, which narrows the shuffle."""
     log = read_log(spark, table_path(tables_dir, TXN_TABLE))
     log = log.where(F.col("key").isNotNull() & F.col("value").isNotNull())
     if before is not None:
         log = log.where(F.col("ts") < F.lit(before))
     if since is not None:
         log = log.where(F.col("ts") >= F.lit(since))
-    return (log.select(*RECORD_ID, "ts", "key", "value").transform(distinct_records)
+    return (log.select(*RECORD_ID, "ts", "key", "value").transform(spread)
             .select(*RECORD_ID, "ts", utf8_text("key").alias("account"), utf8_text("value").alias("value_text")))
 
 
 def parsed_transactions(spark: SparkSession, tables_dir: str, **bounds) -> DataFrame:
-    """Every keyed record, parsed: ``partition, offset, ts, account,
-    value_text, reason, name, amount, txn_time``."""
+    """Every keyed record, parsed (copies included): ``partition, offset,
+    ts, account, value_text, reason, name, amount, txn_time``."""
     return parse_json_transactions(keyed_records_of(spark, tables_dir, **bounds))
 
 
 def accepted_transactions(spark: SparkSession, tables_dir: str, **bounds) -> DataFrame:
     """Accepted transactions: ``partition, offset, account, name, amount, txn_time``."""
     return (parsed_transactions(spark, tables_dir, **bounds).where(F.col("reason").isNull())
-            .select(*RECORD_ID, "account", "name", "amount", "txn_time"))
+            .select(*RECORD_ID, "account", "name", "amount", "txn_time").transform(distinct_records))
 
 
 def transactions_from_json(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,7 +71,8 @@ def transaction_rejects(spark: SparkSession, tables_dir: str, out_dir: str | Non
     ``partition, offset, account, value, reason``."""
     out_dir = out_dir or run_dir(spark, "transaction-rejects")
     rejects = (parsed_transactions(spark, tables_dir).where(F.col("reason").isNotNull())
-               .select(*RECORD_ID, "account", F.col("value_text").alias("value"), "reason"))
+               .select(*RECORD_ID, "account", F.col("value_text").alias("value"), "reason")
+               .transform(distinct_records))
     rejects.write.mode("errorifexists").parquet(out_dir)
     return spark.read.parquet(out_dir)
 
@@ -86,12 +89,18 @@ def transactions_per_account(spark: SparkSession, tables_dir: str) -> DataFrame:
 def account_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Balance and last transaction time per account:
     ``account, balance, last_time``."""
-    return balances(accepted_transactions(spark, tables_dir))
+    return balances(_for_balances(spark, tables_dir))
+
+
+def _for_balances(spark: SparkSession, tables_dir: str, **bounds) -> DataFrame:
+    """Distinct accepted transactions with only the columns balances need."""
+    parsed = parsed_transactions(spark, tables_dir, **bounds).where(F.col("reason").isNull())
+    return parsed.select(*RECORD_ID, "account", "amount", "txn_time").transform(distinct_records)
 
 
 def balance_as_of(spark: SparkSession, tables_dir: str, as_of: datetime = LOAD_CUTOFF) -> DataFrame:
     """:func:`account_balance` over the records logged before ``as_of``."""
-    return balances(accepted_transactions(spark, tables_dir, before=as_of))
+    return balances(_for_balances(spark, tables_dir, before=as_of))
 
 
 def account_balance_changelog(spark: SparkSession, tables_dir: str,
@@ -103,7 +112,7 @@ def account_balance_changelog(spark: SparkSession, tables_dir: str,
     earlier ranges' totals carried in, so a hot account is spread over many
     tasks.
     """
-    txns = ordered.offset_ranges(accepted_transactions(spark, tables_dir), range_width)
+    txns = ordered.offset_ranges(_for_balances(spark, tables_dir), range_width)
     run = ordered.running_total(txns, ["account"], _ORDER, "amount", "balance",
                                 zero=F.lit(0).cast(BALANCE_TYPE))
     return run.select(*RECORD_ID, "account", F.col("balance").cast(BALANCE_TYPE).alias("balance"),
@@ -126,7 +135,7 @@ def balance_records(spark: SparkSession, tables_dir: str, out_dir: str | None =
     folder (a new one under the shared folder by default) and read back as
     ``key, value`` strings."""
     out_dir = out_dir or run_dir(spark, "balance-records")
-    bal = account_balance(spark, tables_dir)
+    bal = balances(_for_balances(spark, tables_dir))
     out = bal.select("account", balance_json(F.col("balance"), F.col("last_time")).alias("value"))
     publish(keyed_records(out, "account", "value"), out_dir)
     back = spark.read.parquet(out_dir)
@@ -162,8 +171,8 @@ def balance_merge(spark: SparkSession, tables_dir: str, cutoff: datetime = LOAD_
     last time taken where it has transactions). Upserting the same load
     twice changes nothing. Returns ``account, balance, last_time``."""
     root = table_dir or run_dir(spark, "balance-table")
-    first = balances(accepted_transactions(spark, tables_dir, before=cutoff))
-    second = balances(accepted_transactions(spark, tables_dir, since=cutoff))
+    first = balances(_for_balances(spark, tables_dir, before=cutoff))
+    second = balances(_for_balances(spark, tables_dir, since=cutoff))
     tables.merge(spark, root, first, "before-cutoff", _add_balances)
     tables.merge(spark, root, second, "from-cutoff", _add_balances)
     return tables.merge(spark, root, second, "from-cutoff", _add_balances)

@@ -21,7 +21,7 @@ from logfold.functions.text import utf8_text
 from logfold.operators import ordered, tables
 from logfold.operators.records import ACCEPTED, REJECTED, classify_pairs
 from logfold.session import run_dir
-from logfold.sources.logs import ARRIVAL, RECORD_ID, distinct_records, read_log, table_path
+from logfold.sources.logs import ARRIVAL, RECORD_ID, distinct_records, read_log, spread, table_path
 from logfold.sources.sinks import keyed_records, publish
 
 CHOICE_TABLE = "choice_lines"
@@ -34,21 +34,22 @@ AS_OF = datetime(2026, 3, 16, tzinfo=timezone.utc)
 
 
 def choice_records(spark: SparkSession, tables_dir: str, before: datetime | None = None) -> DataFrame:
-    """Distinct choice records, classified: ``partition, offset, ts, status,
-    reason, user, colour``. ``before`` keeps records logged before it; the
-    filter reaches the Parquet scan."""
+    """Choice records, classified, copies included: ``partition, offset,
+    ts, status, reason, user, colour``. ``before`` keeps records logged
+    before it; the filter reaches the Parquet scan. Copies classify alike,
+    so callers remove them over the few columns they keep."""
     log = read_log(spark, table_path(tables_dir, CHOICE_TABLE))
     if before is not None:
         log = log.where(F.col("ts") < F.lit(before))
-    recs = (log.select(*RECORD_ID, "ts", "value").transform(distinct_records)
-            .select(*RECORD_ID, "ts", utf8_text("value").alias("value_text")))
+    recs = log.select(*RECORD_ID, "ts", "value").transform(spread).select(
+        *RECORD_ID, "ts", utf8_text("value").alias("value_text"))
     return classify_pairs(recs, ALLOWED_COLOURS, "value_text").drop("value_text")
 
 
 def accepted_choices(spark: SparkSession, tables_dir: str, before: datetime | None = None) -> DataFrame:
     """Accepted choices: ``partition, offset, ts, user, colour``."""
     return (choice_records(spark, tables_dir, before).where(F.col("status") == ACCEPTED)
-            .select(*RECORD_ID, "ts", "user", "colour"))
+            .select(*RECORD_ID, "ts", "user", "colour").transform(distinct_records))
 
 
 def choice_pairs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -67,7 +68,7 @@ def choice_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines the job cannot read, with a reason (``null_value`` or
     ``missing_field``): ``partition, offset, reason``."""
     return (choice_records(spark, tables_dir).where(F.col("status") == REJECTED)
-            .select(*RECORD_ID, "reason"))
+            .select(*RECORD_ID, "reason").transform(distinct_records))
 
 
 def latest_by_user(pairs: DataFrame) -> DataFrame:

@@ -69,6 +69,17 @@ def distinct_records(log: DataFrame) -> DataFrame:
     return log.distinct()
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spreads a batch scan over the cluster before CPU-heavy row work when
+    it yields fewer partitions than the session's default parallelism, as
+    files made of few large row groups do; otherwise returns it unchanged.
+    Project the needed columns first, since a spread moves every row."""
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def decoded(log: DataFrame) -> DataFrame:
     """Adds ``key_text`` and ``value_text``: the bytes decoded as UTF-8."""
     return log.withColumn("key_text", utf8_text("key")).withColumn("value_text", utf8_text("value"))
