@@ -49,7 +49,10 @@ def classify_pairs(df: DataFrame, allowed: Sequence[str], text: str = "value_tex
       lower-cased choice is in ``allowed``.
     """
     line = F.col(text)
-    fields = split_tokens(line, sep)
+    # The fields come out of a generator, so filters on ``status`` stay
+    # above it instead of being pushed down with the split copied into them.
+    df = df.select("*", F.inline(F.array(F.struct(split_tokens(line, sep).alias("_fields")))))
+    fields = F.col("_fields")
     has_sep = line.contains(sep)
     reason = (F.when(line.isNull(), F.lit("null_value"))
               .when(has_sep & (F.size(fields) < 2), F.lit("missing_field")))
@@ -62,4 +65,5 @@ def classify_pairs(df: DataFrame, allowed: Sequence[str], text: str = "value_tex
     return (df.withColumn("reason", reason)
               .withColumn("status", status)
               .withColumn(user, F.when(F.col("status") == ACCEPTED, u))
-              .withColumn(choice, F.when(F.col("status") == ACCEPTED, c)))
+              .withColumn(choice, F.when(F.col("status") == ACCEPTED, c))
+              .drop("_fields"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logfold.operators import ordered
@@ -55,12 +55,19 @@ def regroup(df: DataFrame, key: str, value: str, order: Sequence[str], keep: Seq
 def retracting_count(df: DataFrame, key: str, value: str, order: Sequence[str],
                      group: str = "group", out: str = "cnt") -> DataFrame:
     """Keys currently holding each value, for every value any key ever held
-    (zero kept when all its keys moved away or were deleted). Equal to
-    summing :func:`regroup`'s deltas, computed without the per-record walk:
-    the current table is counted and joined to the values ever held."""
-    live = df.where(F.col(key).isNotNull())
-    current = latest_by_key(live, key, value, order).groupBy(F.col(value).alias(group)).agg(
-        F.count(F.lit(1)).alias(out))
-    held = live.where(F.col(value).isNotNull()).select(F.col(value).alias(group)).distinct()
-    return (held.join(current, group, "left")
-            .select(group, F.coalesce(out, F.lit(0)).cast("bigint").alias(out)))
+    (zero kept when all its keys moved away or were deleted); a null value
+    deletes the key. Equal to summing :func:`regroup`'s deltas, without the
+    per-record walk:
+
+    1. per ``(key, value)`` the last order at which the key took the value
+       (a map-side combined aggregate, unaffected by copies of a record);
+    2. per key, over that reduced table, the value with the latest order is
+       the current one (a key contributes one row per distinct value);
+    3. per value, the keys for which it is current.
+    """
+    last = (df.where(F.col(key).isNotNull()).groupBy(key, value)
+            .agg(F.max(F.struct(*order)).alias("_last")))
+    flagged = last.withColumn("_current", F.col("_last") == F.max("_last").over(Window.partitionBy(key)))
+    return (flagged.where(F.col(value).isNotNull())
+            .groupBy(F.col(value).alias(group))
+            .agg(F.sum(F.col("_current").cast("bigint")).alias(out)))

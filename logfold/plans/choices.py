@@ -46,10 +46,14 @@ def choice_records(spark: SparkSession, tables_dir: str, before: datetime | None
     return classify_pairs(recs, ALLOWED_COLOURS, "value_text").drop("value_text")
 
 
-def accepted_choices(spark: SparkSession, tables_dir: str, before: datetime | None = None) -> DataFrame:
-    """Accepted choices: ``partition, offset, ts, user, colour``."""
-    return (choice_records(spark, tables_dir, before).where(F.col("status") == ACCEPTED)
-            .select(*RECORD_ID, "ts", "user", "colour").transform(distinct_records))
+def accepted_choices(spark: SparkSession, tables_dir: str, before: datetime | None = None,
+                     distinct: bool = True) -> DataFrame:
+    """Accepted choices: ``partition, offset, ts, user, colour``; with
+    ``distinct=False`` copies of a record are kept (for results they cannot
+    change, which then skip the shuffle that removes them)."""
+    pairs = (choice_records(spark, tables_dir, before).where(F.col("status") == ACCEPTED)
+             .select(*RECORD_ID, "ts", "user", "colour"))
+    return pairs.transform(distinct_records) if distinct else pairs
 
 
 def choice_pairs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -80,18 +84,19 @@ def latest_by_user(pairs: DataFrame) -> DataFrame:
 
 def count_current(pairs: DataFrame) -> DataFrame:
     """``colour, cnt``: users whose current colour it is, for every colour
-    named by an accepted choice (0 when all its users moved away)."""
+    named by an accepted choice (0 when all its users moved away). Copies of
+    a record do not change the result, so ``pairs`` may hold them."""
     return tables.retracting_count(pairs, "user", "colour", ARRIVAL, group="colour")
 
 
 def latest_choice(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current colour of every user with an accepted choice: ``user, colour``."""
-    return latest_by_user(accepted_choices(spark, tables_dir))
+    return latest_by_user(accepted_choices(spark, tables_dir, distinct=False))
 
 
 def favourite_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users per current colour, zeros kept: ``colour, cnt``."""
-    return count_current(accepted_choices(spark, tables_dir))
+    return count_current(accepted_choices(spark, tables_dir, distinct=False))
 
 
 def favourite_count_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -107,7 +112,7 @@ def favourite_count_records(spark: SparkSession, tables_dir: str, out_dir: str |
 
 def favourite_count_as_of(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """:func:`favourite_count` over the records logged before ``as_of``."""
-    return count_current(accepted_choices(spark, tables_dir, before=as_of))
+    return count_current(accepted_choices(spark, tables_dir, before=as_of, distinct=False))
 
 
 def favourite_count_changelog(spark: SparkSession, tables_dir: str,
