@@ -122,11 +122,13 @@ def account_balance_changelog(spark: SparkSession, tables_dir: str,
 def balance_low_point(spark: SparkSession, tables_dir: str,
                       range_width: int = ordered.DEFAULT_RANGE_ROWS) -> DataFrame:
     """Lowest running balance per account (the opening zero excluded) and the
-    first offset where it is reached: ``account, low_balance, low_offset``."""
-    run = account_balance_changelog(spark, tables_dir, range_width)
-    low = run.groupBy("account").agg(F.min(F.struct("balance", "offset")).alias("low"))
-    return low.select("account", F.col("low.balance").alias("low_balance"),
-                      F.col("low.offset").alias("low_offset"))
+    first offset where it is reached: ``account, low_balance, low_offset``.
+    Computed from per-range summaries, without materializing every running
+    balance."""
+    txns = ordered.offset_ranges(_for_balances(spark, tables_dir), range_width)
+    low = ordered.lowest_running_total(txns, ["account"], _ORDER, "amount", "offset")
+    return low.select("account", F.col("low").cast(BALANCE_TYPE).alias("low_balance"),
+                      F.col("low_at").alias("low_offset"))
 
 
 def balance_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
