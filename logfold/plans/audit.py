@@ -58,3 +58,27 @@ def partition_offsets(spark: SparkSession, tables_dir: str,
     return rows.join(stats, ["topic", "partition"]).select(
         "topic", "partition", "row_count", "record_count", "min_offset", "max_offset",
         "min_ts", "max_ts", "late_count")
+
+
+# Reference SQL (DuckDB) over the four raw log tables, stating what
+# ``partition_offsets`` returns; tests compare the job with it.
+PARTITION_OFFSETS_SQL = """
+WITH all_rows AS (
+  SELECT topic, "partition", "offset", ts FROM text_lines
+  UNION ALL SELECT topic, "partition", "offset", ts FROM choice_lines
+  UNION ALL SELECT topic, "partition", "offset", ts FROM colour_updates
+  UNION ALL SELECT topic, "partition", "offset", ts FROM txn_records
+),
+row_counts AS (SELECT topic, "partition", count(*) AS row_count FROM all_rows GROUP BY topic, "partition"),
+recs AS (SELECT DISTINCT topic, "partition", "offset", ts FROM all_rows),
+marked AS (
+  SELECT *, max(ts) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+  FROM recs
+)
+SELECT m.topic, m."partition", c.row_count, count(*) AS record_count,
+       min(m."offset") AS min_offset, max(m."offset") AS max_offset, min(m.ts) AS min_ts, max(m.ts) AS max_ts,
+       count(*) FILTER (WHERE m.ts < m.before) AS late_count
+FROM marked m JOIN row_counts c ON m.topic = c.topic AND m."partition" = c."partition"
+GROUP BY m.topic, m."partition", c.row_count
+"""

@@ -178,3 +178,89 @@ def balance_merge(spark: SparkSession, tables_dir: str, cutoff: datetime = LOAD_
     tables.merge(spark, root, first, "before-cutoff", _add_balances)
     tables.merge(spark, root, second, "from-cutoff", _add_balances)
     return tables.merge(spark, root, second, "from-cutoff", _add_balances)
+
+
+# Reference SQL (DuckDB) over the raw ``txn_records`` table, stating what
+# the jobs above return; tests compare the jobs with it.
+_TXN_CTE = """
+WITH recs AS (
+  SELECT DISTINCT "partition", "offset", ts, decode(key) AS account, decode(value) AS v
+  FROM txn_records WHERE key IS NOT NULL AND value IS NOT NULL{where}
+),
+fields AS (
+  SELECT *,
+         coalesce(CASE WHEN json_valid(v) THEN json_type(v) END = 'OBJECT', false) AS is_object
+  FROM recs
+),
+typed AS (
+  SELECT *,
+         CASE WHEN is_object THEN json_extract_string(v, '$.name') END AS name,
+         CASE WHEN is_object AND json_type(v, '$.amount') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'VARCHAR')
+              THEN TRY_CAST(json_extract_string(v, '$.amount') AS DECIMAL(38,12)) END AS wide,
+         CASE WHEN is_object THEN json_extract_string(v, '$.time') END AS time_text
+  FROM fields
+),
+checked AS (
+  SELECT *,
+         CASE WHEN wide IS NOT NULL AND TRY_CAST(wide AS DECIMAL(28,2)) = wide
+              THEN CAST(wide AS DECIMAL(28,2)) END AS amount,
+         CASE WHEN regexp_full_match(time_text, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,9}})?')
+              THEN try_strptime(substr(time_text, 1, 19), '%Y-%m-%d %H:%M:%S')
+                   + to_microseconds(CAST(substr(rpad(coalesce(nullif(split_part(time_text, '.', 2), ''), '0'), 6, '0'), 1, 6) AS BIGINT))
+         END AS parsed_time
+  FROM typed
+),
+judged AS (
+  SELECT "partition", "offset", ts, account, v, name, amount,
+         CASE WHEN NOT is_object THEN 'malformed'
+              WHEN amount IS NULL THEN 'bad_amount'
+              WHEN time_text IS NOT NULL AND parsed_time IS NULL THEN 'bad_time'
+         END AS reason,
+         coalesce(parsed_time, timezone('UTC', ts)) AS txn_time
+  FROM checked
+),
+accepted AS (SELECT * FROM judged WHERE reason IS NULL)
+"""
+
+_BALANCES = """
+SELECT account, CAST(sum(amount) AS DECIMAL(38,2)) AS balance, arg_max(txn_time, "offset") AS last_time
+FROM accepted GROUP BY account
+"""
+
+ACCOUNT_BALANCE_SQL = _TXN_CTE.format(where="") + _BALANCES
+
+BALANCE_AS_OF_SQL = _TXN_CTE.format(where=" AND ts < TIMESTAMPTZ '2026-03-16 00:00:00+00'") + _BALANCES
+
+TRANSACTIONS_FROM_JSON_SQL = _TXN_CTE.format(where="") + """
+SELECT "partition", "offset", account, name, amount, txn_time FROM accepted
+"""
+
+TRANSACTION_REJECTS_SQL = _TXN_CTE.format(where="") + """
+SELECT "partition", "offset", account, v AS value, reason FROM judged WHERE reason IS NOT NULL
+"""
+
+ACCOUNT_BALANCE_CHANGELOG_SQL = _TXN_CTE.format(where="") + """
+SELECT "partition", "offset", account,
+       CAST(sum(amount) OVER (PARTITION BY account ORDER BY "partition", "offset"
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,2)) AS balance,
+       txn_time AS last_time
+FROM accepted
+"""
+
+BALANCE_LOW_POINT_SQL = _TXN_CTE.format(where="") + """,
+running AS (
+  SELECT account, "offset",
+         sum(amount) OVER (PARTITION BY account ORDER BY "partition", "offset"
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS balance
+  FROM accepted
+),
+lows AS (SELECT *, min(balance) OVER (PARTITION BY account) AS low FROM running)
+SELECT account, CAST(low AS DECIMAL(38,2)) AS low_balance, min("offset") AS low_offset
+FROM lows WHERE balance = low GROUP BY account, low
+"""
+
+TRANSACTIONS_PER_ACCOUNT_SQL = """
+SELECT decode(key) AS account, count(*) AS cnt
+FROM (SELECT DISTINCT "partition", "offset", key FROM txn_records WHERE key IS NOT NULL AND value IS NOT NULL)
+GROUP BY ALL
+"""

@@ -132,3 +132,68 @@ def favourite_count_changelog(spark: SparkSession, tables_dir: str,
     counted = ordered.running_total(deltas, ["colour"], [*ARRIVAL, "delta"], "delta", "cnt")
     return counted.select(*RECORD_ID, F.col("delta").cast("int").alias("delta"), "colour",
                           F.col("cnt").cast("bigint").alias("cnt"))
+
+
+# Reference SQL (DuckDB) over the raw ``choice_lines`` table, stating what
+# the jobs above return; tests compare the jobs with it.
+_CHOICES_CTE = """
+WITH recs AS (
+  SELECT DISTINCT "partition", "offset", ts, decode(value) AS line FROM choice_lines{where}
+),
+classified AS (
+  SELECT "partition", "offset", ts, line,
+         CASE WHEN line IS NULL THEN 'null_value'
+              WHEN contains(line, ',') AND NOT contains(rtrim(line, ','), ',') THEN 'missing_field'
+         END AS reason,
+         lower(split_part(line, ',', 1)) AS usr,
+         lower(split_part(line, ',', 2)) AS colour
+  FROM recs
+),
+pairs AS (
+  SELECT "partition", "offset", ts, usr, colour FROM classified
+  WHERE reason IS NULL AND contains(line, ',') AND colour IN ('blue', 'green', 'red')
+),
+ranked AS (
+  SELECT usr, colour,
+         row_number() OVER (PARTITION BY usr ORDER BY ts DESC, "partition" DESC, "offset" DESC) AS rn
+  FROM pairs
+)
+"""
+
+_COUNT_CURRENT = """
+SELECT colour, CAST(count(*) FILTER (WHERE rn = 1) AS BIGINT) AS cnt FROM ranked GROUP BY colour
+"""
+
+FAVOURITE_COUNT_SQL = _CHOICES_CTE.format(where="") + _COUNT_CURRENT
+
+FAVOURITE_COUNT_AS_OF_SQL = (_CHOICES_CTE.format(where=" WHERE ts < TIMESTAMPTZ '2026-03-16 00:00:00+00'")
+                             + _COUNT_CURRENT)
+
+LATEST_CHOICE_SQL = _CHOICES_CTE.format(where="") + """
+SELECT usr AS "user", colour FROM ranked WHERE rn = 1
+"""
+
+CHOICE_REJECTS_SQL = _CHOICES_CTE.format(where="") + """
+SELECT "partition", "offset", reason FROM classified WHERE reason IS NOT NULL
+"""
+
+CHOICE_PAIRS_SQL = _CHOICES_CTE.format(where="") + """
+SELECT "partition", "offset", ts, usr AS "user", colour FROM pairs
+"""
+
+FAVOURITE_COUNT_CHANGELOG_SQL = _CHOICES_CTE.format(where="") + """,
+walk AS (
+  SELECT "partition", "offset", ts, colour,
+         lag(colour) OVER (PARTITION BY usr ORDER BY ts, "partition", "offset") AS prev
+  FROM pairs
+),
+deltas AS (
+  SELECT "partition", "offset", ts, -1 AS delta, prev AS colour FROM walk WHERE prev IS NOT NULL
+  UNION ALL
+  SELECT "partition", "offset", ts, 1 AS delta, colour FROM walk
+)
+SELECT "partition", "offset", CAST(delta AS INTEGER) AS delta, colour,
+       CAST(sum(delta) OVER (PARTITION BY colour ORDER BY ts, "partition", "offset", delta
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cnt
+FROM deltas
+"""

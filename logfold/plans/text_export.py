@@ -52,3 +52,39 @@ def text_account_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
           .where((F.col("status") == "ok") & F.col("name").isNotNull())
           .withColumnRenamed("name", "account"))
     return balances(ok, key="account", order="row_id")
+
+
+# Reference SQL (DuckDB) over the raw ``txn_text_rows`` table, stating what
+# the jobs above return; tests compare the jobs with it.
+_TEXT_CTE = """
+WITH timed AS (
+  SELECT row_id, name, amount AS amount_text,
+         CASE WHEN regexp_full_match(amount, '[+-]?[0-9]+') THEN TRY_CAST(amount AS BIGINT) END AS whole,
+         CASE WHEN regexp_full_match(time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,9})?')
+              THEN try_strptime(substr(time, 1, 19), '%Y-%m-%d %H:%M:%S')
+                   + to_microseconds(CAST(substr(rpad(coalesce(nullif(split_part(time, '.', 2), ''), '0'), 6, '0'), 1, 6) AS BIGINT))
+         END AS parsed_time
+  FROM txn_text_rows
+),
+rows AS (
+  SELECT row_id, name,
+         CASE WHEN whole IS NULL THEN 'bad_amount' WHEN parsed_time IS NULL THEN 'bad_time' ELSE 'ok' END AS status,
+         whole, parsed_time
+  FROM timed
+)
+"""
+
+TRANSACTIONS_FROM_TEXT_SQL = _TEXT_CTE + """
+SELECT row_id, name,
+       CASE WHEN status = 'ok' THEN CAST(whole AS DECIMAL(28,2)) END AS amount,
+       CASE WHEN status = 'ok' THEN parsed_time END AS txn_time,
+       status
+FROM rows
+"""
+
+TEXT_ACCOUNT_BALANCE_SQL = _TEXT_CTE + """
+SELECT name AS account, CAST(sum(CAST(whole AS DECIMAL(28,2))) AS DECIMAL(38,2)) AS balance,
+       arg_max(parsed_time, row_id) AS last_time
+FROM rows WHERE status = 'ok' AND name IS NOT NULL
+GROUP BY name
+"""

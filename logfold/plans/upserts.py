@@ -51,3 +51,40 @@ def retracting_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     (0 kept): ``colour, cnt``."""
     ups = upsert_records(spark, tables_dir, distinct=False)
     return tables.retracting_count(ups, "user", "colour", ["offset", "partition"], group="colour")
+
+
+# Reference SQL (DuckDB) over the raw ``colour_updates`` table, stating what
+# the jobs above return; tests compare the jobs with it.
+_UPSERTS_CTE = """
+WITH ups AS (
+  SELECT DISTINCT "partition", "offset", decode(key) AS usr, decode(value) AS colour
+  FROM colour_updates WHERE key IS NOT NULL
+),
+ranked AS (
+  SELECT usr, colour, row_number() OVER (PARTITION BY usr ORDER BY "offset" DESC, "partition" DESC) AS rn
+  FROM ups
+)
+"""
+
+TABLE_LATEST_SQL = _UPSERTS_CTE + """
+SELECT usr AS "user", colour FROM ranked WHERE rn = 1 AND colour IS NOT NULL
+"""
+
+TABLE_REGROUP_SQL = _UPSERTS_CTE + """,
+walk AS (
+  SELECT "partition", "offset", colour,
+         lag(colour) OVER (PARTITION BY usr ORDER BY "offset", "partition") AS prev
+  FROM ups
+)
+SELECT "partition", "offset", prev AS colour, CAST(-1 AS INTEGER) AS delta FROM walk WHERE prev IS NOT NULL
+UNION ALL
+SELECT "partition", "offset", colour, CAST(1 AS INTEGER) AS delta FROM walk WHERE colour IS NOT NULL
+"""
+
+RETRACTING_COUNT_SQL = _UPSERTS_CTE + """,
+cur AS (SELECT usr, colour FROM ranked WHERE rn = 1 AND colour IS NOT NULL),
+held AS (SELECT DISTINCT colour FROM ups WHERE colour IS NOT NULL)
+SELECT held.colour, CAST(count(cur.usr) AS BIGINT) AS cnt
+FROM held LEFT JOIN cur ON held.colour = cur.colour
+GROUP BY held.colour
+"""
