@@ -1,7 +1,8 @@
 """Approximate summaries with stated error bounds.
 
-- :func:`approx_distinct` uses Spark's HyperLogLog++ aggregate: partial
-  sketches per partition, merged in one small final step.
+- :func:`approx_distinct` uses Spark's HyperLogLog sketch aggregate (Apache
+  DataSketches): one compact binary sketch per task, merged in one small
+  final step.
 - :func:`frequent_items` finds heavy hitters with mergeable Misra–Gries
   summaries (Agarwal et al., "Mergeable Summaries", PODS 2012). Each Spark
   partition reduces its items to at most ``k`` counters in an Arrow-batched
@@ -18,10 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct(df: DataFrame, col: str, rsd: float = 0.005, out: str = "distinct") -> DataFrame:
-    """One row: the HyperLogLog++ estimate of the number of distinct values
-    of ``col``, with relative standard deviation ``rsd``."""
-    return df.agg(F.approx_count_distinct(col, rsd=rsd).cast("double").alias(out))
+def approx_distinct(df: DataFrame, col: str, lg_k: int = 18, out: str = "distinct") -> DataFrame:
+    """One row: the HyperLogLog estimate of the number of distinct values of
+    ``col`` with ``2^lg_k`` buckets (relative standard error about
+    ``1.04 / sqrt(2^lg_k)``; 0.2% at the default, with a 128 KiB sketch per
+    task). Small cardinalities are counted exactly."""
+    return df.agg(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double").alias(out))
 
 
 def _reduce(counts: pd.Series, k: int) -> pd.Series:

@@ -99,15 +99,12 @@ def top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
                       "word", "cnt")
 
 
-def distinct_words_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.005) -> DataFrame:
-    """Estimated number of distinct words (HyperLogLog++): ``distinct_words``.
-
-    ``rsd = 0.005`` gives 2^16 registers (standard error about 0.4%), which
-    keeps a 2% error bound about five standard errors away; smaller
-    values grow the aggregation buffer and its generated code sharply.
-    """
+def distinct_words_approx(spark: SparkSession, tables_dir: str, lg_k: int = 18) -> DataFrame:
+    """Estimated number of distinct words (HyperLogLog sketch):
+    ``distinct_words``. With ``lg_k = 18`` the standard error is about 0.2%,
+    keeping a 2% error bound ten standard errors away."""
     toks = tokens(text_records(spark, tables_dir))
-    return sketches.approx_distinct(toks, "token", rsd=rsd, out="distinct_words")
+    return sketches.approx_distinct(toks, "token", lg_k=lg_k, out="distinct_words")
 
 
 def heavy_words_approx(spark: SparkSession, tables_dir: str, support: float = 0.001) -> DataFrame:
