@@ -71,3 +71,25 @@ def retracting_count(df: DataFrame, key: str, value: str, order: Sequence[str],
     return (flagged.where(F.col(value).isNotNull())
             .groupBy(F.col(value).alias(group))
             .agg(F.sum(F.col("_current").cast("bigint")).alias(out)))
+
+
+FOLDS = ("sum", "count", "min", "max", "first", "last")
+
+
+def fold_by_key(df: DataFrame, key: str, order: Sequence[str], folds: dict[str, tuple[str, str]]) -> DataFrame:
+    """Folds each key's records into named results, for folds that decompose
+    so that partial results combine map-side and a hot key never sits whole
+    in one task: ``folds`` maps an output name to ``(kind, column)`` where
+    kind is sum, count, min, max, first or last (first and last follow
+    ``order``). Null keys are skipped."""
+    ordering = F.struct(*order)
+    build = {
+        "sum": lambda c: F.sum(c), "count": lambda c: F.count(c), "min": lambda c: F.min(c),
+        "max": lambda c: F.max(c), "first": lambda c: F.min_by(c, ordering), "last": lambda c: F.max_by(c, ordering),
+    }
+    aggs = []
+    for name, (kind, col) in folds.items():
+        if kind not in build:
+            raise ValueError(f"unknown fold {kind!r}; use one of {FOLDS}")
+        aggs.append(build[kind](F.col(col)).alias(name))
+    return df.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)

@@ -70,6 +70,15 @@ def word_counts_view(spark: SparkSession, work: str) -> DataFrame:
     return latest_per_key(read_changelog(spark, f"{work}/counts"), ["word"], ["cnt"])
 
 
+def changelog_write(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The keyed records the word-count stream publishes: each changed
+    word's count per micro-batch as ``key`` (word bytes), ``value`` (8-byte
+    big-endian count) and ``batch_id``."""
+    work = work_dir or run_dir(spark, "word-count-changelog")
+    finish(*start_word_count(spark, table_path(tables_dir, TEXT_TABLE), work))
+    return read_changelog(spark, f"{work}/counts").select("key", "value", BATCH_ID)
+
+
 def word_count_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Word counts of a stream over the text log, resumable: ``word, cnt``."""
     work = work_dir or run_dir(spark, "word-count-stream")
