@@ -278,10 +278,12 @@ def changelog_per_batch(spark: SparkSession, tables_dir: str, work_dir: str | No
     changed key's newest word count, colour count or balance:
     ``job, batch_id, key, value`` (values as text; balances as JSON)."""
     work = work_dir or run_dir(spark, "changelogs")
-    finish(*start_word_count(spark, table_path(tables_dir, TEXT_TABLE), f"{work}/words"))
-    finish(*start_choice_pairs(spark, table_path(tables_dir, CHOICE_TABLE), f"{work}/colours"))
+    # The three jobs are independent and run side by side; the colour count
+    # reads the pairs its first stage publishes.
+    finish(*start_word_count(spark, table_path(tables_dir, TEXT_TABLE), f"{work}/words"),
+           *start_choice_pairs(spark, table_path(tables_dir, CHOICE_TABLE), f"{work}/colours"),
+           *start_account_balance(spark, table_path(tables_dir, TXN_TABLE), f"{work}/balances"))
     finish(start_favourite_count(spark, f"{work}/colours/pairs", f"{work}/colours"))
-    finish(*start_account_balance(spark, table_path(tables_dir, TXN_TABLE), f"{work}/balances"))
     words = read_changelog(spark, f"{work}/words/counts").select(
         F.lit("word_count").alias("job"), BATCH_ID, F.col("word").alias("key"), F.col("cnt").cast("string").alias("value"))
     colours = read_changelog(spark, f"{work}/colours/counts").select(

@@ -20,16 +20,17 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 def _regroup(order: Sequence[str], value: str):
     def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(list(order), kind="mergesort")
+        frames = list(batches)
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        seqs = list(zip(*(rows[c].tolist() for c in order)))
+        values = [None if v is None or v != v else v for v in rows[value].tolist()]
         if state.exists:
             *last, current = state.get
             last = tuple(last)
         else:
             last, current = None, None
         groups, deltas = [], []
-        for rec in rows[list(order) + [value]].itertuples(index=False, name=None):
-            seq, v = tuple(rec[:-1]), rec[-1]
-            v = None if v is None or (isinstance(v, float) and pd.isna(v)) else v
+        for seq, v in sorted(zip(seqs, values), key=lambda r: r[0]):
             if last is not None and seq <= last:
                 # A copy or an older record: already applied or superseded.
                 # A zero keeps its group listed among the groups ever held.
