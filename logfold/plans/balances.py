@@ -119,6 +119,21 @@ def account_balance_changelog(spark: SparkSession, tables_dir: str,
                       F.col("txn_time").alias("last_time"))
 
 
+def balance_changelog_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                              range_width: int = ordered.DEFAULT_RANGE_ROWS) -> DataFrame:
+    """The balance record an account's topic receives after every accepted
+    transaction (no coalescing): ``partition, offset`` of the transaction,
+    ``key`` = account, ``value`` = ``{"amount", "time"}`` with the running
+    balance; written to a folder (a new one under the shared folder by
+    default) and read back."""
+    out_dir = out_dir or run_dir(spark, "balance-changelog-records")
+    run = account_balance_changelog(spark, tables_dir, range_width)
+    out = run.select(*RECORD_ID, "account", balance_json(F.col("balance"), F.col("last_time")).alias("value"))
+    publish(keyed_records(out, "account", "value", extra=RECORD_ID), out_dir)
+    back = spark.read.parquet(out_dir)
+    return back.select(*RECORD_ID, utf8_text("key").alias("key"), utf8_text("value").alias("value"))
+
+
 def balance_low_point(spark: SparkSession, tables_dir: str,
                       range_width: int = ordered.DEFAULT_RANGE_ROWS) -> DataFrame:
     """Lowest running balance per account (the opening zero excluded) and the

@@ -144,6 +144,14 @@ def choice_pairs_stream(spark: SparkSession, tables_dir: str, work_dir: str | No
     return pairs_view(spark, work)
 
 
+def choice_rejects_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Choice lines the cleaning stream quarantined, each once:
+    ``partition, offset, ts, reason``."""
+    work = work_dir or run_dir(spark, "choice-rejects-stream")
+    finish(*start_choice_pairs(spark, table_path(tables_dir, CHOICE_TABLE), work))
+    return spark.read.parquet(f"{work}/quarantine").select(*RECORD_ID, "ts", "reason")
+
+
 def favourite_count_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Both stages of the favourite-colour stream: ``colour, cnt``."""
     work = work_dir or run_dir(spark, "favourite-count-stream")

@@ -6,6 +6,7 @@ from logfold.plans import balances, choices, upserts, words
 from logfold.sources.logs import LOG_SCHEMA
 from logfold.streaming import jobs
 from logfold.streaming.runner import finish, read_changelog
+from tests import brute
 from tests.logs import T0, log_rows, read_rows, write_log
 
 
@@ -70,6 +71,10 @@ def test_choice_and_upsert_streams_equal_batch(spark, data_root, tmp_path):
         {r.colour: r.cnt for r in choices.favourite_count(spark, tables).collect()}
     pairs = jobs.pairs_view(spark, work).collect()
     assert len(pairs) == len({(r.partition, r.offset) for r in pairs})
+    _, _, _, rejects, _ = brute.choices(read_rows(tables, "choice_lines"))
+    quarantined = spark.read.parquet(f"{work}/quarantine").collect()
+    assert {(r.partition, r.offset): r.reason for r in quarantined} == rejects
+    assert len(quarantined) == len(rejects)
 
     source, work = str(tmp_path / "updates"), str(tmp_path / "w2")
     for part in _segments(_as_log_rows(read_rows(tables, "colour_updates")), 3):

@@ -75,6 +75,17 @@ def test_balance_jobs_match_brute_force(spark, given_tables, tmp_path):
     assert {r.account: r.cnt for r in balances.transactions_per_account(spark, given_tables).collect()} == per
 
 
+def test_balance_changelog_records(spark, given_tables):
+    _, _, _, log, _ = brute.transactions(read_rows(given_tables, "txn_records"))
+    got = balances.balance_changelog_records(spark, given_tables, range_width=13).collect()
+    assert len(got) == len(log)
+    for r in got:
+        account, balance, when = log[(r.partition, r.offset)]
+        obj = json.loads(r.value, parse_float=Decimal)
+        assert r.key == account and set(obj) == {"amount", "time"} and obj["amount"] == balance
+        assert obj["time"] == when.strftime("%Y-%m-%d %H:%M:%S.") + "%03d" % (when.microsecond // 1000)
+
+
 def test_published_transactions_are_valid_json(spark, given_tables):
     acc, *_ = brute.transactions(read_rows(given_tables, "txn_records"))
     pub = balances.clean_transactions_publish(spark, given_tables).collect()
