@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,14 +20,31 @@ def trigger_options(available_now: bool, interval: str | None) -> dict:
     return {"processingTime": interval} if interval else {}
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None = None) -> Iterator[int]:
+    """Starts streams inside this block with ``n`` state partitions (the
+    cluster's default parallelism when None). A stream keeps the number it
+    first ran with in its checkpoint, so this only matters on a first start;
+    it bounds how many state stores every micro-batch opens."""
+    n = n or spark.sparkContext.defaultParallelism
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield n
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def start_file_sink(df: DataFrame, path: str, checkpoint: str, name: str | None = None,
-                    available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+                    available_now: bool = True, interval: str | None = None,
+                    partitions: int | None = None) -> StreamingQuery:
     """Appends a stream to a Parquet folder, exactly once per micro-batch."""
     writer = (df.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).trigger(**trigger_options(available_now, interval)))
     if name:
         writer = writer.queryName(name)
-    return writer.start(path)
+    with state_partitions(df.sparkSession, partitions):
+        return writer.start(path)
 
 
 def changelog_writer(path: str, shape: Callable[[DataFrame], DataFrame] | None = None):
@@ -40,13 +58,14 @@ def changelog_writer(path: str, shape: Callable[[DataFrame], DataFrame] | None =
 
 def start_changelog(df: DataFrame, path: str, checkpoint: str, shape: Callable[[DataFrame], DataFrame] | None = None,
                     name: str | None = None, available_now: bool = True,
-                    interval: str | None = None) -> StreamingQuery:
+                    interval: str | None = None, partitions: int | None = None) -> StreamingQuery:
     """Runs an update-mode aggregate and appends its changelog to ``path``."""
     writer = (df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(changelog_writer(path, shape)).trigger(**trigger_options(available_now, interval)))
     if name:
         writer = writer.queryName(name)
-    return writer.start()
+    with state_partitions(df.sparkSession, partitions):
+        return writer.start()
 
 
 def finish(*queries: StreamingQuery) -> None:
