@@ -5,8 +5,9 @@
   final step.
 - :func:`frequent_items` finds heavy hitters with mergeable Misra–Gries
   summaries (Agarwal et al., "Mergeable Summaries", PODS 2012). Each Spark
-  partition reduces its items to at most ``k`` counters in an Arrow-batched
-  pandas task; only those counters are shuffled and summed. Every estimate
+  partition counts its Arrow batches with Arrow's C++ kernel and reduces
+  them to at most ``k`` counters; only those counters are shuffled and
+  summed. Every estimate
   undercounts by at most ``N / (k + 1)``, where ``N`` is the number of items.
 """
 
@@ -15,9 +16,13 @@ from __future__ import annotations
 import math
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logfold.session import shared_dir
+
 
 def approx_distinct(df: DataFrame, col: str, lg_k: int = 18, out: str = "distinct") -> DataFrame:
     """One row: the HyperLogLog estimate of the number of distinct values of
@@ -32,25 +37,29 @@ def _reduce(counts: pd.Series, k: int) -> pd.Series:
     if len(counts) <= k:
         return counts
     cut = counts.nlargest(k + 1).iloc[-1]
-    kept = counts[counts > cut] - cut
-    return kept
+    return counts[counts > cut] - cut
 
 
 def _summarize(col: str, k: int):
+    """Per partition: value counts of each Arrow batch (in Arrow's C++
+    kernel), merged and reduced to ``k`` counters, plus the item count."""
     def run(batches):
         counts = pd.Series(dtype="int64")
         n = 0
         for batch in batches:
-            items = batch[col]
-            n += len(items)
-            vc = items.value_counts(dropna=True)
-            counts = vc if counts.empty else counts.add(vc, fill_value=0).astype("int64")
+            items = batch.column(col)
+            n += len(items) - items.null_count
+            vc = pc.value_counts(items.drop_null() if items.null_count else items)
+            part = pd.Series(vc.field("counts").to_numpy(zero_copy_only=False),
+                             index=vc.field("values").to_pylist(), dtype="int64")
+            counts = part if counts.empty else counts.add(part, fill_value=0).astype("int64")
             if len(counts) > 4 * k:
                 counts = _reduce(counts, k)
         counts = _reduce(counts, k)
-        yield pd.DataFrame({"item": counts.index.astype(object), "cnt": counts.to_numpy(dtype="int64"),
-                            "n": pd.Series([0] * len(counts), dtype="int64")})
-        yield pd.DataFrame({"item": [None], "cnt": [0], "n": [n]}).astype({"cnt": "int64", "n": "int64"})
+        yield pa.RecordBatch.from_pydict(
+            {"item": list(counts.index) + [None], "cnt": list(counts.to_numpy()) + [0],
+             "n": [0] * len(counts) + [n]},
+            schema=pa.schema([("item", pa.string()), ("cnt", pa.int64()), ("n", pa.int64())]))
     return run
 
 
@@ -67,8 +76,14 @@ def frequent_items(df: DataFrame, col: str, error: float,
     if not 0 < error < 1:
         raise ValueError("error must lie in (0, 1)")
     k = math.ceil(1 / error)
-    schema = f"item {df.schema[col].dataType.simpleString()}, cnt bigint, n bigint"
-    partial = df.select(col).where(F.col(col).isNotNull()).mapInPandas(_summarize(col, k), schema)
+    if df.schema[col].dataType.simpleString() != "string":
+        raise ValueError("frequent_items counts string items")
+    shared_dir(df.sparkSession)
+    # The per-partition summaries are small (at most k + 1 rows per
+    # partition); they are written once to the shared checkpoint folder so
+    # the total and the counters do not each recompute the items.
+    partial = df.select(col).where(F.col(col).isNotNull()).mapInArrow(
+        _summarize(col, k), "item string, cnt bigint, n bigint").checkpoint()
     total = partial.agg(F.sum("n"))
     counters = (partial.where(F.col("item").isNotNull())
                 .groupBy("item").agg(F.sum("cnt").alias("cnt")))
