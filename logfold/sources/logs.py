@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logfold.functions.codecs import bytes_to_long
 from logfold.functions.text import is_utf8, utf8_text
 
 LOG_SCHEMA = T.StructType([
@@ -80,6 +81,26 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
+VALUE_KINDS = ("string", "long")
+
+
+def typed_value(log: DataFrame, kinds: dict[str, str], default: str = "string", out: str = "value_text") -> DataFrame:
+    """Adds ``out``, each record's value decoded by its topic's kind: UTF-8
+    text (``string``) or an 8-byte big-endian long shown as decimal digits
+    (``long``), as output topics of counts hold them. Topics not named in
+    ``kinds`` use ``default``."""
+    def decode(kind: str) -> Column:
+        if kind == "long":
+            return bytes_to_long("value").cast("string")
+        if kind == "string":
+            return utf8_text("value")
+        raise ValueError(f"unknown value kind {kind!r}; use one of {VALUE_KINDS}")
+    expr = decode(default)
+    for topic, kind in kinds.items():
+        expr = F.when(F.col("topic") == topic, decode(kind)).otherwise(expr)
+    return log.withColumn(out, expr)
+
+
 def decoded(log: DataFrame) -> DataFrame:
     """Adds ``key_text`` and ``value_text``: the bytes decoded as UTF-8."""
     return log.withColumn("key_text", utf8_text("key")).withColumn("value_text", utf8_text("value"))

@@ -54,3 +54,13 @@ def test_time_texts_and_utc_wall_clock(spark):
         assert row.m == "2024-01-02 00:00:00.123"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_values_decode_by_topic(spark, tmp_path):
+    from logfold.sources.logs import LOG_SCHEMA, typed_value
+    rows = [("counts", 0, 0, None, bytearray(b"w"), bytearray((7).to_bytes(8, "big"))),
+            ("counts", 0, 1, None, bytearray(b"x"), bytearray((-1).to_bytes(8, "big", signed=True))),
+            ("text", 0, 0, None, None, bytearray("héllo".encode()))]
+    df = spark.createDataFrame(rows, LOG_SCHEMA)
+    got = [r.value_text for r in typed_value(df, {"counts": "long"}).orderBy("topic", "offset").collect()]
+    assert got == ["7", "-1", "héllo"]
