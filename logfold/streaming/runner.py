@@ -85,3 +85,10 @@ def latest_per_key(changelog: DataFrame, keys: Sequence[str], values: Sequence[s
 def read_changelog(spark: SparkSession, path: str) -> DataFrame:
     """A changelog folder as a batch DataFrame."""
     return spark.read.parquet(path)
+
+
+def read_state(spark: SparkSession, checkpoint: str, operator_id: int = 0) -> DataFrame:
+    """The rows a stream keeps in its state store for one stateful operator,
+    as of the last committed micro-batch (``key`` and ``value`` structs)."""
+    return (spark.read.format("statestore").option("operatorId", str(operator_id))
+            .load(checkpoint).select("key", "value"))

@@ -127,3 +127,16 @@ def test_streams_over_a_single_table_file(spark, tmp_path):
     folder = str(tmp_path)
     write_log(spark, folder, "text_lines", log_rows(["a b a", None, "B"], start=T0 + dt.timedelta(days=1)))
     assert {r.word: r.cnt for r in jobs.word_count_stream(spark, folder).collect()} == {"a": 2, "b": 2}
+
+
+def test_state_of_a_stream_can_be_read(spark, tmp_path):
+    source, work = str(tmp_path / "log"), str(tmp_path / "work")
+    _append_segment(spark, source, [(t, p, o, ts, k, bytearray(v.encode())) for t, p, o, ts, k, v in log_rows(["a b a", "b c"])])
+    finish(*jobs.start_word_count(spark, source, work))
+    from logfold.streaming.runner import read_state
+    checkpoint = f"{work}/_checkpoints/counts"
+    operators = [read_state(spark, checkpoint, i).collect() for i in range(2)]
+    counts = [rows for rows in operators if rows and "count" in rows[0].value.asDict()]
+    assert counts, "no counting state found"
+    state = {r.key[0]: r.value["count"] for r in counts[0]}
+    assert state == {r.word: r.cnt for r in jobs.word_counts_view(spark, work).collect()} == {"a": 2, "b": 2, "c": 1}
