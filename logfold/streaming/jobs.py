@@ -2,7 +2,9 @@
 
 ``start_*`` functions start the queries of a job over a source log and a
 work folder and return them; pass ``available_now=False`` (and an
-``interval``) to keep them running. ``*_stream`` functions run a job over a
+``interval``) to keep them running. ``dedupe`` keeps every record id seen in
+state to drop copies, as log dumps hold them; a Kafka source delivers each
+offset once, so pass ``dedupe=False`` there and keep no such state. ``*_stream`` functions run a job over a
 folder of log tables until it has caught up and return its current result.
 A work folder and its checkpoints belong together: reusing both resumes
 where the last run stopped.
@@ -42,17 +44,22 @@ def _cp(work: str, name: str) -> str:
     return f"{work}/_checkpoints/{name}"
 
 
+def _once(df: DataFrame, dedupe: bool) -> DataFrame:
+    return df.dropDuplicates(RECORD_ID) if dedupe else df
+
+
 # Word count --------------------------------------------------------------
 
 def start_word_count(spark: SparkSession, source: str, work: str, available_now: bool = True,
-                     interval: str | None = None, max_files: int | None = None) -> list[StreamingQuery]:
+                     interval: str | None = None, max_files: int | None = None,
+                     dedupe: bool = True) -> list[StreamingQuery]:
     """Counts words with durable state: null-value records go to
     ``work/quarantine``; each changed word's count is published to
     ``work/counts`` as a keyed record (word, 8-byte count)."""
     log = read_log_stream(spark, source, max_files)
-    rejects = (log.where(F.col("value").isNull()).dropDuplicates(RECORD_ID)
+    rejects = (_once(log.where(F.col("value").isNull()), dedupe)
                .select(*RECORD_ID, "ts", F.lit("null_value").alias("reason")))
-    recs = (log.where(F.col("value").isNotNull()).select(*RECORD_ID, "value").dropDuplicates(RECORD_ID)
+    recs = (_once(log.where(F.col("value").isNotNull()).select(*RECORD_ID, "value"), dedupe)
             .select(*RECORD_ID, utf8_text("value").alias("value_text")))
     counts = count_words(tokens(recs))
     return [
@@ -89,15 +96,16 @@ def word_count_stream(spark: SparkSession, tables_dir: str, work_dir: str | None
 # Favourite colour ---------------------------------------------------------
 
 def start_choice_pairs(spark: SparkSession, source: str, work: str, available_now: bool = True,
-                       interval: str | None = None, max_files: int | None = None) -> list[StreamingQuery]:
+                       interval: str | None = None, max_files: int | None = None,
+                     dedupe: bool = True) -> list[StreamingQuery]:
     """Cleans choice lines: accepted pairs are published keyed by user to
     ``work/pairs``, rejected lines go to ``work/quarantine`` with a reason."""
     log = read_log_stream(spark, source, max_files)
     classified = classify_pairs(log.select(*RECORD_ID, "ts", utf8_text("value").alias("value_text")),
                                 ALLOWED_COLOURS)
-    pairs = (classified.where(F.col("status") == ACCEPTED).dropDuplicates(RECORD_ID)
+    pairs = (_once(classified.where(F.col("status") == ACCEPTED), dedupe)
              .select(utf8_bytes("user").alias("key"), utf8_bytes("colour").alias("value"), *RECORD_ID, "ts"))
-    rejects = (classified.where(F.col("status") == REJECTED).dropDuplicates(RECORD_ID)
+    rejects = (_once(classified.where(F.col("status") == REJECTED), dedupe)
                .select(*RECORD_ID, "ts", "reason"))
     return [
         start_file_sink(pairs, f"{work}/pairs", _cp(work, "pairs"), available_now=available_now, interval=interval),
@@ -218,33 +226,35 @@ def _parsed(spark: SparkSession, source: str, max_files: int | None) -> DataFram
                                                 utf8_text("value").alias("value_text")))
 
 
-def _quarantine(parsed: DataFrame) -> DataFrame:
-    return (parsed.where(F.col("reason").isNotNull()).dropDuplicates(RECORD_ID)
+def _quarantine(parsed: DataFrame, dedupe: bool) -> DataFrame:
+    return (_once(parsed.where(F.col("reason").isNotNull()), dedupe)
             .select(*RECORD_ID, "account", F.col("value_text").alias("value"), "reason"))
 
 
 def start_transactions_ingest(spark: SparkSession, source: str, work: str, available_now: bool = True,
-                              interval: str | None = None, max_files: int | None = None) -> list[StreamingQuery]:
+                              interval: str | None = None, max_files: int | None = None,
+                     dedupe: bool = True) -> list[StreamingQuery]:
     """Appends accepted transactions to ``work/transactions`` and rejects to
     ``work/quarantine``, each record once."""
     parsed = _parsed(spark, source, max_files)
-    accepted = (parsed.where(F.col("reason").isNull()).dropDuplicates(RECORD_ID)
+    accepted = (_once(parsed.where(F.col("reason").isNull()), dedupe)
                 .select(*RECORD_ID, "account", "name", "amount", "txn_time"))
     return [
         start_file_sink(accepted, f"{work}/transactions", _cp(work, "transactions"),
                         available_now=available_now, interval=interval),
-        start_file_sink(_quarantine(parsed), f"{work}/quarantine", _cp(work, "quarantine"),
+        start_file_sink(_quarantine(parsed, dedupe), f"{work}/quarantine", _cp(work, "quarantine"),
                         available_now=available_now, interval=interval),
     ]
 
 
 def start_account_balance(spark: SparkSession, source: str, work: str, available_now: bool = True,
-                          interval: str | None = None, max_files: int | None = None) -> list[StreamingQuery]:
+                          interval: str | None = None, max_files: int | None = None,
+                     dedupe: bool = True) -> list[StreamingQuery]:
     """Folds accepted transactions into balances held in state; each changed
     account's ``{amount, time}`` record is published to ``work/balances``
     keyed by account, and rejects go to ``work/quarantine``."""
     parsed = _parsed(spark, source, max_files)
-    accepted = parsed.where(F.col("reason").isNull()).dropDuplicates(RECORD_ID)
+    accepted = _once(parsed.where(F.col("reason").isNull()), dedupe)
     bal = accepted.groupBy("account").agg(F.sum("amount").cast(BALANCE_TYPE).alias("balance"),
                                           F.max_by("txn_time", "offset").alias("last_time"))
     return [
@@ -253,7 +263,7 @@ def start_account_balance(spark: SparkSession, source: str, work: str, available
                                                  utf8_bytes(balance_json(F.col("balance"), F.col("last_time")))
                                                  .alias("value"), "account", "balance", "last_time"),
                         available_now=available_now, interval=interval),
-        start_file_sink(_quarantine(parsed), f"{work}/quarantine", _cp(work, "quarantine"),
+        start_file_sink(_quarantine(parsed, dedupe), f"{work}/quarantine", _cp(work, "quarantine"),
                         available_now=available_now, interval=interval),
     ]
 
