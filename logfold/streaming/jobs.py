@@ -29,7 +29,7 @@ from logfold.session import run_dir
 from logfold.sources.logs import RECORD_ID, read_log_stream, table_path
 from logfold.streaming.runner import (BATCH_ID, finish, latest_per_key, read_changelog, start_changelog,
                                       start_file_sink)
-from logfold.streaming.state import regroup_stream
+from logfold.streaming.state import regroup_stream, running_sum_stream
 
 PAIRS_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()),
@@ -268,6 +268,27 @@ def start_account_balance(spark: SparkSession, source: str, work: str, available
     ]
 
 
+def start_balance_changelog(spark: SparkSession, source: str, work: str, available_now: bool = True,
+                            interval: str | None = None, max_files: int | None = None) -> StreamingQuery:
+    """Publishes, for every accepted transaction as it arrives, the balance
+    its account reaches (one output per input record) to
+    ``work/changelog``, exactly once. Each account's records must arrive in
+    offset order; copies are skipped by the per-account state."""
+    accepted = _parsed(spark, source, max_files).where(F.col("reason").isNull())
+    run = running_sum_stream(accepted, "account", "amount", carry=("txn_time",))
+    out = run.select(*RECORD_ID, "account", F.col("running").alias("balance"), F.col("txn_time").alias("last_time"))
+    return start_file_sink(out, f"{work}/changelog", _cp(work, "changelog"), available_now=available_now,
+                           interval=interval)
+
+
+def account_balance_changelog_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The per-transaction balance changelog published by a stream:
+    ``partition, offset, account, balance, last_time``."""
+    work = work_dir or run_dir(spark, "balance-changelog-stream")
+    finish(start_balance_changelog(spark, table_path(tables_dir, TXN_TABLE), work))
+    return spark.read.parquet(f"{work}/changelog")
+
+
 def balances_view(spark: SparkSession, work: str) -> DataFrame:
     """Current balances: ``account, balance, last_time``."""
     return latest_per_key(read_changelog(spark, f"{work}/balances"), ["account"], ["balance", "last_time"])
