@@ -68,27 +68,21 @@ def _running_sum(key_col: str, value: str, carry: Sequence[str]):
         frames = list(batches)
         rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
         rows = rows.sort_values(["offset", "partition"], kind="mergesort")
+        rows = rows[~rows.duplicated(["offset", "partition"])]
         if state.exists:
             last_offset, last_partition, total = state.get
-            last = (last_offset, last_partition)
+            # Copies and records this key already applied are skipped.
+            fresh = (rows["offset"] > last_offset) | ((rows["offset"] == last_offset)
+                                                      & (rows["partition"] > last_partition))
+            rows = rows[fresh]
         else:
-            last, total = None, Decimal(0)
-        out = {"partition": [], "offset": [], key_col: [], "running": [], **{c: [] for c in carry}}
-        for rec in rows.itertuples(index=False):
-            seq = (rec.offset, rec.partition)
-            if last is not None and seq <= last:
-                continue  # a copy, or a record this key already applied
-            total += getattr(rec, value)
-            last = seq
-            out["partition"].append(rec.partition)
-            out["offset"].append(rec.offset)
-            out[key_col].append(key[0])
-            out["running"].append(total)
-            for c in carry:
-                out[c].append(getattr(rec, c))
-        if last is not None:
-            state.update((last[0], last[1], total))
-        yield pd.DataFrame(out)
+            total = Decimal(0)
+        running = rows[value].cumsum() + total
+        if len(rows):
+            last = rows.iloc[-1]
+            state.update((int(last["offset"]), int(last["partition"]), running.iloc[-1]))
+        yield pd.DataFrame({"partition": rows["partition"], "offset": rows["offset"], key_col: key[0],
+                            "running": running, **{c: rows[c] for c in carry}})
     return fold
 
 
