@@ -86,16 +86,18 @@ def transactions_per_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_by_key(recs.select(utf8_text("key").alias("account")), "account")
 
 
-def account_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+def account_balance(spark: SparkSession, tables_dir: str, copies: bool = True) -> DataFrame:
     """Balance and last transaction time per account:
-    ``account, balance, last_time``."""
-    return balances(_for_balances(spark, tables_dir))
+    ``account, balance, last_time``. ``copies=False`` declares that the log
+    holds no repeated records and skips the shuffle that removes them."""
+    return balances(_for_balances(spark, tables_dir, copies=copies))
 
 
-def _for_balances(spark: SparkSession, tables_dir: str, **bounds) -> DataFrame:
+def _for_balances(spark: SparkSession, tables_dir: str, copies: bool = True, **bounds) -> DataFrame:
     """Distinct accepted transactions with only the columns balances need."""
     parsed = parsed_transactions(spark, tables_dir, **bounds).where(F.col("reason").isNull())
-    return parsed.select(*RECORD_ID, "account", "amount", "txn_time").transform(distinct_records)
+    kept = parsed.select(*RECORD_ID, "account", "amount", "txn_time")
+    return kept.transform(distinct_records) if copies else kept
 
 
 def balance_as_of(spark: SparkSession, tables_dir: str, as_of: datetime = LOAD_CUTOFF) -> DataFrame:

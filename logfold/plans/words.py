@@ -27,18 +27,21 @@ LOAD_CUTOFF = datetime(2026, 3, 16, tzinfo=timezone.utc)
 """Default split between the first and the second load of the merge job."""
 
 
-def text_records(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
+def text_records(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = (),
+                 copies: bool = True) -> DataFrame:
     """Distinct text records with a non-null value: partition, offset, the
     decoded ``value_text`` and any ``extra`` log columns.
 
     Copies of a record are identical rows, so dropping null values before
-    removing copies changes nothing and shrinks the shuffle.
+    removing copies changes nothing and shrinks the shuffle. Removing copies
+    moves every line once; a log known to hold none (``copies=False``, as a
+    Kafka read gives) skips that shuffle.
     """
     log = read_log(spark, table_path(tables_dir, TEXT_TABLE))
-    return (log.where(F.col("value").isNotNull())
-            .select(*RECORD_ID, *extra, "value")
-            .transform(distinct_records)
-            .select(*RECORD_ID, *extra, utf8_text("value").alias("value_text")))
+    recs = log.where(F.col("value").isNotNull()).select(*RECORD_ID, *extra, "value")
+    if copies:
+        recs = recs.transform(distinct_records)
+    return recs.select(*RECORD_ID, *extra, utf8_text("value").alias("value_text"))
 
 
 def tokens(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
@@ -52,9 +55,10 @@ def count_words(toks: DataFrame) -> DataFrame:
     return toks.groupBy(F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Occurrences of every lower-cased, space-separated word: ``word, cnt``."""
-    return count_words(tokens(text_records(spark, tables_dir)))
+def word_count(spark: SparkSession, tables_dir: str, copies: bool = True) -> DataFrame:
+    """Occurrences of every lower-cased, space-separated word: ``word, cnt``.
+    ``copies=False`` declares that the log holds no repeated records."""
+    return count_words(tokens(text_records(spark, tables_dir, copies=copies)))
 
 
 def tokenize_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

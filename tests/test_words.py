@@ -33,6 +33,13 @@ def test_counts_and_changelog_of_sample_lines(spark, tmp_path, lines, final, cha
         assert sorted(r.cnt for r in log if r.word == w) == list(range(1, n + 1))
 
 
+def test_log_without_copies_skips_their_removal(spark, tmp_path):
+    folder = _lines(spark, tmp_path, [LINE_A, LINE_B])
+    assert {r.word: r.cnt for r in words.word_count(spark, folder, copies=False).collect()} == FINAL_B
+    plan = words.word_count(spark, folder, copies=False)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_edge_lines(spark, tmp_path):
     # Made-up lines covering empty, blank and padded text, a null and copies.
     rows = log_rows(["a  b", " a", "a  ", "", " ", "a\tb\n", "Hi, HI", None])
