@@ -27,7 +27,7 @@ from logfold.plans.upserts import UPDATES_TABLE
 from logfold.plans.words import TEXT_TABLE, count_words, tokens
 from logfold.session import run_dir
 from logfold.sources.logs import RECORD_ID, read_log_stream, table_path
-from logfold.streaming.runner import (BATCH_ID, finish, latest_per_key, read_changelog, start_changelog,
+from logfold.streaming.runner import (BATCH_ID, current_view, finish, read_changelog, start_changelog,
                                       start_file_sink)
 from logfold.streaming.state import regroup_stream, running_sum_stream
 
@@ -74,7 +74,7 @@ def start_word_count(spark: SparkSession, source: str, work: str, available_now:
 
 def word_counts_view(spark: SparkSession, work: str) -> DataFrame:
     """Current count of every word: ``word, cnt``."""
-    return latest_per_key(read_changelog(spark, f"{work}/counts"), ["word"], ["cnt"])
+    return current_view(spark, f"{work}/counts", ["word"], ["cnt"])
 
 
 def changelog_write(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -141,7 +141,7 @@ def start_favourite_count(spark: SparkSession, pairs_path: str, work: str, avail
 
 def colour_counts_view(spark: SparkSession, work: str) -> DataFrame:
     """Current users per colour: ``colour, cnt``."""
-    return latest_per_key(read_changelog(spark, f"{work}/counts"), ["colour"], ["cnt"])
+    return current_view(spark, f"{work}/counts", ["colour"], ["cnt"])
 
 
 def choice_pairs_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -188,8 +188,7 @@ def start_table_latest(spark: SparkSession, source: str, work: str, available_no
 
 def table_view(spark: SparkSession, work: str) -> DataFrame:
     """Live keys of the upsert table: ``user, colour``."""
-    return latest_per_key(read_changelog(spark, f"{work}/table"), ["user"], ["colour"]).where(
-        F.col("colour").isNotNull())
+    return current_view(spark, f"{work}/table", ["user"], ["colour"]).where(F.col("colour").isNotNull())
 
 
 def start_retracting_count(spark: SparkSession, source: str, work: str, available_now: bool = True,
@@ -291,7 +290,7 @@ def account_balance_changelog_stream(spark: SparkSession, tables_dir: str, work_
 
 def balances_view(spark: SparkSession, work: str) -> DataFrame:
     """Current balances: ``account, balance, last_time``."""
-    return latest_per_key(read_changelog(spark, f"{work}/balances"), ["account"], ["balance", "last_time"])
+    return current_view(spark, f"{work}/balances", ["account"], ["balance", "last_time"])
 
 
 def account_balance_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:

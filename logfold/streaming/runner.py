@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logfold.sources import tables
+
 BATCH_ID = "batch_id"
 
 
@@ -48,11 +50,13 @@ def start_file_sink(df: DataFrame, path: str, checkpoint: str, name: str | None
 
 
 def changelog_writer(path: str, shape: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function appending each micro-batch's changed rows,
-    tagged with the batch id, to ``path``."""
+    """A ``foreachBatch`` function appending each micro-batch's changed rows
+    to ``path``, in a folder per batch id (``batch_id=N``) so that readers
+    of recent batches prune older ones."""
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = shape(batch) if shape else batch
-        rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
+        (rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
+         .write.mode("append").partitionBy(BATCH_ID).parquet(path))
     return write
 
 
@@ -76,15 +80,53 @@ def finish(*queries: StreamingQuery) -> None:
             raise q.exception()
 
 
-def latest_per_key(changelog: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+def latest_per_key(changelog: DataFrame, keys: Sequence[str], values: Sequence[str],
+                   keep_batch: bool = False) -> DataFrame:
     """The newest row of each key in a changelog (greatest batch id)."""
-    last = changelog.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_ID)).alias("_v"))
-    return last.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    carried = [*values, BATCH_ID] if keep_batch else list(values)
+    last = changelog.groupBy(*keys).agg(F.max_by(F.struct(*carried), F.col(BATCH_ID)).alias("_v"))
+    return last.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in carried])
+
+
+def read_changelog(spark: SparkSession, path: str, after: int | None = None) -> DataFrame:
+    """A changelog folder as a batch DataFrame; with ``after``, only the
+    batches after that id (older batch folders are not read)."""
+    log = spark.read.parquet(path).withColumn(BATCH_ID, F.col(BATCH_ID).cast("bigint"))
+    return log if after is None else log.where(F.col(BATCH_ID) > F.lit(after))
+
+
+def _snapshot_root(path: str) -> str:
+    return f"{path}/_snapshot"
+
+
+def _covered(snapshot: DataFrame | None) -> int | None:
+    return None if snapshot is None else snapshot.agg(F.max(BATCH_ID)).first()[0]
+
+
+def compact(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Folds a changelog into a stored snapshot of each key's newest row (kept
+    under ``path/_snapshot`` with idempotent merges), so that views read the
+    snapshot and only the batches after it. Returns the new snapshot."""
+    root = _snapshot_root(path)
+    stored = tables.current(spark, root)
+    upto = _covered(stored)
+    fresh = latest_per_key(read_changelog(spark, path, after=upto), keys, values, keep_batch=True)
+    newest = fresh.agg(F.max(BATCH_ID)).first()[0]
+    if newest is None:
+        return stored
+
+    def combine(old: DataFrame | None, new: DataFrame) -> DataFrame:
+        return new if old is None else latest_per_key(old.unionByName(new), keys, values, keep_batch=True)
+    return tables.merge(spark, root, fresh, f"up-to-batch-{newest}", combine)
 
 
-def read_changelog(spark: SparkSession, path: str) -> DataFrame:
-    """A changelog folder as a batch DataFrame."""
-    return spark.read.parquet(path)
+def current_view(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Each key's newest row: the compacted snapshot, if any, updated with
+    the batches written after it."""
+    stored = tables.current(spark, _snapshot_root(path))
+    recent = read_changelog(spark, path, after=_covered(stored))
+    rows = recent if stored is None else stored.unionByName(recent.select(*keys, *values, BATCH_ID))
+    return latest_per_key(rows, keys, values)
 
 
 def read_state(spark: SparkSession, checkpoint: str, operator_id: int = 0) -> DataFrame:

@@ -153,3 +153,18 @@ def test_per_record_balance_stream_resumes(spark, data_root, tmp_path):
     got = spark.read.parquet(f"{work}/changelog").collect()
     assert len(got) == len({(r.partition, r.offset) for r in got})
     assert {tuple(r) for r in got} == {tuple(r) for r in balances.account_balance_changelog(spark, tables).collect()}
+
+
+def test_compacted_changelog_gives_the_same_view(spark, data_root, tmp_path):
+    from logfold.streaming.runner import compact
+    tables = f"{data_root}/odd"
+    source, work = str(tmp_path / "log"), str(tmp_path / "work")
+    for i, part in enumerate(_segments(_as_log_rows(read_rows(tables, "txn_records")), 3)):
+        _append_segment(spark, source, part)
+        finish(*jobs.start_account_balance(spark, source, work))
+        if i < 2:
+            compact(spark, f"{work}/balances", ["account"], ["balance", "last_time"])
+    compact(spark, f"{work}/balances", ["account"], ["balance", "last_time"])
+    compact(spark, f"{work}/balances", ["account"], ["balance", "last_time"])
+    got = {r.account: (r.balance, r.last_time) for r in jobs.balances_view(spark, work).collect()}
+    assert got == {r.account: (r.balance, r.last_time) for r in balances.account_balance(spark, tables).collect()}
