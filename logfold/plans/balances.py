@@ -90,11 +90,13 @@ def account_balance(spark: SparkSession, tables_dir: str, copies: bool = True) -
     """Balance and last transaction time per account:
     ``account, balance, last_time``. ``copies=False`` declares that the log
     holds no repeated records and skips the shuffle that removes them."""
-    return balances(_for_balances(spark, tables_dir, copies=copies))
+    return balances(balance_inputs(spark, tables_dir, copies=copies))
 
 
-def _for_balances(spark: SparkSession, tables_dir: str, copies: bool = True, **bounds) -> DataFrame:
-    """Distinct accepted transactions with only the columns balances need."""
+def balance_inputs(spark: SparkSession, tables_dir: str, copies: bool = True, **bounds) -> DataFrame:
+    """Distinct accepted transactions with only the columns balances need:
+    ``partition, offset, account, amount, txn_time``. Copies are removed
+    after parsing, over these few typed columns."""
     parsed = parsed_transactions(spark, tables_dir, **bounds).where(F.col("reason").isNull())
     kept = parsed.select(*RECORD_ID, "account", "amount", "txn_time")
     return kept.transform(distinct_records) if copies else kept
@@ -102,7 +104,7 @@ def _for_balances(spark: SparkSession, tables_dir: str, copies: bool = True, **b
 
 def balance_as_of(spark: SparkSession, tables_dir: str, as_of: datetime = LOAD_CUTOFF) -> DataFrame:
     """:func:`account_balance` over the records logged before ``as_of``."""
-    return balances(_for_balances(spark, tables_dir, before=as_of))
+    return balances(balance_inputs(spark, tables_dir, before=as_of))
 
 
 def account_balance_changelog(spark: SparkSession, tables_dir: str,
@@ -114,7 +116,7 @@ def account_balance_changelog(spark: SparkSession, tables_dir: str,
     earlier ranges' totals carried in, so a hot account is spread over many
     tasks.
     """
-    txns = ordered.offset_ranges(_for_balances(spark, tables_dir), range_width)
+    txns = ordered.offset_ranges(balance_inputs(spark, tables_dir), range_width)
     run = ordered.running_total(txns, ["account"], _ORDER, "amount", "balance",
                                 zero=F.lit(0).cast(BALANCE_TYPE))
     return run.select(*RECORD_ID, "account", F.col("balance").cast(BALANCE_TYPE).alias("balance"),
@@ -142,7 +144,7 @@ def balance_low_point(spark: SparkSession, tables_dir: str,
     first offset where it is reached: ``account, low_balance, low_offset``.
     Computed from per-range summaries, without materializing every running
     balance."""
-    txns = ordered.offset_ranges(_for_balances(spark, tables_dir), range_width)
+    txns = ordered.offset_ranges(balance_inputs(spark, tables_dir), range_width)
     low = ordered.lowest_running_total(txns, ["account"], _ORDER, "amount", "offset")
     return low.select("account", F.col("low").cast(BALANCE_TYPE).alias("low_balance"),
                       F.col("low_at").alias("low_offset"))
@@ -154,7 +156,7 @@ def balance_records(spark: SparkSession, tables_dir: str, out_dir: str | None =
     folder (a new one under the shared folder by default) and read back as
     ``key, value`` strings."""
     out_dir = out_dir or run_dir(spark, "balance-records")
-    bal = balances(_for_balances(spark, tables_dir))
+    bal = balances(balance_inputs(spark, tables_dir))
     out = bal.select("account", balance_json(F.col("balance"), F.col("last_time")).alias("value"))
     publish(keyed_records(out, "account", "value"), out_dir)
     back = spark.read.parquet(out_dir)
@@ -190,8 +192,8 @@ def balance_merge(spark: SparkSession, tables_dir: str, cutoff: datetime = LOAD_
     last time taken where it has transactions). Upserting the same load
     twice changes nothing. Returns ``account, balance, last_time``."""
     root = table_dir or run_dir(spark, "balance-table")
-    first = balances(_for_balances(spark, tables_dir, before=cutoff))
-    second = balances(_for_balances(spark, tables_dir, since=cutoff))
+    first = balances(balance_inputs(spark, tables_dir, before=cutoff))
+    second = balances(balance_inputs(spark, tables_dir, since=cutoff))
     tables.merge(spark, root, first, "before-cutoff", _add_balances)
     tables.merge(spark, root, second, "from-cutoff", _add_balances)
     return tables.merge(spark, root, second, "from-cutoff", _add_balances)

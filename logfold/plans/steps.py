@@ -13,7 +13,7 @@ from logfold.operators import tables
 from logfold.operators.records import map_values as rewrite_values
 from logfold.operators.records import select_key as rekey
 from logfold.operators.transactions import BALANCE_TYPE, balance_json, balances, transaction_json
-from logfold.plans.balances import _for_balances, accepted_transactions
+from logfold.plans.balances import balance_inputs, accepted_transactions
 from logfold.plans.choices import ALLOWED_COLOURS, CHOICE_TABLE
 from logfold.plans.upserts import UPDATES_TABLE
 from logfold.plans.words import TEXT_TABLE
@@ -86,21 +86,21 @@ def count_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sum_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact sum of accepted amounts per account, from zero:
     ``account, balance``."""
-    txns = _for_balances(spark, tables_dir)
+    txns = balance_inputs(spark, tables_dir)
     return txns.groupBy("account").agg(F.sum("amount").cast(BALANCE_TYPE).alias("balance"))
 
 
 def last_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Time of each account's accepted transaction last in offset order:
     ``account, last_time``."""
-    txns = _for_balances(spark, tables_dir)
+    txns = balance_inputs(spark, tables_dir)
     return txns.groupBy("account").agg(F.max_by("txn_time", "offset").alias("last_time"))
 
 
 def fold_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Several decomposable folds of each account's transactions in one
     pass: ``account, n, total, smallest, largest, first_time, last_time``."""
-    txns = _for_balances(spark, tables_dir)
+    txns = balance_inputs(spark, tables_dir)
     return tables.fold_by_key(txns, "account", ["partition", "offset"], {
         "n": ("count", "amount"), "total": ("sum", "amount"), "smallest": ("min", "amount"),
         "largest": ("max", "amount"), "first_time": ("first", "txn_time"), "last_time": ("last", "txn_time"),
@@ -118,5 +118,5 @@ def transactions_to_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 def balances_to_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Balances as ``{amount, time}`` JSON keyed by account, time to the
     millisecond: ``key, value``."""
-    bal = balances(_for_balances(spark, tables_dir))
+    bal = balances(balance_inputs(spark, tables_dir))
     return bal.select(F.col("account").alias("key"), balance_json(F.col("balance"), F.col("last_time")).alias("value"))
