@@ -13,7 +13,7 @@ from logfold.operators import tables
 from logfold.operators.records import map_values as rewrite_values
 from logfold.operators.records import select_key as rekey
 from logfold.operators.transactions import BALANCE_TYPE, balance_json, balances, transaction_json
-from logfold.plans.balances import balance_inputs, accepted_transactions
+from logfold.plans.balances import accepted_transactions, balance_inputs
 from logfold.plans.choices import ALLOWED_COLOURS, CHOICE_TABLE
 from logfold.plans.upserts import UPDATES_TABLE
 from logfold.plans.words import TEXT_TABLE
