@@ -163,3 +163,14 @@ def test_audits_match_brute_force(spark, given_tables):
         got = {(r.topic, r.partition): (r.row_count, r.record_count, r.min_offset, r.max_offset, r.late_count)
                for r in audit.partition_offsets(spark, given_tables, width).collect()}
         assert got == expected
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, given_tables):
+    utc = {tuple(r) for r in balances.account_balance(spark, given_tables).collect()}
+    as_of_utc = {tuple(r) for r in balances.balance_as_of(spark, given_tables).collect()}
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert {tuple(r) for r in balances.account_balance(spark, given_tables).collect()} == utc
+        assert {tuple(r) for r in balances.balance_as_of(spark, given_tables).collect()} == as_of_utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
