@@ -40,24 +40,22 @@ def partition_offsets(spark: SparkSession, tables_dir: str,
     whose ts is earlier than that of some record with a smaller offset in
     the partition.
 
-    Payloads are never read. Late records are found with a running maximum
-    of ts in offset order, computed per range of offsets with carries, so
-    one large partition is still spread over many tasks.
+    Payloads are never read, and the logs are scanned once: removing copies
+    also counts them. Late records are found with a running maximum of ts in
+    offset order, computed per range of offsets with carries, so one large
+    partition is still spread over many tasks.
     """
     logs = all_logs(spark, tables_dir).select(*_ID, "ts")
-    rows = logs.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("row_count"))
-    recs = logs.transform(distinct_records)
+    recs = logs.groupBy(*_ID, "ts").agg(F.count(F.lit(1)).alias("_rows"))
     ranged = ordered.offset_ranges(recs, range_width)
     marked = ordered.running_extreme(ranged, ["topic", "partition"], ["offset"], "ts", "_before",
                                      kind="max", inclusive=False)
-    stats = marked.groupBy("topic", "partition").agg(
+    return marked.groupBy("topic", "partition").agg(
+        F.sum("_rows").alias("row_count"),
         F.count(F.lit(1)).alias("record_count"),
         F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
         F.min("ts").alias("min_ts"), F.max("ts").alias("max_ts"),
         F.count(F.when(F.col("ts") < F.col("_before"), True)).alias("late_count"))
-    return rows.join(stats, ["topic", "partition"]).select(
-        "topic", "partition", "row_count", "record_count", "min_offset", "max_offset",
-        "min_ts", "max_ts", "late_count")
 
 
 # Reference SQL (DuckDB) over the four raw log tables, stating what
