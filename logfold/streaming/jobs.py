@@ -4,10 +4,11 @@
 work folder and return them; pass ``available_now=False`` (and an
 ``interval``) to keep them running. ``dedupe`` keeps every record id seen in
 state to drop copies, as log dumps hold them; a Kafka source delivers each
-offset once, so pass ``dedupe=False`` there and keep no such state. ``*_stream`` functions run a job over a
-folder of log tables until it has caught up and return its current result.
-A work folder and its checkpoints belong together: reusing both resumes
-where the last run stopped.
+offset once, so pass ``dedupe=False`` there and keep no such state.
+
+``*_stream`` functions run a job over a folder of log tables until it has
+caught up and return its current result. A work folder and its checkpoints
+belong together: reusing both resumes where the last run stopped.
 """
 
 from __future__ import annotations
