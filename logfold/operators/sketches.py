@@ -24,12 +24,20 @@ from pyspark.sql import functions as F
 from logfold.session import shared_dir
 
 
-def approx_distinct(df: DataFrame, col: str, lg_k: int = 18, out: str = "distinct") -> DataFrame:
+def approx_distinct(df: DataFrame, col: str, lg_k: int = 18, out: str = "distinct",
+                    fan_in: int = 256) -> DataFrame:
     """One row: the HyperLogLog estimate of the number of distinct values of
     ``col`` with ``2^lg_k`` buckets (relative standard error about
-    ``1.04 / sqrt(2^lg_k)``; 0.2% at the default, with a 128 KiB sketch per
-    task). Small cardinalities are counted exactly."""
-    return df.agg(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double").alias(out))
+    ``1.04 / sqrt(2^lg_k)``; 0.2% at the default, with a sketch of up to
+    128 KiB per task). Small cardinalities are counted exactly.
+
+    The sketches merge in a tree: each task's sketch is unioned with those
+    of other tasks in one of ``fan_in`` groups, and the group sketches are
+    unioned last, so no single task receives one sketch per input task.
+    """
+    group = (F.spark_partition_id() % F.lit(fan_in)).alias("_group")
+    per_group = df.groupBy(group).agg(F.hll_sketch_agg(col, lg_k).alias("_sketch"))
+    return per_group.agg(F.hll_sketch_estimate(F.hll_union_agg("_sketch")).cast("double").alias(out))
 
 
 def _reduce(counts: pd.Series, k: int) -> pd.Series:
