@@ -41,3 +41,17 @@ def test_count_laws(spark, lines):
     got = {r.colour: r.cnt for r in choices.favourite_count(spark, folder).collect()}
     assert got == expected
     assert all(c >= 0 for c in got.values()) and sum(got.values()) == len(current)
+
+
+def test_file_layout_and_row_order_change_nothing(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from logfold.plans import balances, upserts
+    source = f"{data_root}/odd"
+    shuffled = str(tmp_path)
+    for table in ("text_lines", "choice_lines", "colour_updates", "txn_records"):
+        (spark.read.parquet(f"{source}/{table}.parquet").orderBy(F.rand(seed=3)).repartition(7)
+         .write.parquet(f"{shuffled}/{table}.parquet"))
+    for job in (words.word_count, choices.favourite_count, choices.favourite_count_changelog,
+                upserts.table_regroup, balances.account_balance, balances.account_balance_changelog):
+        assert {tuple(r) for r in job(spark, shuffled).collect()} == {tuple(r) for r in job(spark, source).collect()}
