@@ -6,6 +6,10 @@ work folder and return them; pass ``available_now=False`` (and an
 state to drop copies, as log dumps hold them; a Kafka source delivers each
 offset once, so pass ``dedupe=False`` there and keep no such state.
 
+``state_partitions`` fixes how many state partitions a stream gets when it
+first runs (the cluster's default parallelism when None); a checkpoint keeps
+the number it started with.
+
 ``*_stream`` functions run a job over a folder of log tables until it has
 caught up and return its current result. A work folder and its checkpoints
 belong together: reusing both resumes where the last run stopped.
@@ -53,7 +57,8 @@ def _once(df: DataFrame, dedupe: bool) -> DataFrame:
 
 def start_word_count(spark: SparkSession, source: str, work: str, available_now: bool = True,
                      interval: str | None = None, max_files: int | None = None,
-                     dedupe: bool = True) -> list[StreamingQuery]:
+                     dedupe: bool = True,
+                     state_partitions: int | None = None) -> list[StreamingQuery]:
     """Counts words with durable state: null-value records go to
     ``work/quarantine``; each changed word's count is published to
     ``work/counts`` as a keyed record (word, 8-byte count)."""
@@ -65,11 +70,12 @@ def start_word_count(spark: SparkSession, source: str, work: str, available_now:
     counts = count_words(tokens(recs))
     return [
         start_file_sink(rejects, f"{work}/quarantine", _cp(work, "quarantine"), available_now=available_now,
-                        interval=interval),
+                        interval=interval, partitions=state_partitions),
         start_changelog(counts, f"{work}/counts", _cp(work, "counts"),
                         shape=lambda b: b.select(utf8_bytes("word").alias("key"), long_to_bytes("cnt").alias("value"),
                                                  "word", "cnt"),
-                        available_now=available_now, interval=interval),
+                        available_now=available_now, interval=interval,
+                        partitions=state_partitions),
     ]
 
 
@@ -98,7 +104,8 @@ def word_count_stream(spark: SparkSession, tables_dir: str, work_dir: str | None
 
 def start_choice_pairs(spark: SparkSession, source: str, work: str, available_now: bool = True,
                        interval: str | None = None, max_files: int | None = None,
-                     dedupe: bool = True) -> list[StreamingQuery]:
+                       dedupe: bool = True,
+                       state_partitions: int | None = None) -> list[StreamingQuery]:
     """Cleans choice lines: accepted pairs are published keyed by user to
     ``work/pairs``, rejected lines go to ``work/quarantine`` with a reason."""
     log = read_log_stream(spark, source, max_files)
@@ -109,9 +116,10 @@ def start_choice_pairs(spark: SparkSession, source: str, work: str, available_no
     rejects = (_once(classified.where(F.col("status") == REJECTED), dedupe)
                .select(*RECORD_ID, "ts", "reason"))
     return [
-        start_file_sink(pairs, f"{work}/pairs", _cp(work, "pairs"), available_now=available_now, interval=interval),
+        start_file_sink(pairs, f"{work}/pairs", _cp(work, "pairs"), available_now=available_now, interval=interval,
+        partitions=state_partitions),
         start_file_sink(rejects, f"{work}/quarantine", _cp(work, "quarantine"), available_now=available_now,
-                        interval=interval),
+                        interval=interval, partitions=state_partitions),
     ]
 
 
@@ -122,7 +130,8 @@ def pairs_view(spark: SparkSession, work: str) -> DataFrame:
 
 
 def start_favourite_count(spark: SparkSession, pairs_path: str, work: str, available_now: bool = True,
-                          interval: str | None = None, max_files: int | None = None) -> StreamingQuery:
+                          interval: str | None = None, max_files: int | None = None,
+                          state_partitions: int | None = None) -> StreamingQuery:
     """Reads published pairs back as an upsert table keyed by user, takes a
     user out of the old colour when the choice changes and publishes each
     changed colour's count to ``work/counts``. ``max_files`` bounds a
@@ -137,7 +146,8 @@ def start_favourite_count(spark: SparkSession, pairs_path: str, work: str, avail
     counts = deltas.groupBy("grp").agg(F.sum("delta").cast("bigint").alias("cnt"))
     return start_changelog(counts, f"{work}/counts", _cp(work, "counts"),
                            shape=lambda b: b.select(F.col("grp").alias("colour"), "cnt"),
-                           available_now=available_now, interval=interval)
+                           available_now=available_now, interval=interval,
+                           partitions=state_partitions)
 
 
 def colour_counts_view(spark: SparkSession, work: str) -> DataFrame:
@@ -177,14 +187,16 @@ def _upserts(spark: SparkSession, source: str, max_files: int | None) -> DataFra
 
 
 def start_table_latest(spark: SparkSession, source: str, work: str, available_now: bool = True,
-                       interval: str | None = None, max_files: int | None = None) -> StreamingQuery:
+                       interval: str | None = None, max_files: int | None = None,
+                       state_partitions: int | None = None) -> StreamingQuery:
     """Keeps the upsert table in state; each changed key's value (null for a
     delete) is published to ``work/table``."""
     latest = _upserts(spark, source, max_files).groupBy("user").agg(
         F.max_by(F.struct("colour"), F.struct("offset", "partition")).alias("last"))
     return start_changelog(latest, f"{work}/table", _cp(work, "table"),
                            shape=lambda b: b.select("user", F.col("last.colour").alias("colour")),
-                           available_now=available_now, interval=interval)
+                           available_now=available_now, interval=interval,
+                           partitions=state_partitions)
 
 
 def table_view(spark: SparkSession, work: str) -> DataFrame:
@@ -193,14 +205,16 @@ def table_view(spark: SparkSession, work: str) -> DataFrame:
 
 
 def start_retracting_count(spark: SparkSession, source: str, work: str, available_now: bool = True,
-                           interval: str | None = None, max_files: int | None = None) -> StreamingQuery:
+                           interval: str | None = None, max_files: int | None = None,
+                           state_partitions: int | None = None) -> StreamingQuery:
     """Counts keys per value with retraction; each changed value's count is
     published to ``work/counts``."""
     deltas = regroup_stream(_upserts(spark, source, max_files), "user", "colour", ["offset", "partition"])
     counts = deltas.groupBy("grp").agg(F.sum("delta").cast("bigint").alias("cnt"))
     return start_changelog(counts, f"{work}/counts", _cp(work, "counts"),
                            shape=lambda b: b.select(F.col("grp").alias("colour"), "cnt"),
-                           available_now=available_now, interval=interval)
+                           available_now=available_now, interval=interval,
+                           partitions=state_partitions)
 
 
 def table_latest_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -233,7 +247,8 @@ def _quarantine(parsed: DataFrame, dedupe: bool) -> DataFrame:
 
 def start_transactions_ingest(spark: SparkSession, source: str, work: str, available_now: bool = True,
                               interval: str | None = None, max_files: int | None = None,
-                     dedupe: bool = True) -> list[StreamingQuery]:
+                              dedupe: bool = True,
+                              state_partitions: int | None = None) -> list[StreamingQuery]:
     """Appends accepted transactions to ``work/transactions`` and rejects to
     ``work/quarantine``, each record once."""
     parsed = _parsed(spark, source, max_files)
@@ -241,15 +256,18 @@ def start_transactions_ingest(spark: SparkSession, source: str, work: str, avail
                 .select(*RECORD_ID, "account", "name", "amount", "txn_time"))
     return [
         start_file_sink(accepted, f"{work}/transactions", _cp(work, "transactions"),
-                        available_now=available_now, interval=interval),
+                        available_now=available_now, interval=interval,
+                        partitions=state_partitions),
         start_file_sink(_quarantine(parsed, dedupe), f"{work}/quarantine", _cp(work, "quarantine"),
-                        available_now=available_now, interval=interval),
+                        available_now=available_now, interval=interval,
+                        partitions=state_partitions),
     ]
 
 
 def start_account_balance(spark: SparkSession, source: str, work: str, available_now: bool = True,
                           interval: str | None = None, max_files: int | None = None,
-                     dedupe: bool = True) -> list[StreamingQuery]:
+                          dedupe: bool = True,
+                          state_partitions: int | None = None) -> list[StreamingQuery]:
     """Folds accepted transactions into balances held in state; each changed
     account's ``{amount, time}`` record is published to ``work/balances``
     keyed by account, and rejects go to ``work/quarantine``."""
@@ -262,14 +280,17 @@ def start_account_balance(spark: SparkSession, source: str, work: str, available
                         shape=lambda b: b.select(utf8_bytes("account").alias("key"),
                                                  utf8_bytes(balance_json(F.col("balance"), F.col("last_time")))
                                                  .alias("value"), "account", "balance", "last_time"),
-                        available_now=available_now, interval=interval),
+                        available_now=available_now, interval=interval,
+                        partitions=state_partitions),
         start_file_sink(_quarantine(parsed, dedupe), f"{work}/quarantine", _cp(work, "quarantine"),
-                        available_now=available_now, interval=interval),
+                        available_now=available_now, interval=interval,
+                        partitions=state_partitions),
     ]
 
 
 def start_balance_changelog(spark: SparkSession, source: str, work: str, available_now: bool = True,
-                            interval: str | None = None, max_files: int | None = None) -> StreamingQuery:
+                            interval: str | None = None, max_files: int | None = None,
+                            state_partitions: int | None = None) -> StreamingQuery:
     """Publishes, for every accepted transaction as it arrives, the balance
     its account reaches (one output per input record) to
     ``work/changelog``, exactly once. Each account's records must arrive in
@@ -278,7 +299,7 @@ def start_balance_changelog(spark: SparkSession, source: str, work: str, availab
     run = running_sum_stream(accepted, "account", "amount", carry=("txn_time",))
     out = run.select(*RECORD_ID, "account", F.col("running").alias("balance"), F.col("txn_time").alias("last_time"))
     return start_file_sink(out, f"{work}/changelog", _cp(work, "changelog"), available_now=available_now,
-                           interval=interval)
+                           interval=interval, partitions=state_partitions)
 
 
 def account_balance_changelog_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
