@@ -56,3 +56,14 @@ def merge(spark: SparkSession, root: str, load: DataFrame, load_id: str,
     (spark.createDataFrame([(load_id, version, path)], _LOG_SCHEMA)
      .coalesce(1).write.mode("append").parquet(f"{root}/_loads"))
     return spark.read.parquet(path)
+
+
+def before(spark: SparkSession, root: str, load_id: str) -> DataFrame | None:
+    """The version of the table as it was before ``load_id`` was applied
+    (the newest version from a load whose id sorts before it), or None.
+    Load ids that sort in arrival order (zero-padded numbers) make this the
+    state a replayed load started from."""
+    earlier = [r for r in _applied(spark, root) if r.load_id < load_id]
+    if not earlier:
+        return None
+    return spark.read.parquet(max(earlier, key=lambda r: r.version).path)

@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logfold.functions.codecs import long_to_bytes, utf8_bytes
 from logfold.functions.text import utf8_text
+from logfold.operators import ordered
 from logfold.operators.records import ACCEPTED, REJECTED, classify_pairs
 from logfold.operators.transactions import BALANCE_TYPE, balance_json, parse_json_transactions
 from logfold.plans.balances import TXN_TABLE
@@ -31,10 +32,12 @@ from logfold.plans.choices import ALLOWED_COLOURS, CHOICE_TABLE
 from logfold.plans.upserts import UPDATES_TABLE
 from logfold.plans.words import TEXT_TABLE, count_words, tokens
 from logfold.session import run_dir
+from logfold.sources import tables
 from logfold.sources.logs import RECORD_ID, read_log_stream, table_path
 from logfold.streaming.runner import (BATCH_ID, current_view, finish, read_changelog, start_changelog,
-                                      start_file_sink)
-from logfold.streaming.state import regroup_stream, running_sum_stream
+                                      start_file_sink, trigger_options)
+from logfold.streaming.runner import state_partitions as state_partitions_for
+from logfold.streaming.state import regroup_stream
 
 PAIRS_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()),
@@ -288,18 +291,62 @@ def start_account_balance(spark: SparkSession, source: str, work: str, available
     ]
 
 
+def _balance_changelog_writer(spark: SparkSession, work: str, range_width: int):
+    """Per micro-batch: running balances within the batch (per account and
+    offset range, with carries), shifted by each account's balance before the
+    batch, appended to ``work/changelog``; the batch's closing balances are
+    then merged into ``work/_balances`` under the batch id, once."""
+    root = f"{work}/_balances"
+    zero = F.lit(0).cast(BALANCE_TYPE)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        load_id = f"batch-{batch_id:012d}"
+        opening = tables.before(spark, root, load_id)
+        ranged = ordered.offset_ranges(batch.select(*RECORD_ID, "account", "amount", "txn_time"), range_width)
+        run = ordered.running_total(ranged, ["account"], ["partition", "offset"], "amount", "run", zero=zero)
+        if opening is not None:
+            run = run.join(opening.select("account", F.col("balance").alias("_open")), "account", "left")
+        else:
+            run = run.withColumn("_open", zero)
+        rows = run.select(*RECORD_ID, "account", (F.col("run") + F.coalesce("_open", zero)).cast(BALANCE_TYPE)
+                          .alias("balance"), F.col("txn_time").alias("last_time")).persist()
+        rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(f"{work}/changelog")
+        closing = rows.groupBy("account").agg(F.max_by("balance", F.struct(*RECORD_ID)).alias("balance"))
+
+        def upsert(stored: DataFrame | None, new: DataFrame) -> DataFrame:
+            if stored is None:
+                return new
+            kept = stored.join(new.select("account"), "account", "left_anti")
+            return kept.unionByName(new)
+        tables.merge(spark, root, closing, load_id, upsert)
+        rows.unpersist()
+    return write
+
+
 def start_balance_changelog(spark: SparkSession, source: str, work: str, available_now: bool = True,
                             interval: str | None = None, max_files: int | None = None,
+                            dedupe: bool = True, range_width: int = ordered.DEFAULT_RANGE_ROWS,
                             state_partitions: int | None = None) -> StreamingQuery:
-    """Publishes, for every accepted transaction as it arrives, the balance
-    its account reaches (one output per input record) to
-    ``work/changelog``, exactly once. Each account's records must arrive in
-    offset order; copies are skipped by the per-account state."""
-    accepted = _parsed(spark, source, max_files).where(F.col("reason").isNull())
-    run = running_sum_stream(accepted, "account", "amount", carry=("txn_time",))
-    out = run.select(*RECORD_ID, "account", F.col("running").alias("balance"), F.col("txn_time").alias("last_time"))
-    return start_file_sink(out, f"{work}/changelog", _cp(work, "changelog"), available_now=available_now,
-                           interval=interval, partitions=state_partitions)
+    """Publishes, for every accepted transaction, the balance its account
+    reaches (one output per input record) to ``work/changelog``, exactly
+    once as read through :func:`balance_changelog_view`. Each micro-batch is
+    folded with the same balanced running sums as the batch job; the
+    opening balances come from a stored table updated once per batch id, so
+    a replayed batch starts from the same balances and writes the same rows.
+    Micro-batches must follow offset order within each log partition."""
+    accepted = _once(_parsed(spark, source, max_files).where(F.col("reason").isNull()), dedupe)
+    writer = (accepted.writeStream.outputMode("append").option("checkpointLocation", _cp(work, "changelog"))
+              .foreachBatch(_balance_changelog_writer(spark, work, range_width))
+              .trigger(**trigger_options(available_now, interval)))
+    with state_partitions_for(spark, state_partitions):
+        return writer.start()
+
+
+def balance_changelog_view(spark: SparkSession, work: str) -> DataFrame:
+    """The published per-transaction balances, each once:
+    ``partition, offset, account, balance, last_time``."""
+    log = spark.read.parquet(f"{work}/changelog")
+    return log.select(*RECORD_ID, "account", "balance", "last_time").distinct()
 
 
 def account_balance_changelog_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -307,7 +354,7 @@ def account_balance_changelog_stream(spark: SparkSession, tables_dir: str, work_
     ``partition, offset, account, balance, last_time``."""
     work = work_dir or run_dir(spark, "balance-changelog-stream")
     finish(start_balance_changelog(spark, table_path(tables_dir, TXN_TABLE), work))
-    return spark.read.parquet(f"{work}/changelog")
+    return balance_changelog_view(spark, work)
 
 
 def balances_view(spark: SparkSession, work: str) -> DataFrame:

@@ -11,7 +11,6 @@ signed ``(group, delta)`` rows that a streaming ``sum`` turns into counts.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -61,42 +60,3 @@ def regroup_stream(df: DataFrame, key: str, value: str, order: Sequence[str]) ->
             .groupBy(key)
             .applyInPandasWithState(_regroup(order, value), "grp string, delta int", state_schema,
                                     "append", GroupStateTimeout.NoTimeout))
-
-
-def _running_sum(key_col: str, value: str, carry: Sequence[str]):
-    def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        rows = rows.sort_values(["offset", "partition"], kind="mergesort")
-        rows = rows[~rows.duplicated(["offset", "partition"])]
-        if state.exists:
-            last_offset, last_partition, total = state.get
-            # Copies and records this key already applied are skipped.
-            fresh = (rows["offset"] > last_offset) | ((rows["offset"] == last_offset)
-                                                      & (rows["partition"] > last_partition))
-            rows = rows[fresh]
-        else:
-            total = Decimal(0)
-        running = rows[value].cumsum() + total
-        if len(rows):
-            last = rows.iloc[-1]
-            state.update((int(last["offset"]), int(last["partition"]), running.iloc[-1]))
-        yield pd.DataFrame({"partition": rows["partition"], "offset": rows["offset"], key_col: key[0],
-                            "running": running, **{c: rows[c] for c in carry}})
-    return fold
-
-
-def running_sum_stream(df: DataFrame, key: str, value: str, carry: Sequence[str] = (),
-                       sum_type: str = "decimal(38,2)") -> DataFrame:
-    """One output row per input record: the key's running sum of ``value``
-    after the record, in offset order (``partition, offset, key, running``
-    and the ``carry`` columns). A key's records must arrive in offset order,
-    as a log partition delivers them; copies and replays are skipped."""
-    fields = ", ".join(f"{c} {df.schema[c].dataType.simpleString()}" for c in carry)
-    out_schema = (f"partition int, offset bigint, {key} string, running {sum_type}"
-                  + (f", {fields}" if fields else ""))
-    return (df.select("partition", "offset", key, value, *carry)
-            .groupBy(key)
-            .applyInPandasWithState(_running_sum(key, value, carry), out_schema,
-                                    f"last_offset bigint, last_partition int, total {sum_type}",
-                                    "append", GroupStateTimeout.NoTimeout))

@@ -142,15 +142,18 @@ def test_state_of_a_stream_can_be_read(spark, tmp_path):
     assert state == {r.word: r.cnt for r in jobs.word_counts_view(spark, work).collect()} == {"a": 2, "b": 2, "c": 1}
 
 
-def test_per_record_balance_stream_resumes(spark, data_root, tmp_path):
+def test_per_record_balance_stream_resumes_and_replays(spark, data_root, tmp_path):
     tables = f"{data_root}/odd"
     rows = sorted(_as_log_rows(read_rows(tables, "txn_records")), key=lambda r: (r[1], r[2]))
     source, work = str(tmp_path / "txns"), str(tmp_path / "work")
-    for part in _segments(rows, 3):
+    for i, part in enumerate(_segments(rows, 3)):
         # Segments follow offset order within each partition, as a log delivers them.
         _append_segment(spark, source, part)
-        finish(jobs.start_balance_changelog(spark, source, work))
-    got = spark.read.parquet(f"{work}/changelog").collect()
+        finish(jobs.start_balance_changelog(spark, source, work, range_width=97))
+        if i == 1:
+            _drop_last_commit(f"{work}/_checkpoints/changelog")
+            finish(jobs.start_balance_changelog(spark, source, work, range_width=97))
+    got = jobs.balance_changelog_view(spark, work).collect()
     assert len(got) == len({(r.partition, r.offset) for r in got})
     assert {tuple(r) for r in got} == {tuple(r) for r in balances.account_balance_changelog(spark, tables).collect()}
 
