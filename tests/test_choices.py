@@ -12,6 +12,7 @@ def _choices(spark, tmp_path, lines):
 
 
 def test_sample_choices_keep_a_colour_that_fell_to_zero(spark, tmp_path):
+    # Made-up users and choices.
     folder = _choices(spark, tmp_path, ["stephane,blue", "john,green", "stephane,red", "alice,red"])
     assert {r.colour: r.cnt for r in choices.favourite_count(spark, folder).collect()} == \
         {"blue": 0, "green": 1, "red": 2}
@@ -21,6 +22,7 @@ def test_sample_choices_keep_a_colour_that_fell_to_zero(spark, tmp_path):
 
 
 def test_choice_edge_lines(spark, tmp_path):
+    # Made-up lines, several of them malformed on purpose.
     lines = ["Ann,BLUE", "ann,yellow", "ann,blue", "bob", "bob, red", "bob,,red", "bob,red,extra", ",green",
              "cy,", ",", None]
     folder = _choices(spark, tmp_path, lines)
@@ -53,6 +55,7 @@ def test_choice_jobs_match_brute_force(spark, given_tables):
 
 
 def test_upserts_and_deletes(spark, tmp_path):
+    # Made-up upserts and deletes.
     folder = str(tmp_path)
     kv = [("a", "blue"), ("b", "red"), ("a", None), (None, "green"), ("c", None), ("b", None), ("b", "green")]
     write_log(spark, folder, "colour_updates",

@@ -33,6 +33,7 @@ def test_fold_case_is_unicode_aware(spark):
 
 
 def test_invalid_utf8_becomes_replacement_characters(spark):
+    # Deliberately corrupted bytes, made up for the test.
     raw = b"ok \xff\xfe x \xe2\x82 y"
     df = spark.createDataFrame([(bytearray(raw),), (None,)], "b binary")
     got = [r[0] for r in df.select(utf8_text("b")).collect()]
@@ -58,6 +59,7 @@ def test_time_texts_and_utc_wall_clock(spark):
 
 def test_values_decode_by_topic(spark, tmp_path):
     from logfold.sources.logs import LOG_SCHEMA, typed_value
+    # Made-up records of a counts topic and a text topic.
     rows = [("counts", 0, 0, None, bytearray(b"w"), bytearray((7).to_bytes(8, "big"))),
             ("counts", 0, 1, None, bytearray(b"x"), bytearray((-1).to_bytes(8, "big", signed=True))),
             ("text", 0, 0, None, None, bytearray("héllo".encode()))]

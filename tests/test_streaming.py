@@ -43,6 +43,7 @@ def test_word_count_stream_resumes_across_restarts(spark, data_root, tmp_path):
 
 def test_favourite_count_stream_retracts_across_batches_and_restarts(spark, tmp_path):
     source, work = str(tmp_path / "log"), str(tmp_path / "work")
+    # Made-up users and choices.
     lines = ["stephane,blue", "john,green", "stephane,red", "alice,red", "john,red"]
     rows = [(t, p, o, ts, None if k is None else bytearray(k.encode()), bytearray(v.encode()))
             for t, p, o, ts, k, v in log_rows(lines)]

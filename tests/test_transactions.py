@@ -117,6 +117,7 @@ def test_text_export_jobs(spark, given_tables):
 
 
 def test_text_amount_and_time_rules(spark, tmp_path):
+    # Made-up export rows, many of them invalid on purpose.
     rows = [(1, "a", "12", "2026-03-01 10:00:00"), (2, "a", "+12", "2026-03-01 10:00:00.5"),
             (3, "a", "-0", "2026-03-01 10:00:00"), (4, "a", "12.5", "2026-03-01 10:00:00"),
             (5, "a", " 12", "2026-03-01 10:00:00"), (6, "a", "9223372036854775808", "2026-03-01 10:00:00"),

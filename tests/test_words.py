@@ -4,6 +4,7 @@ from logfold.plans import words
 from tests import brute
 from tests.logs import log_rows, read_rows, write_log
 
+# Sample lines made up for the word-count tests.
 LINE_A = "testing kafka streams with a kafka streams message"
 LINE_B = "testing kafka streams with a duplicated kafka streams message"
 MIXED_A = "TeStiNg KAFKA sTReAms with a Kafka Streams message"
