@@ -6,6 +6,10 @@ work folder and return them; pass ``available_now=False`` (and an
 state to drop copies, as log dumps hold them; a Kafka source delivers each
 offset once, so pass ``dedupe=False`` there and keep no such state.
 
+``compact_every`` (word counts, balances) folds the published changelog
+into its snapshot every that many micro-batches, so views of a long-running
+stream read a snapshot and a few recent batches.
+
 ``state_partitions`` fixes how many state partitions a stream gets when it
 first runs (the cluster's default parallelism when None); a checkpoint keeps
 the number it started with.
@@ -61,7 +65,8 @@ def _once(df: DataFrame, dedupe: bool) -> DataFrame:
 def start_word_count(spark: SparkSession, source: str, work: str, available_now: bool = True,
                      interval: str | None = None, max_files: int | None = None,
                      dedupe: bool = True,
-                     state_partitions: int | None = None) -> list[StreamingQuery]:
+                     state_partitions: int | None = None,
+                     compact_every: int | None = None) -> list[StreamingQuery]:
     """Counts words with durable state: null-value records go to
     ``work/quarantine``; each changed word's count is published to
     ``work/counts`` as a keyed record (word, 8-byte count)."""
@@ -78,7 +83,7 @@ def start_word_count(spark: SparkSession, source: str, work: str, available_now:
                         shape=lambda b: b.select(utf8_bytes("word").alias("key"), long_to_bytes("cnt").alias("value"),
                                                  "word", "cnt"),
                         available_now=available_now, interval=interval,
-                        partitions=state_partitions),
+                        partitions=state_partitions, compact_every=compact_every, view=(["word"], ["cnt"])),
     ]
 
 
@@ -270,7 +275,8 @@ def start_transactions_ingest(spark: SparkSession, source: str, work: str, avail
 def start_account_balance(spark: SparkSession, source: str, work: str, available_now: bool = True,
                           interval: str | None = None, max_files: int | None = None,
                           dedupe: bool = True,
-                          state_partitions: int | None = None) -> list[StreamingQuery]:
+                          state_partitions: int | None = None,
+                          compact_every: int | None = None) -> list[StreamingQuery]:
     """Folds accepted transactions into balances held in state; each changed
     account's ``{amount, time}`` record is published to ``work/balances``
     keyed by account, and rejects go to ``work/quarantine``."""
@@ -284,7 +290,8 @@ def start_account_balance(spark: SparkSession, source: str, work: str, available
                                                  utf8_bytes(balance_json(F.col("balance"), F.col("last_time")))
                                                  .alias("value"), "account", "balance", "last_time"),
                         available_now=available_now, interval=interval,
-                        partitions=state_partitions),
+                        partitions=state_partitions, compact_every=compact_every,
+                        view=(["account"], ["balance", "last_time"])),
         start_file_sink(_quarantine(parsed, dedupe), f"{work}/quarantine", _cp(work, "quarantine"),
                         available_now=available_now, interval=interval,
                         partitions=state_partitions),

@@ -49,23 +49,32 @@ def start_file_sink(df: DataFrame, path: str, checkpoint: str, name: str | None
         return writer.start(path)
 
 
-def changelog_writer(path: str, shape: Callable[[DataFrame], DataFrame] | None = None):
+def changelog_writer(path: str, shape: Callable[[DataFrame], DataFrame] | None = None,
+                     compact_every: int | None = None, view: tuple[Sequence[str], Sequence[str]] | None = None):
     """A ``foreachBatch`` function appending each micro-batch's changed rows
     to ``path``, in a folder per batch id (``batch_id=N``) so that readers
-    of recent batches prune older ones."""
+    of recent batches prune older ones. With ``compact_every`` and ``view``
+    (key columns, value columns), every that many batches the changelog is
+    folded into its snapshot (see :func:`compact`)."""
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = shape(batch) if shape else batch
         (rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
          .write.mode("append").partitionBy(BATCH_ID).parquet(path))
+        if compact_every and view and (batch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, path, *view)
     return write
 
 
 def start_changelog(df: DataFrame, path: str, checkpoint: str, shape: Callable[[DataFrame], DataFrame] | None = None,
                     name: str | None = None, available_now: bool = True,
-                    interval: str | None = None, partitions: int | None = None) -> StreamingQuery:
-    """Runs an update-mode aggregate and appends its changelog to ``path``."""
+                    interval: str | None = None, partitions: int | None = None,
+                    compact_every: int | None = None,
+                    view: tuple[Sequence[str], Sequence[str]] | None = None) -> StreamingQuery:
+    """Runs an update-mode aggregate and appends its changelog to ``path``,
+    compacting it every ``compact_every`` batches when given."""
     writer = (df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(changelog_writer(path, shape)).trigger(**trigger_options(available_now, interval)))
+              .foreachBatch(changelog_writer(path, shape, compact_every, view))
+              .trigger(**trigger_options(available_now, interval)))
     if name:
         writer = writer.queryName(name)
     with state_partitions(df.sparkSession, partitions):

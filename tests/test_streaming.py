@@ -172,3 +172,15 @@ def test_compacted_changelog_gives_the_same_view(spark, data_root, tmp_path):
     compact(spark, f"{work}/balances", ["account"], ["balance", "last_time"])
     got = {r.account: (r.balance, r.last_time) for r in jobs.balances_view(spark, work).collect()}
     assert got == {r.account: (r.balance, r.last_time) for r in balances.account_balance(spark, tables).collect()}
+
+
+def test_streams_can_compact_as_they_go(spark, data_root, tmp_path):
+    import os
+    tables = f"{data_root}/odd"
+    source, work = str(tmp_path / "log"), str(tmp_path / "work")
+    for part in _segments(_as_log_rows(read_rows(tables, "text_lines")), 4):
+        _append_segment(spark, source, part)
+        finish(*jobs.start_word_count(spark, source, work, max_files=1, compact_every=2))
+    assert os.path.isdir(f"{work}/counts/_snapshot")
+    got = {r.word: r.cnt for r in jobs.word_counts_view(spark, work).collect()}
+    assert got == {r.word: r.cnt for r in words.word_count(spark, tables).collect()}
