@@ -6,8 +6,8 @@ work folder and return them; pass ``available_now=False`` (and an
 state to drop copies, as log dumps hold them; a Kafka source delivers each
 offset once, so pass ``dedupe=False`` there and keep no such state.
 
-``compact_every`` (word counts, balances) folds the published changelog
-into its snapshot every that many micro-batches, so views of a long-running
+``compact_every`` (streams that publish a changelog) folds it
+into a snapshot every that many micro-batches, so views of a long-running
 stream read a snapshot and a few recent batches.
 
 ``state_partitions`` fixes how many state partitions a stream gets when it
@@ -139,7 +139,8 @@ def pairs_view(spark: SparkSession, work: str) -> DataFrame:
 
 def start_favourite_count(spark: SparkSession, pairs_path: str, work: str, available_now: bool = True,
                           interval: str | None = None, max_files: int | None = None,
-                          state_partitions: int | None = None) -> StreamingQuery:
+                          state_partitions: int | None = None,
+                          compact_every: int | None = None) -> StreamingQuery:
     """Reads published pairs back as an upsert table keyed by user, takes a
     user out of the old colour when the choice changes and publishes each
     changed colour's count to ``work/counts``. ``max_files`` bounds a
@@ -155,7 +156,8 @@ def start_favourite_count(spark: SparkSession, pairs_path: str, work: str, avail
     return start_changelog(counts, f"{work}/counts", _cp(work, "counts"),
                            shape=lambda b: b.select(F.col("grp").alias("colour"), "cnt"),
                            available_now=available_now, interval=interval,
-                           partitions=state_partitions)
+                           partitions=state_partitions, compact_every=compact_every,
+                           view=(["colour"], ["cnt"]))
 
 
 def colour_counts_view(spark: SparkSession, work: str) -> DataFrame:
@@ -196,7 +198,8 @@ def _upserts(spark: SparkSession, source: str, max_files: int | None) -> DataFra
 
 def start_table_latest(spark: SparkSession, source: str, work: str, available_now: bool = True,
                        interval: str | None = None, max_files: int | None = None,
-                       state_partitions: int | None = None) -> StreamingQuery:
+                       state_partitions: int | None = None,
+                       compact_every: int | None = None) -> StreamingQuery:
     """Keeps the upsert table in state; each changed key's value (null for a
     delete) is published to ``work/table``."""
     latest = _upserts(spark, source, max_files).groupBy("user").agg(
@@ -204,7 +207,8 @@ def start_table_latest(spark: SparkSession, source: str, work: str, available_no
     return start_changelog(latest, f"{work}/table", _cp(work, "table"),
                            shape=lambda b: b.select("user", F.col("last.colour").alias("colour")),
                            available_now=available_now, interval=interval,
-                           partitions=state_partitions)
+                           partitions=state_partitions, compact_every=compact_every,
+                           view=(["user"], ["colour"]))
 
 
 def table_view(spark: SparkSession, work: str) -> DataFrame:
@@ -214,7 +218,8 @@ def table_view(spark: SparkSession, work: str) -> DataFrame:
 
 def start_retracting_count(spark: SparkSession, source: str, work: str, available_now: bool = True,
                            interval: str | None = None, max_files: int | None = None,
-                           state_partitions: int | None = None) -> StreamingQuery:
+                           state_partitions: int | None = None,
+                           compact_every: int | None = None) -> StreamingQuery:
     """Counts keys per value with retraction; each changed value's count is
     published to ``work/counts``."""
     deltas = regroup_stream(_upserts(spark, source, max_files), "user", "colour", ["offset", "partition"])
@@ -222,7 +227,8 @@ def start_retracting_count(spark: SparkSession, source: str, work: str, availabl
     return start_changelog(counts, f"{work}/counts", _cp(work, "counts"),
                            shape=lambda b: b.select(F.col("grp").alias("colour"), "cnt"),
                            available_now=available_now, interval=interval,
-                           partitions=state_partitions)
+                           partitions=state_partitions, compact_every=compact_every,
+                           view=(["colour"], ["cnt"]))
 
 
 def table_latest_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:

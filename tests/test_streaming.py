@@ -80,8 +80,8 @@ def test_choice_and_upsert_streams_equal_batch(spark, data_root, tmp_path):
     source, work = str(tmp_path / "updates"), str(tmp_path / "w2")
     for part in _segments(_as_log_rows(read_rows(tables, "colour_updates")), 3):
         _append_segment(spark, source, part)
-        finish(jobs.start_table_latest(spark, source, work, max_files=1))
-        finish(jobs.start_retracting_count(spark, source, work, max_files=1))
+        finish(jobs.start_table_latest(spark, source, work, max_files=1, compact_every=2))
+        finish(jobs.start_retracting_count(spark, source, work, max_files=1, compact_every=1))
     assert {r.user: r.colour for r in jobs.table_view(spark, work).collect()} == \
         {r.user: r.colour for r in upserts.table_latest(spark, tables).collect()}
     assert {r.colour: r.cnt for r in jobs.colour_counts_view(spark, work).collect()} == \
