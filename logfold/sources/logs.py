@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,8 +78,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     Project the needed columns first, since a spread moves every row."""
     if df.isStreaming:
         return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        scanned = df.rdd.getNumPartitions()
+    except PySparkNotImplementedError:
+        # Spark Connect sessions expose neither; leave the layout to Spark.
+        return df
+    return df.repartition(target) if scanned < target else df
 
 
 VALUE_KINDS = ("string", "long")
