@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,5 +40,7 @@ def micros_text(col: Column | str) -> Column:
 
 def utc_wall_clock(col: Column | str) -> Column:
     """An instant (``timestamp``) as its UTC wall-clock ``timestamp_ntz``,
-    whatever the session time zone is."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), _c(col).cast("timestamp_ntz"))
+    whatever the session time zone is. It never passes through local time, in
+    which an hour comes twice when clocks go back."""
+    seconds = F.unix_micros(_c(col)).cast("decimal(18,0)") * F.lit(Decimal("0.000001"))
+    return F.expr("timestamp_ntz'1970-01-01 00:00:00'") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))

@@ -41,7 +41,7 @@ def split_tokens(col: Column | str, sep: str = " ") -> Column:
     if len(sep) != 1:
         raise ValueError("separator must be one character")
     c = F.col(col) if isinstance(col, str) else col
-    trimmed = F.rtrim(c) if sep == " " else F.regexp_replace(c, _regex_escape(sep) + "+$", "")
+    trimmed = F.rtrim(c, F.lit(sep))
     return (
         F.when(c == "", F.array(F.lit("")))
         .when(trimmed == "", F.array().cast("array<string>"))

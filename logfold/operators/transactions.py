@@ -15,19 +15,18 @@ from logfold.functions.codecs import micros_text, millis_text, utc_wall_clock
 AMOUNT_TYPE = "decimal(28,2)"
 BALANCE_TYPE = "decimal(38,2)"
 
-WIDE_AMOUNT_TYPE = "decimal(38,12)"
-"""Amounts are parsed at a wider scale first, so that an amount with more
-decimals than the table keeps is rejected rather than silently rounded."""
-
-TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
+TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?\z"
 """``yyyy-MM-dd HH:mm:ss`` with an optional fraction of 1 to 9 digits."""
 
-WHOLE_NUMBER_TEXT = r"^[+-]?[0-9]+$"
+WHOLE_NUMBER_TEXT = r"^[+-]?[0-9]+\z"
 """An optional sign and ASCII digits: no spaces, decimals, exponents or hex."""
 
 MALFORMED, BAD_AMOUNT, BAD_TIME = "malformed", "bad_amount", "bad_time"
 
-_PAYLOAD = f"name string, amount {WIDE_AMOUNT_TYPE}, time string, _unreadable string"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
+"""A decimal number without an exponent."""
+
+EXPONENT_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?[eE][+-]?[0-9]+\z"
 
 
 def parse_time_text(text: Column) -> Column:
@@ -40,11 +39,16 @@ def parse_time_text(text: Column) -> Column:
     return F.when(text.rlike(TIME_TEXT), text.try_cast("timestamp_ntz"))
 
 
-def exact_amount(wide: Column, amount_type: str = AMOUNT_TYPE) -> Column:
-    """``wide`` narrowed to ``amount_type``, or null when narrowing would
-    round it or it does not fit."""
+def exact_amount(text: Column, amount_type: str = AMOUNT_TYPE) -> Column:
+    """A number's text as ``amount_type``, or null when it is not a number,
+    has more decimals than the type keeps (trailing zeros aside) or does not
+    fit."""
+    scale = int(amount_type.rstrip(")").rpartition(",")[2])
+    decimals = F.length(F.regexp_extract(text, r"\.([0-9]*?)0*\z", 1))
+    wide = F.when(text.rlike(EXPONENT_TEXT), text.try_cast("decimal(38,18)"))
     narrow = wide.try_cast(amount_type)
-    return F.when(narrow == wide, narrow)
+    return (F.when(text.rlike(DECIMAL_TEXT), F.when(decimals <= scale, text.try_cast(amount_type)))
+            .otherwise(F.when(narrow == wide, narrow)))
 
 
 def parse_json_transactions(df: DataFrame, value: str = "value_text", ts: str = "ts",
@@ -52,29 +56,32 @@ def parse_json_transactions(df: DataFrame, value: str = "value_text", ts: str =
     """Reads JSON payloads ``{"name", "amount", "time"}``.
 
     Adds ``name``, ``amount`` (``amount_type``), ``txn_time`` and ``reason``:
-    the first of ``malformed`` (not a JSON object), ``bad_amount`` (absent,
-    null, not a number or a numeric string, or not exact at the amount's
-    scale) and ``bad_time`` (present but not a strict date-time), or null
+    the first of ``malformed`` (not exactly one well-formed JSON object, or
+    one that names a member twice), ``bad_amount`` (absent, null, not a number
+    or a numeric string, or not exact at the amount's scale) and ``bad_time`` (present but not a strict date-time), or null
     when the row is accepted. An absent or null time is the record's ``ts``
     as UTC wall-clock time. Other members are ignored.
 
-    The payload is parsed once: the parsed struct comes out of a generator,
-    so a later filter on ``reason`` cannot be pushed below it and re-parse
-    the payload for every condition. Only rows that fail to convert are
-    checked again for being an object.
+    The payload is parsed once: the parsed value comes out of a generator, so
+    a later filter on ``reason`` cannot be pushed below it and parse the
+    payload again for every condition. It is parsed as the only element of an
+    array, because a parser stops at the end of the first value and would
+    not see text after it. A number with an exponent is read in double
+    precision.
     """
-    p = F.from_json(F.col(value), _PAYLOAD, {"columnNameOfCorruptRecord": "_unreadable", "mode": "PERMISSIVE"})
-    parsed = df.select("*", F.inline(F.array(F.struct(p.alias("_p")))))
-    not_object = F.col("_p").isNull() | F.when(F.col("_p._unreadable").isNull(), F.lit(False)).otherwise(
-        F.json_object_keys(F.col(value)).isNull())
-    amount = exact_amount(F.col("_p.amount"), amount_type)
-    time_text = F.col("_p.time")
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit("]")))
+    parsed = df.select("*", F.inline(F.array(F.struct(listed.alias("_p")))))
+    first = F.try_variant_get(F.col("_p"), "$[0]", "variant")
+    alone = F.try_variant_get(F.col("_p"), "$[1]", "variant").isNull()
+    not_object = ~F.coalesce(alone & F.schema_of_variant(first).startswith("OBJECT"), F.lit(False))
+    amount = exact_amount(F.try_variant_get(F.col("_p"), "$[0].amount", "string"), amount_type)
+    time_text = F.try_variant_get(F.col("_p"), "$[0].time", "string")
     parsed_time = parse_time_text(time_text)
     reason = (F.when(not_object, F.lit(MALFORMED))
               .when(amount.isNull(), F.lit(BAD_AMOUNT))
               .when(time_text.isNotNull() & parsed_time.isNull(), F.lit(BAD_TIME)))
     return (parsed.withColumn("reason", reason)
-            .withColumn("name", F.when(~not_object, F.col("_p.name")))
+            .withColumn("name", F.when(~not_object, F.try_variant_get(F.col("_p"), "$[0].name", "string")))
             .withColumn("amount", F.when(F.col("reason").isNull(), amount))
             .withColumn("txn_time", F.when(F.col("reason").isNull(),
                                            F.coalesce(parsed_time, utc_wall_clock(ts))))

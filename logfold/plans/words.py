@@ -109,8 +109,9 @@ def top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
 def distinct_words_approx(spark: SparkSession, tables_dir: str, lg_k: int = 18) -> DataFrame:
     """Estimated number of distinct words (HyperLogLog sketch):
     ``distinct_words``. With ``lg_k = 18`` the standard error is about 0.2%,
-    keeping a 2% error bound ten standard errors away."""
-    toks = tokens(text_records(spark, tables_dir))
+    keeping a 2% error bound ten standard errors away. Copies of a record add
+    no distinct word, so they stay in and no text is shuffled."""
+    toks = tokens(text_records(spark, tables_dir, copies=False))
     return sketches.approx_distinct(toks, "token", lg_k=lg_k, out="distinct_words")
 
 

@@ -27,7 +27,9 @@ def _applied(spark: SparkSession, root: str) -> list:
     try:
         # One small row per applied load.
         return spark.read.schema(_LOG_SCHEMA).parquet(f"{root}/_loads").collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
 
 

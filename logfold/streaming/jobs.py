@@ -38,8 +38,8 @@ from logfold.plans.words import TEXT_TABLE, count_words, tokens
 from logfold.session import run_dir
 from logfold.sources import tables
 from logfold.sources.logs import RECORD_ID, read_log_stream, table_path
-from logfold.streaming.runner import (BATCH_ID, current_view, finish, read_changelog, start_changelog,
-                                      start_file_sink, trigger_options)
+from logfold.streaming.runner import (BATCH_ID, current_view, finish, open_changelog, publish_batch, read_changelog,
+                                      start_changelog, start_file_sink, trigger_options)
 from logfold.streaming.runner import state_partitions as state_partitions_for
 from logfold.streaming.state import regroup_stream
 
@@ -304,6 +304,9 @@ def start_account_balance(spark: SparkSession, source: str, work: str, available
     ]
 
 
+BALANCE_CHANGELOG = f"partition int, offset long, account string, balance {BALANCE_TYPE}, last_time timestamp_ntz"
+
+
 def _balance_changelog_writer(spark: SparkSession, work: str, range_width: int):
     """Per micro-batch: running balances within the batch (per account and
     offset range, with carries), shifted by each account's balance before the
@@ -323,7 +326,7 @@ def _balance_changelog_writer(spark: SparkSession, work: str, range_width: int):
             run = run.withColumn("_open", zero)
         rows = run.select(*RECORD_ID, "account", (F.col("run") + F.coalesce("_open", zero)).cast(BALANCE_TYPE)
                           .alias("balance"), F.col("txn_time").alias("last_time")).persist()
-        rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(f"{work}/changelog")
+        publish_batch(rows, f"{work}/changelog", batch_id)
         closing = rows.groupBy("account").agg(F.max_by("balance", F.struct(*RECORD_ID)).alias("balance"))
 
         def upsert(stored: DataFrame | None, new: DataFrame) -> DataFrame:
@@ -348,6 +351,7 @@ def start_balance_changelog(spark: SparkSession, source: str, work: str, availab
     a replayed batch starts from the same balances and writes the same rows.
     Micro-batches must follow offset order within each log partition."""
     accepted = _once(_parsed(spark, source, max_files).where(F.col("reason").isNull()), dedupe)
+    open_changelog(spark.createDataFrame([], BALANCE_CHANGELOG), f"{work}/changelog")
     writer = (accepted.writeStream.outputMode("append").option("checkpointLocation", _cp(work, "changelog"))
               .foreachBatch(_balance_changelog_writer(spark, work, range_width))
               .trigger(**trigger_options(available_now, interval)))
@@ -359,7 +363,7 @@ def balance_changelog_view(spark: SparkSession, work: str) -> DataFrame:
     """The published per-transaction balances, each once:
     ``partition, offset, account, balance, last_time``."""
     log = spark.read.parquet(f"{work}/changelog")
-    return log.select(*RECORD_ID, "account", "balance", "last_time").distinct()
+    return log.select(*RECORD_ID, "account", "balance", "last_time")
 
 
 def account_balance_changelog_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -49,6 +49,23 @@ def start_file_sink(df: DataFrame, path: str, checkpoint: str, name: str | None
         return writer.start(path)
 
 
+def open_changelog(rows: DataFrame, path: str) -> None:
+    """Makes ``path`` a changelog with the columns of ``rows`` and no batches,
+    so that it can be read before, or without, anything to publish."""
+    rows.limit(0).write.mode("ignore").parquet(f"{path}/{BATCH_ID}=-1")
+
+
+def publish_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Adds a micro-batch to a changelog, in a folder of its own. A replayed
+    batch has the same rows; only those that the first run did not get to
+    publish are added, so readers of the folder see each row once."""
+    rows = rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
+    there = read_changelog(rows.sparkSession, path).where(F.col(BATCH_ID) == batch_id)
+    if not there.isEmpty():
+        rows = rows.exceptAll(there.select(*rows.columns))
+    rows.write.mode("append").partitionBy(BATCH_ID).parquet(path)
+
+
 def changelog_writer(path: str, shape: Callable[[DataFrame], DataFrame] | None = None,
                      compact_every: int | None = None, view: tuple[Sequence[str], Sequence[str]] | None = None):
     """A ``foreachBatch`` function appending each micro-batch's changed rows
@@ -58,8 +75,7 @@ def changelog_writer(path: str, shape: Callable[[DataFrame], DataFrame] | None =
     folded into its snapshot (see :func:`compact`)."""
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = shape(batch) if shape else batch
-        (rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
-         .write.mode("append").partitionBy(BATCH_ID).parquet(path))
+        publish_batch(rows, path, batch_id)
         if compact_every and view and (batch_id + 1) % compact_every == 0:
             compact(batch.sparkSession, path, *view)
     return write
@@ -72,6 +88,8 @@ def start_changelog(df: DataFrame, path: str, checkpoint: str, shape: Callable[[
                     view: tuple[Sequence[str], Sequence[str]] | None = None) -> StreamingQuery:
     """Runs an update-mode aggregate and appends its changelog to ``path``,
     compacting it every ``compact_every`` batches when given."""
+    empty = df.sparkSession.createDataFrame([], df.schema)
+    open_changelog(shape(empty) if shape else empty, path)
     writer = (df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(changelog_writer(path, shape, compact_every, view))
               .trigger(**trigger_options(available_now, interval)))
