@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logfold.llm.tokens import WordEncoder
+from logfold.llm.tokens import word_encoder
 
 PIECES_PER_GROUP = 65_536
 
@@ -26,7 +26,7 @@ def pieces(documents: DataFrame, tokenizer: str, capacity: int = 1024) -> DataFr
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.doc_id, batch.text):

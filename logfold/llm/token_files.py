@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from logfold.llm.tokens import WordEncoder
+from logfold.llm.tokens import word_encoder
 
 SEGMENT_TOKENS = 1 << 18
 _BLOCK = 512
@@ -43,6 +43,8 @@ class WaveletMatrix:
         blocks = n // _BLOCK + 1
         planes = np.zeros((n_planes, blocks * _BLOCK // 8), np.uint8)
         ones = np.zeros((n_planes, blocks + 1), "<u4")
+        if n_planes <= 16:
+            numbers = numbers.astype(np.uint16)
         for k in range(n_planes):
             bit = (numbers >> (n_planes - 1 - k)) & 1 == 1
             packed = np.packbits(bit)
@@ -53,11 +55,12 @@ class WaveletMatrix:
 
     def numbers(self) -> np.ndarray:
         """The whole sequence."""
-        at, value = np.arange(self.n), np.zeros(self.n, np.uint32)
+        place = np.arange(self.n, dtype=np.int32)
+        at, value = place, np.zeros(self.n, np.uint32)
         for k, plane in enumerate(self.planes):
             bits = np.unpackbits(plane)[: self.n]
-            before = np.cumsum(bits, dtype=np.int64) - bits
-            target = np.where(bits == 1, self.n - int(self.ones[k, -1]) + before, np.arange(self.n) - before)
+            before = np.cumsum(bits, dtype=np.int32) - bits
+            target = np.where(bits, before + np.int32(self.n - int(self.ones[k, -1])), place - before)
             value = (value << np.uint32(1)) | bits[at]
             at = target[at]
         return value
@@ -123,7 +126,7 @@ def write(documents: DataFrame, tokenizer: str, path: str) -> None:
     """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, shard = WordEncoder(tokenizer), TaskContext.get().partitionId()
+        encoder, shard = word_encoder(tokenizer), TaskContext.get().partitionId()
         start = segment = size = 0
         ids: list = []
         parts: list[bytes] = []

@@ -4,8 +4,9 @@ library."""
 from __future__ import annotations
 
 import re
-
-import numpy as np
+import sys
+from array import array
+from types import ModuleType
 
 #: Appended to every document.
 END_OF_DOCUMENT = 2
@@ -30,14 +31,25 @@ class WordEncoder(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.full_stop, self.comma = self.ids("."), self.ids(",")
 
     def ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        numbers = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids)
+        if sys.byteorder == "big":
+            numbers.byteswap()
+        return numbers.tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= _REMEMBERED:
             self.clear()
-        self[word] = ids = self.ids(" " + word)
+        # A mark right after a letter never joins it.
+        if word[-1:] == "," and word[-2:-1].isalpha():
+            ids = self[word[:-1]] + self.comma
+        elif word[-1:] == "." and word[-2:-1].isalpha():
+            ids = self[word[:-1]] + self.full_stop
+        else:
+            ids = self.ids(" " + word)
+        self[word] = ids
         return ids
 
     def document(self, text: str | None) -> bytes:
@@ -48,3 +60,13 @@ class WordEncoder(dict):
             return end
         words = _WORD_GAP.split(text) if _SPACE_RUN.search(text) else text.split(" ")
         return b"".join([self.ids(words[0]), *map(self.__getitem__, words[1:]), end])
+
+
+def word_encoder(path: str) -> WordEncoder:
+    """This process's encoder for a tokenizer file. Python workers outlive
+    their tasks but not the functions sent to them, so it is kept with the
+    process's modules."""
+    kept = sys.modules.setdefault("logfold_worker_memory", ModuleType("logfold_worker_memory"))
+    if path not in vars(kept):
+        vars(kept)[path] = WordEncoder(path)
+    return vars(kept)[path]
