@@ -73,8 +73,9 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     nothing, and so is a row without an id, which is kept.
 
     Documents of equal sets are one from the start. Members of a band's bucket
-    are first compared with its smallest and its largest id; only members that
-    this leaves in different groups are compared with each other. Every link
+    are first compared with one of them, drawn at random for each bucket, which
+    joins even a large group of loosely similar texts; only members that this
+    leaves in different groups are compared with each other. Every link
     is confirmed on the full sets, and no bucket is cut short. Bands miss a
     pair at exactly 85 % about once in a hundred million, more often only for
     sets of a few dozen shingles.
@@ -89,18 +90,19 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     # One shingle of difference already parts sets smaller than this.
     smallest = -(-percent // (100 - percent))
     bands = classes.where(F.col("n_shingles") >= smallest).mapInPandas(_banded, "id long, bucket long")
-    spread = bands.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    spread = bands.groupBy("bucket").agg(
+        F.min("id").alias("first"), F.max("id").alias("last"),
+        F.min_by("id", F.xxhash64("id", "bucket")).alias("other")).where("first < last").drop("first", "last")
     members = staged(bands.join(spread, "bucket"), "buckets")
 
-    ends = members.select("id", F.explode(F.array("first", "last")).alias("other"))
-    links = _confirmed(_pairs(ends), classes, rows, words, percent)
+    tried = _pairs(members)
+    links = _confirmed(tried, classes, rows, words, percent)
     groups = components(links)
     placed = members.join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
     split = placed.groupBy("bucket").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d")
     placed = staged(placed.join(split.select("bucket"), "bucket", "left_semi"), "split-buckets")
     other = placed.toDF("bucket", "other", "other_component")
     across = placed.join(other, "bucket").where("component < other_component").select("id", "other")
-    tried = _pairs(ends)
     more = _confirmed(_pairs(across).join(tried, ["a", "b"], "left_anti"), classes, rows, words, percent)
     groups = components(links.union(more))
 
