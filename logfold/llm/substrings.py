@@ -39,42 +39,45 @@ def seeds(words: Words, window: int, seed: int = SEED_WORDS) -> tuple[np.ndarray
 def repeated_windows(documents: DataFrame, window: int = 13) -> DataFrame:
     """Where windows start whose words also start in an earlier document.
 
-    ``documents`` has ``doc_id`` and ``text``, both never null. Returns
+    ``documents`` has ``doc_id`` and ``text``. Returns
     ``doc_id`` and ``starts``, an array of word positions, for documents that
     have any.
     """
 
     def chosen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts, ids = encoded(batch.text), batch.doc_id.to_numpy()
+            texts, ids = encoded(batch.text), batch.doc_id.astype("Int64")
             for a, b in slices(texts):
                 words = Words(texts[a:b])
                 at, hashes = seeds(words, window)
                 owner = words.owners()[at]
-                yield pd.DataFrame({"doc_id": ids[a:b][owner], "at": (at - words.first[owner]).astype(np.int32),
+                yield pd.DataFrame({"doc_id": ids.iloc[a:b].array[owner], "at": (at - words.first[owner]).astype(np.int32),
                                     "seed": hashes.view(np.int64)})
 
     def extended(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts, ids = encoded(batch.text), batch.doc_id.to_numpy()
+            texts, ids = encoded(batch.text), batch.doc_id.astype("Int64")
             for a, b in slices(texts):
                 words = Words(texts[a:b])
                 starts, hashes = words.runs(window)
                 seeded = np.zeros(len(words.hashes) + 1, np.int64)
                 for first, found in zip(words.first, batch["at"].iloc[a:b]):
-                    seeded[first + np.asarray(found, np.int64)] = 1
+                    if found is not None:
+                        seeded[first + np.asarray(found, np.int64)] = 1
                 before = np.concatenate([[0], np.cumsum(seeded)])
                 near = before[starts + window - SEED_WORDS + 1] > before[starts]
                 starts, hashes = starts[near], hashes[near]
                 owner = words.owners()[starts]
-                yield pd.DataFrame({"doc_id": ids[a:b][owner], "at": (starts - words.first[owner]).astype(np.int32),
+                yield pd.DataFrame({"doc_id": ids.iloc[a:b].array[owner], "at": (starts - words.first[owner]).astype(np.int32),
                                     "words": hashes.view(np.int64)})
 
-    runs = documents.select("doc_id", "text").mapInPandas(chosen, "doc_id long, at int, seed long")
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    runs = texts.mapInPandas(chosen, "doc_id long, at int, seed long").where("doc_id is not null")
     shared = runs.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     seeded = runs.join(shared.select("seed"), "seed").groupBy("doc_id").agg(F.collect_list("at").alias("at"))
-    windows = documents.select("doc_id", "text").join(seeded, "doc_id").mapInPandas(
-        extended, "doc_id long, at int, words long")
+    # An outer join, like the one that cuts the texts, so that both can use one shuffle of them.
+    windows = texts.join(seeded, "doc_id", "left").mapInPandas(
+        extended, "doc_id long, at int, words long").where("doc_id is not null")
     earliest = windows.groupBy("words").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     return windows.join(earliest.where("low < high"), "words").where("doc_id > low").groupBy("doc_id").agg(
         F.collect_list("at").alias("starts"))
@@ -97,8 +100,7 @@ def without_repeats(documents: DataFrame, window: int = 13) -> DataFrame:
     """
     documents = documents.drop("n_words", "n_removed")
     columns = documents.columns
-    named = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
-    found = repeated_windows(named, window).select(F.col("doc_id").alias("repeats_of"), "starts")
+    found = repeated_windows(documents, window).select(F.col("doc_id").alias("repeats_of"), "starts")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
 
     joined = documents.join(found, F.col("doc_id").cast("long") == F.col("repeats_of"), "left").select(
