@@ -13,12 +13,13 @@ def _choices(spark, tmp_path, lines):
 
 def test_sample_choices_keep_a_colour_that_fell_to_zero(spark, tmp_path):
     # Made-up users and choices.
-    folder = _choices(spark, tmp_path, ["stephane,blue", "john,green", "stephane,red", "alice,red"])
+    folder = _choices(spark, tmp_path, ["mira,green", "odo,red", "tovi,green", "mira,blue", "tovi,blue", "odo,red"])
     assert {r.colour: r.cnt for r in choices.favourite_count(spark, folder).collect()} == \
-        {"blue": 0, "green": 1, "red": 2}
+        {"blue": 2, "green": 0, "red": 1}
     log = [(r.offset, r.delta, r.colour, r.cnt) for r in choices.favourite_count_changelog(spark, folder).collect()]
-    assert sorted(log) == [(0, 1, "blue", 1), (1, 1, "green", 1), (2, -1, "blue", 0), (2, 1, "red", 1),
-                           (3, 1, "red", 2)]
+    assert sorted(log) == [(0, 1, "green", 1), (1, 1, "red", 1), (2, 1, "green", 2), (3, -1, "green", 1),
+                           (3, 1, "blue", 1), (4, -1, "green", 0), (4, 1, "blue", 2), (5, -1, "red", 0),
+                           (5, 1, "red", 1)]
 
 
 def test_choice_edge_lines(spark, tmp_path):

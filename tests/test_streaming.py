@@ -44,7 +44,7 @@ def test_word_count_stream_resumes_across_restarts(spark, data_root, tmp_path):
 def test_favourite_count_stream_retracts_across_batches_and_restarts(spark, tmp_path):
     source, work = str(tmp_path / "log"), str(tmp_path / "work")
     # Made-up users and choices.
-    lines = ["stephane,blue", "john,green", "stephane,red", "alice,red", "john,red"]
+    lines = ["mira,green", "odo,green", "odo,red", "mira,red", "tovi,blue", "odo,blue"]
     rows = [(t, p, o, ts, None if k is None else bytearray(k.encode()), bytearray(v.encode()))
             for t, p, o, ts, k, v in log_rows(lines)]
     for seg in (rows[:2], rows[2:4], rows[4:]):
@@ -56,9 +56,9 @@ def test_favourite_count_stream_retracts_across_batches_and_restarts(spark, tmp_
     for r in read_changelog(spark, f"{work}/counts").collect():
         by_batch.setdefault(r.batch_id, {})[r.colour] = r.cnt
     assert [by_batch[b] for b in sorted(by_batch)] == \
-        [{"blue": 1, "green": 1}, {"blue": 0, "red": 2}, {"green": 0, "red": 3}]
+        [{"green": 2}, {"green": 0, "red": 2}, {"blue": 2, "red": 1}]
     assert {r.colour: r.cnt for r in jobs.colour_counts_view(spark, work).collect()} == \
-        {"blue": 0, "green": 0, "red": 3}
+        {"blue": 2, "green": 0, "red": 1}
 
 
 def test_choice_and_upsert_streams_equal_batch(spark, data_root, tmp_path):

@@ -5,13 +5,13 @@ from tests import brute
 from tests.logs import log_rows, read_rows, write_log
 
 # Sample lines made up for the word-count tests.
-LINE_A = "testing kafka streams with a kafka streams message"
-LINE_B = "testing kafka streams with a duplicated kafka streams message"
-MIXED_A = "TeStiNg KAFKA sTReAms with a Kafka Streams message"
-MIXED_B = "testing kafka streams With a dUplicated kafka streams message"
+LINE_A = "a heron waits and waits by the slow river"
+LINE_B = "the slow river hides the heron"
+MIXED_A = "A Heron waits AND wAiTs by the Slow river"
+MIXED_B = "The slow RIVER hides tHe heroN"
 
-FINAL_A = {"testing": 1, "kafka": 2, "streams": 2, "with": 1, "a": 1, "message": 1}
-FINAL_B = {"testing": 2, "kafka": 4, "streams": 4, "with": 2, "a": 2, "duplicated": 1, "message": 2}
+FINAL_A = {"a": 1, "heron": 1, "waits": 2, "and": 1, "by": 1, "the": 1, "slow": 1, "river": 1}
+FINAL_B = {"a": 1, "heron": 2, "waits": 2, "and": 1, "by": 1, "the": 3, "slow": 2, "river": 2, "hides": 1}
 
 
 def _lines(spark, tmp_path, lines):
@@ -21,9 +21,9 @@ def _lines(spark, tmp_path, lines):
 
 
 @pytest.mark.parametrize("lines,final,changes", [
-    ([LINE_A], FINAL_A, 8),
-    ([LINE_A, LINE_B], FINAL_B, 17),
-    ([MIXED_A, MIXED_B], FINAL_B, 17),
+    ([LINE_A], FINAL_A, 9),
+    ([LINE_A, LINE_B], FINAL_B, 15),
+    ([MIXED_A, MIXED_B], FINAL_B, 15),
 ])
 def test_counts_and_changelog_of_sample_lines(spark, tmp_path, lines, final, changes):
     folder = _lines(spark, tmp_path, lines)
