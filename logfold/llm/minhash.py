@@ -20,6 +20,11 @@ from logfold.llm.text import Words, encoded, mixed, slices
 
 REGISTERS, MANTISSA_BITS = 256, 10
 BANDS, BAND_REGISTERS = 42, 6
+#: Hashes kept of a set that is compared with many others, the smallest ones.
+#: A set of no more than these is known in full.
+KEPT_HASHES = 512
+#: Members of a bucket that are compared with each other at once.
+BLOCK_ROWS = 1000
 
 
 def shingle_sets(texts: list[bytes], words: int) -> Iterator[np.ndarray]:
@@ -51,11 +56,11 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return value[np.searchsorted(filled, np.arange(REGISTERS)) % len(filled)].astype("<u2")
 
 
-def estimated_similarity(equal: F.Column, a: F.Column, b: F.Column) -> F.Column:
+def estimated_similarity(equal, a, b):
     """Jaccard similarity from the number of equal registers of two sets of a
     and b members. Different hashes share a register at a rate that follows
     from the register's width: 2**-10 of the value, times 1 / (2 ln 2) for its
-    place between two powers of two."""
+    place between two powers of two. Takes columns or numpy arrays."""
     by_chance = a * b / ((a + b) * (a + b)) * (0.7213 / (1 << MANTISSA_BITS))
     return (equal / REGISTERS - by_chance) / (1 - by_chance)
 
@@ -75,7 +80,8 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     Documents of equal sets are one from the start. Members of a band's bucket
     are first compared with one of them, drawn at random for each bucket, which
     joins even a large group of loosely similar texts; only members that this
-    leaves in different groups are compared with each other. Every link
+    leaves in different groups are compared with each other, in blocks, and
+    tasks return the links that join groups instead of pairs. Every link
     is confirmed on the full sets, and no bucket is cut short. Bands miss a
     pair at exactly 85 % about once in a hundred million, more often only for
     sets of a few dozen shingles.
@@ -99,11 +105,9 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     links = _confirmed(tried, classes, rows, words, percent)
     groups = components(links)
     placed = members.join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
-    split = placed.groupBy("bucket").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d")
-    placed = staged(placed.join(split.select("bucket"), "bucket", "left_semi"), "split-buckets")
-    other = placed.toDF("bucket", "other", "other_component")
-    across = placed.join(other, "bucket").where("component < other_component").select("id", "other")
-    more = _confirmed(_pairs(across).join(tried, ["a", "b"], "left_anti"), classes, rows, words, percent)
+    joining = _joining(placed, rows, words, percent)
+    likely = joining.where("not confirmed").select(F.col("a").alias("id"), F.col("b").alias("other"))
+    more = joining.where("confirmed").select("a", "b").union(_confirmed(_pairs(likely), classes, rows, words, percent))
     groups = components(links.union(more))
 
     named = classes.join(groups, "id", "left").select(
@@ -134,15 +138,110 @@ def _sketched(words: int):
     return run
 
 
-def _banded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A bucket per band: the hash of its registers, drawn once at random."""
+def buckets(registers: np.ndarray) -> np.ndarray:
+    """A bucket per sketch and band: the hash of the band's registers, which
+    were drawn once at random."""
     chosen = np.random.RandomState(0).randint(0, REGISTERS, (BANDS, BAND_REGISTERS))
     odd = mixed(np.arange(1, BAND_REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
+    total = (registers[:, chosen].astype(np.uint64) * odd).sum(2, dtype=np.uint64)
+    return mixed(mixed(total) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+
+
+def _registers(column: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(column), "<u2").reshape(-1, REGISTERS)
+
+
+def _banded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        registers = np.frombuffer(b"".join(batch.registers), "<u2").reshape(len(batch), REGISTERS)
-        total = (registers[:, chosen].astype(np.uint64) * odd).sum(2, dtype=np.uint64)
-        buckets = mixed(mixed(total) + np.arange(BANDS, dtype=np.uint64))
-        yield pd.DataFrame({"id": np.repeat(batch.id.to_numpy(), BANDS), "bucket": buckets.ravel().view(np.int64)})
+        yield pd.DataFrame({"id": np.repeat(batch.id.to_numpy(), BANDS),
+                            "bucket": buckets(_registers(batch.registers)).ravel()})
+
+
+def _least_likely(limit: float, drawn):
+    """Five standard deviations below the limit, for a share of ``drawn``."""
+    return limit - 5 * (limit * (1 - limit) / drawn) ** 0.5
+
+
+def _joining(placed: DataFrame, rows: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between members of a bucket that are in different groups so far.
+
+    ``placed`` has ``bucket``, ``id`` and ``component``. Returns ``a``, ``b``
+    and ``confirmed``; pairs with a set too large to be kept in full are only
+    likely. Of confirmed links, a task returns those that join two groups.
+    """
+    spread = placed.groupBy("bucket").agg(
+        F.min("component").alias("c"), F.max("component").alias("d"), F.count("*").alias("n"))
+    blocks = spread.where("c < d").select("bucket", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks"))
+    dealt = staged(
+        placed.join(blocks, "bucket")
+        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("bucket", "id", "component", "block", F.least("block", "other").alias("low"),
+                F.greatest("block", "other").alias("high")), "bucket-blocks")
+    lots = dealt.count() // (4 * BLOCK_ROWS) + 1
+
+    def kept(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [(i, len(s), sketch(s).tobytes(), s[:KEPT_HASHES].astype("<u8").tobytes())
+                     for i, s in zip(batch.doc_id, shingle_sets(encoded(batch.text), words)) if len(s)]
+            yield pd.DataFrame(found, columns=["id", "n", "registers", "hashes"])
+
+    concerned = dealt.select(F.col("id").alias("doc_id")).distinct()
+    sets = staged(rows.join(concerned, "doc_id", "left_semi").mapInPandas(
+        kept, "id long, n long, registers binary, hashes binary"), "kept-hashes")
+    lot = F.pmod(F.xxhash64("bucket", "low", "high"), F.lit(lots))
+    return staged(dealt.join(sets, "id").groupBy(lot.alias("lot")).applyInPandas(
+        _compared(percent), "a long, b long, confirmed boolean"), "joining-links")
+
+
+def _compared(percent: int):
+    limit = percent / 100
+
+    def compare(lot: pd.DataFrame) -> pd.DataFrame:
+        ids, n, block, group = (lot[c].to_numpy(copy=True) for c in ("id", "n", "block", "component"))
+        registers = _registers(lot.registers)
+        bands = buckets(registers)
+        hashes = [np.frombuffer(h, "<u8") for h in lot.hashes]
+        sizes = np.array([len(h) for h in hashes])
+        # Up to this hash, what is kept of a set is all of it.
+        known = np.array([h[-1] if size < whole else 2**64 - 1 for h, size, whole in zip(hashes, sizes, n)], np.uint64)
+        links = []
+
+        def similar(i: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """The others that are linked with i, and those that may be."""
+            others = others[group[others] != group[i]]
+            m = n[others]
+            others = others[100 * np.minimum(m, n[i]) >= percent * np.maximum(m, n[i])]
+            equal, m = (registers[others] == registers[i]).sum(1), n[others]
+            least = _least_likely(limit, np.minimum(REGISTERS, np.minimum(m, n[i])))
+            others = others[estimated_similarity(equal, m, n[i]) >= least]
+            same = bands[others] == bands[i]
+            # A pair counts in the first bucket that it shares.
+            others = others[same.any(1) & (bands[i][same.argmax(1)] == bucket)]
+            if not len(others):
+                return others, others
+            top, theirs = np.minimum(known[others], known[i]), np.concatenate([hashes[j] for j in others])
+            owner = np.repeat(np.arange(len(others)), sizes[others])
+            covered = theirs <= top[owner]
+            place = np.minimum(np.searchsorted(hashes[i], theirs), sizes[i] - 1)
+            shared = np.bincount(owner, covered & (hashes[i][place] == theirs), len(others))
+            union = np.searchsorted(hashes[i], top, "right") + np.bincount(owner, covered, len(others)) - shared
+            whole = np.maximum(n[others], n[i]) <= KEPT_HASHES
+            likely = shared >= _least_likely(limit, np.maximum(union, 1)) * union
+            return others[whole & (100 * shared >= percent * union)], others[~whole & likely]
+
+        for (bucket, low, high), rows in lot.groupby(["bucket", "low", "high"], sort=False).indices.items():
+            one, two = (rows, rows) if low == high else (rows[block[rows] == low], rows[block[rows] == high])
+            for k, i in enumerate(one):
+                linked, likely = similar(i, two[k + 1 :] if low == high else two)
+                for j in linked:
+                    if group[i] != group[j]:
+                        links.append((ids[i], ids[j], True))
+                        group[group == group[j]] = group[i]
+                links += [(ids[i], ids[j], False) for j in likely if group[i] != group[j]]
+        return pd.DataFrame(links, columns=["a", "b", "confirmed"])
+
+    return compare
 
 
 def _confirmed(pairs: DataFrame, classes: DataFrame, rows: DataFrame, words: int, percent: int) -> DataFrame:
@@ -151,8 +250,7 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, rows: DataFrame, words: int
 
     def equal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            one, two = (np.frombuffer(b"".join(c), "<u2").reshape(-1, REGISTERS) for c in (batch.one, batch.two))
-            yield batch[["a", "b", "n", "m"]].assign(equal=(one == two).sum(1))
+            yield batch[["a", "b", "n", "m"]].assign(equal=(_registers(batch.one) == _registers(batch.two)).sum(1))
 
     def similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -162,10 +260,8 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, rows: DataFrame, words: int
 
     one = classes.select(F.col("id").alias("a"), F.col("n_shingles").alias("n"), F.col("registers").alias("one"))
     two = classes.select(F.col("id").alias("b"), F.col("n_shingles").alias("m"), F.col("registers").alias("two"))
-    limit = percent / 100
-    # Five standard deviations below the limit; a small set fills fewer registers of its own.
-    drawn = F.least(F.lit(REGISTERS), F.col("n"), F.col("m"))
-    least = limit - 5 * F.sqrt(limit * (1 - limit) / drawn)
+    # A small set fills fewer registers of its own.
+    least = _least_likely(percent / 100, F.least(F.lit(REGISTERS), F.col("n"), F.col("m")))
     likely = (
         pairs.join(one, "a").join(two, "b")
         .where(100 * F.least("n", "m") >= percent * F.greatest("n", "m"))
