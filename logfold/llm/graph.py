@@ -1,4 +1,5 @@
-"""Intermediate tables on shared storage, and connected components."""
+"""Intermediate tables on shared storage, rows picked by id, and connected
+components."""
 
 from __future__ import annotations
 
@@ -16,6 +17,27 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def picked(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is among those of ``ids``, a table without repeats.
+
+    Wide rows that are not wanted should not be shuffled to find that out.
+    So the ids are first marked in 256 bitmaps of 4 KB, by their hashes, and
+    rows without a mark are dropped where they are read. With many millions
+    of ids most rows pass, and the join alone decides.
+    """
+    hashed = F.xxhash64(F.col(key).cast("long"))
+    part, bit = F.pmod(hashed, F.lit(256)).alias("part"), F.pmod(F.shiftright(hashed, 32), F.lit(32768)).alias("bit")
+    marks = ids.select(part, bit).groupBy("part").agg(F.bitmap_construct_agg("bit").alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", (F.floor(F.col("bit") / 8) + 1).cast("int"), F.lit(1))), 16, 10)
+    marked = (
+        rows.select(F.struct("*").alias("row"), part, bit)
+        .join(F.broadcast(marks), "part")
+        .where(F.getbit(byte.cast("long"), (F.col("bit") % 8).cast("int")) == 1)
+        .select("row.*")
+    )
+    return marked.join(ids, key, "left_semi")
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of an undirected graph.
 

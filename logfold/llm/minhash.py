@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logfold.llm.graph import components, staged
+from logfold.llm.graph import components, picked, staged
 from logfold.llm.text import Words, encoded, mixed, slices
 
 REGISTERS, MANTISSA_BITS = 256, 10
@@ -186,8 +186,8 @@ def _joining(placed: DataFrame, rows: DataFrame, words: int, percent: int) -> Da
                      for i, s in zip(batch.doc_id, shingle_sets(encoded(batch.text), words)) if len(s)]
             yield pd.DataFrame(found, columns=["id", "n", "registers", "hashes"])
 
-    concerned = dealt.select(F.col("id").alias("doc_id")).distinct()
-    sets = staged(rows.join(concerned, "doc_id", "left_semi").mapInPandas(
+    concerned = staged(dealt.select(F.col("id").alias("doc_id")).distinct(), "unsettled-ids")
+    sets = staged(picked(rows, concerned, "doc_id").mapInPandas(
         kept, "id long, n long, registers binary, hashes binary"), "kept-hashes")
     lot = F.pmod(F.xxhash64("bucket", "low", "high"), F.lit(lots))
     return staged(dealt.join(sets, "id").groupBy(lot.alias("lot")).applyInPandas(
@@ -270,8 +270,8 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, rows: DataFrame, words: int
         .select("a", "b")
     )
     likely = staged(likely, "likely-pairs")
-    concerned = likely.select("a").union(likely.select("b")).distinct().toDF("doc_id")
-    texts = staged(rows.join(concerned, "doc_id", "left_semi"), "likely-texts")
+    concerned = staged(likely.select("a").union(likely.select("b")).distinct().toDF("doc_id"), "likely-ids")
+    texts = staged(picked(rows, concerned, "doc_id"), "likely-texts")
     checked = likely.join(texts.toDF("a", "one"), "a").join(texts.toDF("b", "two"), "b").mapInPandas(
         similar, "a long, b long")
     return staged(checked, "confirmed-links")

@@ -61,6 +61,14 @@ def test_components(spark):
     assert graph.components(links.limit(0)).count() == 0
 
 
+def test_rows_are_picked_by_id(spark):
+    rows = spark.range(-3000, 3000).selectExpr("if(id = 0, null, id) as doc_id", "'x' as marks")
+    ids = spark.range(-9000, 9000, 7).toDF("doc_id")
+    got = sorted(r.doc_id for r in graph.picked(rows.union(rows), ids, "doc_id").collect())
+    assert got == sorted(2 * [i for i in range(-9000, 9000, 7) if -3000 <= i < 3000 and i])
+    assert graph.picked(rows, ids.limit(0), "doc_id").count() == 0
+
+
 def test_packed_pieces_hold_every_token_once(documents, nothing, texts):
     pieces = packing.pieces(documents, tokenizer("byte_bpe_50k.json"), 64).withColumnRenamed("piece", "offset")
     rows = packing.pack(pieces, 64).collect()
