@@ -127,9 +127,8 @@ def favourite_count_changelog(spark: SparkSession, tables_dir: str,
     computed per time slice with carries, so neither a very active user nor
     a popular colour lands in a single task.
     """
-    width = ordered.time_width(read_log(spark, table_path(tables_dir, CHOICE_TABLE)).select("ts"), "ts",
-                               rows_per_range)
-    pairs = ordered.time_ranges(accepted_choices(spark, tables_dir), "ts", width_us=width)
+    busy = ordered.busy_slices(read_log(spark, table_path(tables_dir, CHOICE_TABLE)).select("ts"), "ts", rows_per_range)
+    pairs = ordered.time_ranges(accepted_choices(spark, tables_dir), "ts", busy, rows_per_range)
     deltas = tables.regroup(pairs, "user", "colour", ARRIVAL, keep=(ordered.RANGE,), group="colour")
     counted = ordered.running_total(deltas, ["colour"], [*ARRIVAL, "delta"], "delta", "cnt")
     return counted.select(*RECORD_ID, F.col("delta").cast("int").alias("delta"), "colour",

@@ -77,9 +77,8 @@ def word_count_changelog(spark: SparkSession, tables_dir: str,
     """
     # Slices are sized from the raw log's ts column alone (a cheap columnar
     # read); copies barely change the count.
-    width = ordered.time_width(read_log(spark, table_path(tables_dir, TEXT_TABLE)).select("ts"), "ts",
-                               rows_per_range)
-    recs = ordered.time_ranges(text_records(spark, tables_dir, extra=("ts",)), "ts", width_us=width)
+    busy = ordered.busy_slices(read_log(spark, table_path(tables_dir, TEXT_TABLE)).select("ts"), "ts", rows_per_range)
+    recs = ordered.time_ranges(text_records(spark, tables_dir, extra=("ts",)), "ts", busy, rows_per_range)
     toks = (tokenize(recs, "value_text", keep=(*ARRIVAL, ordered.RANGE))
             .withColumnRenamed("token", "word"))
     counted = ordered.running_total(toks, ["word"], [*ARRIVAL, "pos"], None, "cnt")

@@ -44,12 +44,24 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(path)
 
 
-def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+Source = str | dict | DataFrame
+"""Where a stream reads its log: a path, options of the Kafka source, or a
+streaming DataFrame with the log columns."""
+
+
+def read_log_stream(spark: SparkSession, source: Source, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of a log from its earliest record, with the fixed schema.
 
-    ``path`` is a folder of Parquet segments, or a single Parquet file (its
-    folder is watched for that file name only).
+    A path is a folder of Parquet segments, or a single Parquet file (its
+    folder is watched for that file name only). Options go to
+    :func:`read_kafka_stream`; a DataFrame is taken as it is. Only paths heed
+    ``max_files_per_trigger``.
     """
+    if isinstance(source, DataFrame):
+        return source.select(*LOG_SCHEMA.names)
+    if isinstance(source, dict):
+        return read_kafka_stream(spark, source)
+    path = source
     reader = spark.readStream.schema(LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -1,7 +1,8 @@
 """The deployed jobs as streams.
 
-``start_*`` functions start the queries of a job over a source log and a
-work folder and return them; pass ``available_now=False`` (and an
+``start_*`` functions start the queries of a job over a source log (a path,
+options of the Kafka source or a streaming DataFrame) and a work folder and
+return them; pass ``available_now=False`` (and an
 ``interval``) to keep them running. ``dedupe`` keeps every record id seen in
 state to drop copies, as log dumps hold them; a Kafka source delivers each
 offset once, so pass ``dedupe=False`` there and keep no such state.
@@ -37,7 +38,7 @@ from logfold.plans.upserts import UPDATES_TABLE
 from logfold.plans.words import TEXT_TABLE, count_words, tokens
 from logfold.session import run_dir
 from logfold.sources import tables
-from logfold.sources.logs import RECORD_ID, read_log_stream, table_path
+from logfold.sources.logs import RECORD_ID, Source, read_log_stream, table_path
 from logfold.streaming.runner import (BATCH_ID, current_view, finish, open_changelog, publish_batch, read_changelog,
                                       start_changelog, start_file_sink, trigger_options)
 from logfold.streaming.runner import state_partitions as state_partitions_for
@@ -62,7 +63,7 @@ def _once(df: DataFrame, dedupe: bool) -> DataFrame:
 
 # Word count --------------------------------------------------------------
 
-def start_word_count(spark: SparkSession, source: str, work: str, available_now: bool = True,
+def start_word_count(spark: SparkSession, source: Source, work: str, available_now: bool = True,
                      interval: str | None = None, max_files: int | None = None,
                      dedupe: bool = True,
                      state_partitions: int | None = None,
@@ -110,7 +111,7 @@ def word_count_stream(spark: SparkSession, tables_dir: str, work_dir: str | None
 
 # Favourite colour ---------------------------------------------------------
 
-def start_choice_pairs(spark: SparkSession, source: str, work: str, available_now: bool = True,
+def start_choice_pairs(spark: SparkSession, source: Source, work: str, available_now: bool = True,
                        interval: str | None = None, max_files: int | None = None,
                        dedupe: bool = True,
                        state_partitions: int | None = None) -> list[StreamingQuery]:
@@ -191,12 +192,12 @@ def favourite_count_stream(spark: SparkSession, tables_dir: str, work_dir: str |
 
 # Upsert table -------------------------------------------------------------
 
-def _upserts(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
+def _upserts(spark: SparkSession, source: Source, max_files: int | None) -> DataFrame:
     log = read_log_stream(spark, source, max_files).where(F.col("key").isNotNull())
     return log.select(utf8_text("key").alias("user"), utf8_text("value").alias("colour"), *RECORD_ID)
 
 
-def start_table_latest(spark: SparkSession, source: str, work: str, available_now: bool = True,
+def start_table_latest(spark: SparkSession, source: Source, work: str, available_now: bool = True,
                        interval: str | None = None, max_files: int | None = None,
                        state_partitions: int | None = None,
                        compact_every: int | None = None) -> StreamingQuery:
@@ -216,7 +217,7 @@ def table_view(spark: SparkSession, work: str) -> DataFrame:
     return current_view(spark, f"{work}/table", ["user"], ["colour"]).where(F.col("colour").isNotNull())
 
 
-def start_retracting_count(spark: SparkSession, source: str, work: str, available_now: bool = True,
+def start_retracting_count(spark: SparkSession, source: Source, work: str, available_now: bool = True,
                            interval: str | None = None, max_files: int | None = None,
                            state_partitions: int | None = None,
                            compact_every: int | None = None) -> StreamingQuery:
@@ -247,7 +248,7 @@ def retracting_count_stream(spark: SparkSession, tables_dir: str, work_dir: str
 
 # Transactions and balances -----------------------------------------------
 
-def _parsed(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
+def _parsed(spark: SparkSession, source: Source, max_files: int | None) -> DataFrame:
     log = read_log_stream(spark, source, max_files)
     keyed = log.where(F.col("key").isNotNull() & F.col("value").isNotNull())
     return parse_json_transactions(keyed.select(*RECORD_ID, "ts", utf8_text("key").alias("account"),
@@ -259,7 +260,7 @@ def _quarantine(parsed: DataFrame, dedupe: bool) -> DataFrame:
             .select(*RECORD_ID, "account", F.col("value_text").alias("value"), "reason"))
 
 
-def start_transactions_ingest(spark: SparkSession, source: str, work: str, available_now: bool = True,
+def start_transactions_ingest(spark: SparkSession, source: Source, work: str, available_now: bool = True,
                               interval: str | None = None, max_files: int | None = None,
                               dedupe: bool = True,
                               state_partitions: int | None = None) -> list[StreamingQuery]:
@@ -278,7 +279,7 @@ def start_transactions_ingest(spark: SparkSession, source: str, work: str, avail
     ]
 
 
-def start_account_balance(spark: SparkSession, source: str, work: str, available_now: bool = True,
+def start_account_balance(spark: SparkSession, source: Source, work: str, available_now: bool = True,
                           interval: str | None = None, max_files: int | None = None,
                           dedupe: bool = True,
                           state_partitions: int | None = None,
@@ -339,7 +340,7 @@ def _balance_changelog_writer(spark: SparkSession, work: str, range_width: int):
     return write
 
 
-def start_balance_changelog(spark: SparkSession, source: str, work: str, available_now: bool = True,
+def start_balance_changelog(spark: SparkSession, source: Source, work: str, available_now: bool = True,
                             interval: str | None = None, max_files: int | None = None,
                             dedupe: bool = True, range_width: int = ordered.DEFAULT_RANGE_ROWS,
                             state_partitions: int | None = None) -> StreamingQuery:

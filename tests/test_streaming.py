@@ -3,7 +3,7 @@ import os
 from decimal import Decimal
 
 from logfold.plans import balances, choices, upserts, words
-from logfold.sources.logs import LOG_SCHEMA
+from logfold.sources.logs import LOG_SCHEMA, read_log_stream
 from logfold.streaming import jobs
 from logfold.streaming.runner import finish, read_changelog
 from tests import brute
@@ -61,6 +61,18 @@ def test_favourite_count_stream_retracts_across_batches_and_restarts(spark, tmp_
         {"blue": 2, "green": 0, "red": 1}
 
 
+def test_a_stream_starts_from_any_streaming_dataframe_and_an_empty_log(spark, tmp_path):
+    source, work = str(tmp_path / "log"), str(tmp_path / "work")
+    _append_segment(spark, source, [])
+    log = read_log_stream(spark, source)
+    finish(*jobs.start_word_count(spark, log, work))
+    assert jobs.word_counts_view(spark, work).count() == 0
+    rows = [(t, p, o, ts, k, bytearray(v.encode())) for t, p, o, ts, k, v in log_rows(["sun Moon", "moon"])]
+    _append_segment(spark, source, rows)
+    finish(*jobs.start_word_count(spark, log, work))
+    assert {r.word: r.cnt for r in jobs.word_counts_view(spark, work).collect()} == {"sun": 1, "moon": 2}
+
+
 def test_choice_and_upsert_streams_equal_batch(spark, data_root, tmp_path):
     tables = f"{data_root}/odd"
     source, work = str(tmp_path / "choices"), str(tmp_path / "w1")
