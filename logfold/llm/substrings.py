@@ -7,7 +7,7 @@ ways, window by window, as long as an earlier document has the same words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,21 +19,27 @@ from logfold.llm.text import Words, encoded, run_hashes, slices
 SEED_WORDS = 5
 
 
-def seeds(words: Words, window: int, seed: int = SEED_WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the chosen runs of ``seed`` words: of every
-    ``window`` consecutive words of a text, the run with the smallest hash."""
-    starts, _ = words.runs(window)
+def lowest(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Position of the smallest of every ``width`` neighbouring hashes, the
+    first of equal ones."""
+    at, span = np.arange(len(hashes)), 1
+    while span < width:
+        step = min(span, width - span)
+        left, right = at[:-step], at[step:]
+        at = np.where(hashes[right] < hashes[left], right, left)
+        span += step
+    return at
+
+
+def seeds(words: Words, window: int, seed: int = SEED_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows of ``window`` consecutive words of a text, by their starts; the
+    position of each one's seed, its run of ``seed`` words with the smallest
+    hash; and the hashes of all runs. Equal windows have equal seeds."""
+    starts = words.run_starts(window)
     if not len(starts):
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
+        return starts, starts, np.empty(0, np.uint64)
     hashes = run_hashes(words.hashes, seed)
-    best, at = hashes[starts], starts.copy()
-    for k in range(1, window - seed + 1):
-        other = hashes[starts + k]
-        less = other < best
-        best = np.where(less, other, best)
-        at[less] = starts[less] + k
-    at = np.unique(at)
-    return at, hashes[at]
+    return starts, lowest(hashes, window - seed + 1)[starts], hashes
 
 
 def repeated_windows(documents: DataFrame, window: int = 13) -> DataFrame:
@@ -49,38 +55,46 @@ def repeated_windows(documents: DataFrame, window: int = 13) -> DataFrame:
             texts, ids = encoded(batch.text), batch.doc_id.astype("Int64")
             for a, b in slices(texts):
                 words = Words(texts[a:b])
-                at, hashes = seeds(words, window)
+                _, at, hashes = seeds(words, window)
+                at = np.unique(at)
                 owner = words.owners()[at]
                 yield pd.DataFrame({"doc_id": ids.iloc[a:b].array[owner], "at": (at - words.first[owner]).astype(np.int32),
-                                    "seed": hashes.view(np.int64)})
-
-    def extended(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts, ids = encoded(batch.text), batch.doc_id.astype("Int64")
-            for a, b in slices(texts):
-                words = Words(texts[a:b])
-                starts, hashes = words.runs(window)
-                seeded = np.zeros(len(words.hashes) + 1, np.int64)
-                for first, found in zip(words.first, batch["at"].iloc[a:b]):
-                    if found is not None:
-                        seeded[first + np.asarray(found, np.int64)] = 1
-                before = np.concatenate([[0], np.cumsum(seeded)])
-                near = before[starts + window - SEED_WORDS + 1] > before[starts]
-                starts, hashes = starts[near], hashes[near]
-                owner = words.owners()[starts]
-                yield pd.DataFrame({"doc_id": ids.iloc[a:b].array[owner], "at": (starts - words.first[owner]).astype(np.int32),
-                                    "words": hashes.view(np.int64)})
+                                    "seed": hashes[at].view(np.int64)})
+
+    def extended(side: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                texts, ids = encoded(batch.text), batch.doc_id.astype("Int64")
+                for a, b in slices(texts):
+                    words = Words(texts[a:b])
+                    starts, at, _ = seeds(words, window)
+                    seeded = np.zeros(len(words.hashes) + 1, bool)
+                    for first, found in zip(words.first, batch[side].iloc[a:b]):
+                        if found is not None:
+                            seeded[first + np.asarray(found, np.int64)] = True
+                    starts = starts[seeded[at]]
+                    hashes = run_hashes(words.hashes, window)[starts] if len(starts) else np.empty(0, np.uint64)
+                    owner = words.owners()[starts]
+                    yield pd.DataFrame({"doc_id": ids.iloc[a:b].array[owner], "words": hashes.view(np.int64),
+                                        "at": (starts - words.first[owner]).astype(np.int32)})
+
+        return run
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     runs = texts.mapInPandas(chosen, "doc_id long, at int, seed long").where("doc_id is not null")
     shared = runs.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    seeded = runs.join(shared.select("seed"), "seed").groupBy("doc_id").agg(F.collect_list("at").alias("at"))
+    # A window can only repeat an earlier document's if its seed does, and only
+    # matter to a later document if that one has its seed.
+    seeded = runs.join(shared, "seed").groupBy("doc_id").agg(
+        F.collect_list(F.expr("if(low < doc_id, at, null)")).alias("earlier"),
+        F.collect_list(F.expr("if(high > doc_id, at, null)")).alias("later"))
     # An outer join, like the one that cuts the texts, so that both can use one shuffle of them.
-    windows = texts.join(seeded, "doc_id", "left").mapInPandas(
-        extended, "doc_id long, at int, words long").where("doc_id is not null")
-    earliest = windows.groupBy("words").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    return windows.join(earliest.where("low < high"), "words").where("doc_id > low").groupBy("doc_id").agg(
-        F.collect_list("at").alias("starts"))
+    placed = texts.join(seeded, "doc_id", "left")
+    schema = "doc_id long, words long, at int"
+    first = placed.mapInPandas(extended("later"), schema).where("doc_id is not null").groupBy("words").agg(
+        F.min("doc_id").alias("low"))
+    return placed.mapInPandas(extended("earlier"), schema).where("doc_id is not null").join(first, "words").where(
+        "doc_id > low").groupBy("doc_id").agg(F.collect_list("at").alias("starts"))
 
 
 def without_repeats(documents: DataFrame, window: int = 13) -> DataFrame:

@@ -99,15 +99,20 @@ class Words:
         """The text of each word."""
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
-    def runs(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """Start and hash of every run of n consecutive words of one text."""
+    def run_starts(self, n: int) -> np.ndarray:
+        """Where n consecutive words of one text start."""
         if len(self.hashes) < n:
-            return np.empty(0, np.int64), np.empty(0, np.uint64)
+            return np.empty(0, np.int64)
         whole = np.ones(len(self.hashes) - n + 1, bool)
         for k in range(1, n):
             ends = self.first[1:-1] - k
             whole[ends[(ends >= 0) & (ends < len(whole))]] = False
-        return np.flatnonzero(whole), run_hashes(self.hashes, n)[whole]
+        return np.flatnonzero(whole)
+
+    def runs(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Start and hash of every run of n consecutive words of one text."""
+        starts = self.run_starts(n)
+        return starts, run_hashes(self.hashes, n)[starts] if len(starts) else np.empty(0, np.uint64)
 
 
 def run_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
