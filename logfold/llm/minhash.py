@@ -3,12 +3,15 @@
 A sketch has one 16-bit register per bucket of the hash range: the leading
 zeros of the smallest hash in the bucket and the ten bits after them. Bands of
 registers bring similar documents together, the share of equal registers
-estimates their similarity, and the full shingle sets decide.
+estimates their similarity, and the full shingle sets decide. Small sets fill
+too few registers for that; they meet by parts of the sets themselves, which
+misses none.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -23,6 +26,9 @@ BANDS, BAND_REGISTERS = 42, 6
 #: Hashes kept of a set that is compared with many others, the smallest ones.
 #: A set of no more than these is known in full.
 KEPT_HASHES = 512
+#: Two sets of up to this many shingles meet by their parts, others by bands.
+#: No more than ``KEPT_HASHES``.
+SMALL_SET = 250
 #: Members of a bucket that are compared with each other at once.
 BLOCK_ROWS = 1000
 
@@ -56,6 +62,47 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return value[np.searchsorted(filled, np.arange(REGISTERS)) % len(filled)].astype("<u2")
 
 
+@cache
+def _size_ranges(percent: int) -> list[tuple[int, int, int, np.ndarray]]:
+    """Ranges of sizes of small sets: the smallest and largest size, in how
+    many shingles two linked sets can differ if the larger one is in the range,
+    and where the parts of the hash range start that such sets are compared by.
+    A set can be linked with larger ones of its own range and the next."""
+    ranges, low = [], 1
+    while low <= SMALL_SET:
+        high = min(low * 100 // percent, SMALL_SET)
+        differences = 2 * high * (100 - percent) // (100 + percent)
+        # Some more parts than can differ, since a few are empty.
+        parts = differences + 4 + differences // 5
+        ranges.append((low, high, differences, np.array([(k << 64) // parts for k in range(parts)], np.uint64)))
+        low = high + 1
+    return ranges
+
+
+def part_buckets(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of a small sorted set. Any two that overlap in ``percent`` per
+    cent of their union share one.
+
+    One different shingle changes one part, so sets that differ in fewer
+    shingles than one of them has filled parts agree in a filled part. The
+    first array has a bucket per part, at the same place for all sets, and 0
+    for none. The second is empty but for the rare sets that fill too few
+    parts: linked ones share one of their lowest shingles.
+    """
+    n, ranges = len(shingles), _size_ranges(percent)
+    found = np.zeros((2, max(len(starts) for *_, starts in ranges)), np.uint64)
+    total, lowest = np.append(np.uint64(0), np.cumsum(shingles, dtype=np.uint64)), 0
+    for k, (low, high, differences, starts) in enumerate(ranges):
+        if n <= high and low <= n * 100 // percent:
+            bounds = np.append(np.searchsorted(shingles, starts), n)
+            filled = np.flatnonzero(np.diff(bounds))
+            sums = total[bounds[filled + 1]] - total[bounds[filled]]
+            found[k % 2, filled] = mixed(sums + mixed((filled + (k + 1) * 1024).astype(np.uint64)))
+            if len(filled) <= differences:
+                lowest = n - -(-percent * n // 100) + 1
+    return found.ravel().view(np.int64), mixed(shingles[:lowest]).view(np.int64)
+
+
 def estimated_similarity(equal, a, b):
     """Jaccard similarity from the number of equal registers of two sets of a
     and b members. Different hashes share a register at a rate that follows
@@ -82,20 +129,22 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     joins even a large group of loosely similar texts; only members that this
     leaves in different groups are compared with each other, in blocks, and
     tasks return the links that join groups instead of pairs. Every link
-    is confirmed on the full sets, and no bucket is cut short. Bands miss a
-    pair at exactly 85 % about once in a hundred million, more often only for
-    sets of a few dozen shingles.
+    is confirmed on the full sets, and no bucket is cut short. Sets of up to 250
+    shingles always meet if they are similar enough. For larger ones, bands miss
+    a pair at exactly 85 % about three times in ten million, and one at exactly
+    80 % about three times in a hundred thousand.
     """
     rows = documents.select(F.col("doc_id").cast("long"), "text")
-    sets = staged(rows.mapInPandas(_sketched(words), "doc_id long, n_shingles long, low long, high long, "
-                                                     "registers binary"), "sketches")
+    sets = staged(rows.mapInPandas(_sketched(words, percent), "doc_id long, n_shingles long, low long, high long, "
+                                                              "registers binary, parts binary"), "sketches")
     able = sets.where("n_shingles > 0 and doc_id is not null")
     classes = staged(able.groupBy("low", "high", "n_shingles").agg(
-        F.min("doc_id").alias("id"), F.first("registers").alias("registers")), "sketch-classes")
+        F.min("doc_id").alias("id"), F.first("registers").alias("registers"), F.first("parts").alias("parts")),
+        "sketch-classes")
 
     # One shingle of difference already parts sets smaller than this.
     smallest = -(-percent // (100 - percent))
-    bands = classes.where(F.col("n_shingles") >= smallest).mapInPandas(_banded, "id long, bucket long")
+    bands = classes.where(F.col("n_shingles") >= smallest).mapInPandas(_banded(percent), "id long, bucket long")
     spread = bands.groupBy("bucket").agg(
         F.min("id").alias("first"), F.max("id").alias("last"),
         F.min_by("id", F.xxhash64("id", "bucket")).alias("other")).where("first < last").drop("first", "last")
@@ -112,7 +161,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
 
     named = classes.join(groups, "id", "left").select(
         "low", "high", "n_shingles", F.coalesce("component", "id").alias("component_id"))
-    found = sets.drop("registers").join(named, ["low", "high", "n_shingles"], "left")
+    found = sets.drop("registers", "parts").join(named, ["low", "high", "n_shingles"], "left")
     component = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id")).otherwise(
         F.col("doc_id"))
     return found.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
@@ -124,15 +173,16 @@ def _pairs(candidates: DataFrame) -> DataFrame:
         F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
-def _sketched(words: int):
+def _sketched(words: int, percent: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for s in shingle_sets(encoded(batch.text), words):
                 low, high = (np.bitwise_xor.reduce(mixed(s)), s.sum(dtype=np.uint64)) if len(s) else (0, 0)
+                parts = np.concatenate(part_buckets(s, percent)) if 0 < len(s) <= SMALL_SET else np.empty(0, np.int64)
                 out.append((len(s), np.uint64(low).astype(np.int64), np.uint64(high).astype(np.int64),
-                            sketch(s).tobytes() if len(s) else b""))
-            frame = pd.DataFrame(out, columns=["n_shingles", "low", "high", "registers"])
+                            sketch(s).tobytes() if len(s) else b"", parts[parts != 0].tobytes()))
+            frame = pd.DataFrame(out, columns=["n_shingles", "low", "high", "registers", "parts"])
             yield frame.assign(doc_id=batch.doc_id.astype("Int64").to_numpy())
 
     return run
@@ -151,10 +201,17 @@ def _registers(column: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(column), "<u2").reshape(-1, REGISTERS)
 
 
-def _banded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        yield pd.DataFrame({"id": np.repeat(batch.id.to_numpy(), BANDS),
-                            "bucket": buckets(_registers(batch.registers)).ravel()})
+def _banded(percent: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"id": np.repeat(batch.id.to_numpy(), batch.parts.map(len) // 8),
+                                "bucket": np.frombuffer(b"".join(batch.parts), np.int64)})
+            # Smaller sets are linked with small ones only.
+            large = batch[100 * batch.n_shingles > percent * SMALL_SET]
+            yield pd.DataFrame({"id": np.repeat(large.id.to_numpy(), BANDS),
+                                "bucket": buckets(_registers(large.registers)).ravel()})
+
+    return run
 
 
 def _least_likely(limit: float, drawn):
@@ -202,6 +259,8 @@ def _compared(percent: int):
         registers = _registers(lot.registers)
         bands = buckets(registers)
         hashes = [np.frombuffer(h, "<u8") for h in lot.hashes]
+        none = np.zeros_like(part_buckets(hashes[0][:1], percent)[0])
+        parts = np.stack([part_buckets(h, percent)[0] if size <= SMALL_SET else none for h, size in zip(hashes, n)])
         sizes = np.array([len(h) for h in hashes])
         # Up to this hash, what is kept of a set is all of it.
         known = np.array([h[-1] if size < whole else 2**64 - 1 for h, size, whole in zip(hashes, sizes, n)], np.uint64)
@@ -214,10 +273,11 @@ def _compared(percent: int):
             others = others[100 * np.minimum(m, n[i]) >= percent * np.maximum(m, n[i])]
             equal, m = (registers[others] == registers[i]).sum(1), n[others]
             least = _least_likely(limit, np.minimum(REGISTERS, np.minimum(m, n[i])))
-            others = others[estimated_similarity(equal, m, n[i]) >= least]
-            same = bands[others] == bands[i]
-            # A pair counts in the first bucket that it shares.
-            others = others[same.any(1) & (bands[i][same.argmax(1)] == bucket)]
+            others = others[(np.maximum(m, n[i]) <= SMALL_SET) | (estimated_similarity(equal, m, n[i]) >= least)]
+            # A pair counts in the first bucket that it shares, one without common parts in any.
+            mine = table[i][table[i] != 0]
+            same = table[others][:, table[i] != 0] == mine
+            others = others[~same.any(1) | (mine[same.argmax(1)] == bucket)]
             if not len(others):
                 return others, others
             top, theirs = np.minimum(known[others], known[i]), np.concatenate([hashes[j] for j in others])
@@ -231,6 +291,7 @@ def _compared(percent: int):
             return others[whole & (100 * shared >= percent * union)], others[~whole & likely]
 
         for (bucket, low, high), rows in lot.groupby(["bucket", "low", "high"], sort=False).indices.items():
+            table = bands if (bands[rows[0]] == bucket).any() else parts
             one, two = (rows, rows) if low == high else (rows[block[rows] == low], rows[block[rows] == high])
             for k, i in enumerate(one):
                 linked, likely = similar(i, two[k + 1 :] if low == high else two)
@@ -266,7 +327,8 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, rows: DataFrame, words: int
         pairs.join(one, "a").join(two, "b")
         .where(100 * F.least("n", "m") >= percent * F.greatest("n", "m"))
         .mapInPandas(equal, "a long, b long, n long, m long, equal long")
-        .where(estimated_similarity(F.col("equal"), F.col("n"), F.col("m")) >= least)
+        .where((F.greatest("n", "m") <= SMALL_SET)
+               | (estimated_similarity(F.col("equal"), F.col("n"), F.col("m")) >= least))
         .select("a", "b")
     )
     likely = staged(likely, "likely-pairs")

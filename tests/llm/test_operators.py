@@ -195,6 +195,29 @@ def test_near_duplicates_equal_brute_force(spark, documents, nothing):
     assert minhash.near_duplicates(nothing).count() == 0
 
 
+def test_linked_small_sets_share_a_bucket():
+    draw = np.random.RandomState(7)
+    for percent, sizes in ((80, (4, 8, 12, 40, 100, 200)), (85, (6, 17, 34, 102, 204))):
+        for n in sizes:
+            for k in range(300):
+                union = draw.randint(0, 2**63, n * 100 // percent).astype(np.uint64) * np.uint64(2)
+                # Each set lacks some of the union, together as many as links allow.
+                low = k % (len(union) - n + 1)
+                one, two = np.sort(union[low:]), np.sort(union[: n + low])
+                a, b = (np.concatenate(minhash.part_buckets(s, percent)) for s in (one, two))
+                assert np.intersect1d(a[a != 0], b).size
+
+
+def test_near_copies_of_short_texts_are_found(spark):
+    rows = []
+    for k in range(1200):
+        text = [f"w{k}x{i}" for i in range((5, 10, 20, 40)[k % 4])]
+        rows += [(2 * k, " ".join(text[: len(text) * 4 // 5])), (2 * k + 1, " ".join(text))]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in minhash.near_duplicates(frame, 1, 80).collect()}
+    assert got == {i: i - i % 2 for i, _ in rows}
+
+
 def test_repeats_are_cut_as_brute_force_would(documents, nothing, texts):
     got = {r.doc_id: r for r in substrings.without_repeats(documents.withColumnRenamed("source", "n_words"), 13).collect()}
     seen = {}
