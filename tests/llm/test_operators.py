@@ -13,6 +13,7 @@ import pytest
 import corpus_pipeline
 from logfold.llm import (decontamination, embeddings, graph, language, minhash, packing, quality, sharding, substrings,
                          token_files, toxicity)
+from logfold.llm.text import Words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -137,6 +138,17 @@ def test_toxic_words_are_learned(spark):
     assert all(r.toxicity < 0.5 for r in toxicity.score(frame, model).collect())  # nothing speaks against a text
 
 
+def test_a_toxic_word_is_told_from_a_frequent_one_with_a_similar_hash(spark):
+    # Made-up words, of which one has the last 18 bits of its hash in common with "and".
+    names = [f"vile{k}" for k in range(3_000_000)]
+    hashes = Words([" ".join(["and", *names]).encode()]).hashes & np.uint64((1 << 18) - 1)
+    vile = names[np.flatnonzero(hashes[1:] == hashes[0])[0]]
+    rows = [(i, f"{words(40, i)} {vile if i % 4 == 0 else ''} {words(40, i + 9000)}" + 80 * " and") for i in range(900)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    model = toxicity.fit(frame, frame.selectExpr("doc_id", "int(doc_id % 4 = 0) as toxic"))
+    assert model.raw([vile.encode()])[0] > 0 == model.raw([b"and"])[0]
+
+
 def test_benchmark_windows_equal_brute_force(spark):
     items = [(i, words(5 + 7 * i, 70 + i, 6)) for i in range(6)] + [(7, None), (8, ""), (None, "alone"), (9, "Two Words")]
     texts = [words(80, i, 6) for i in range(30)] + [items[4][1].upper() + ", more", "two--words", None, ""]
