@@ -1,8 +1,9 @@
 """Removing passages that an earlier document already holds.
 
 Seeds are short word runs chosen by winnowing, so that every window of the
-threshold length holds one. Seeds found in two documents are extended both
-ways, window by window, as long as an earlier document has the same words.
+threshold length holds one. Windows whose seed occurs in two documents are
+hashed whole and compared by that hash. Neighbouring windows that an earlier
+document also has add up to the longest passages the two share.
 """
 
 from __future__ import annotations
@@ -61,7 +62,7 @@ def repeated_windows(documents: DataFrame, window: int = 13) -> DataFrame:
                 yield pd.DataFrame({"doc_id": ids.iloc[a:b].array[owner], "at": (at - words.first[owner]).astype(np.int32),
                                     "seed": hashes[at].view(np.int64)})
 
-    def extended(side: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def hashed(side: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 texts, ids = encoded(batch.text), batch.doc_id.astype("Int64")
@@ -91,9 +92,9 @@ def repeated_windows(documents: DataFrame, window: int = 13) -> DataFrame:
     # An outer join, like the one that cuts the texts, so that both can use one shuffle of them.
     placed = texts.join(seeded, "doc_id", "left")
     schema = "doc_id long, words long, at int"
-    first = placed.mapInPandas(extended("later"), schema).where("doc_id is not null").groupBy("words").agg(
+    first = placed.mapInPandas(hashed("later"), schema).where("doc_id is not null").groupBy("words").agg(
         F.min("doc_id").alias("low"))
-    return placed.mapInPandas(extended("earlier"), schema).where("doc_id is not null").join(first, "words").where(
+    return placed.mapInPandas(hashed("earlier"), schema).where("doc_id is not null").join(first, "words").where(
         "doc_id > low").groupBy("doc_id").agg(F.collect_list("at").alias("starts"))
 
 
