@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from logfold.llm import (decontamination, embeddings, language, minhash, packing, quality, sharding, substrings,
-                         token_files, toxicity)
+from logfold.llm import (decontamination, embeddings, infilling, language, minhash, packing, quality, secrets,
+                         sharding, substrings, token_files, toxicity, vector_codes)
 from logfold.llm.graph import staged
 from logfold.session import run_dir
 
@@ -128,3 +128,37 @@ def token_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_files.read_documents(spark, path).select(
         "doc_id", "start", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
         _crc32("tokens").alias("ids_crc32"))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passwords, keys and other secrets in every document. ``spans`` has
+    those of all rules, ``base_sha256`` covers the first three."""
+    base = [rule.kind for rule in secrets.RULES[:3]]
+
+    def of(*kinds: str) -> Column:
+        return F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    found = secrets.find_secrets(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base),
+                        F.sha2(joined(of(*base)), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
+
+
+def infilling_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, and put
+    back together from the result."""
+    out = infilling.fill_in_middle(_table(spark, tables_dir, "documents")).withColumn("restored", infilling.restored())
+    return out.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                      F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def vector_part_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding compressed to eight entries of learned codebooks."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    codebooks = vector_codes.fit(vectors)
+    coded = staged(vector_codes.encode(vectors, codebooks).select("vec_id", "label", "code", "error"), "vector-codes")
+    totals = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(codebooks.sha256()).alias("codebooks_sha256"))
