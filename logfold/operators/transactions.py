@@ -45,10 +45,50 @@ def exact_amount(text: Column, amount_type: str = AMOUNT_TYPE) -> Column:
     fit."""
     scale = int(amount_type.rstrip(")").rpartition(",")[2])
     decimals = F.length(F.regexp_extract(text, r"\.([0-9]*?)0*\z", 1))
-    wide = F.when(text.rlike(EXPONENT_TEXT), text.try_cast("decimal(38,18)"))
-    narrow = wide.try_cast(amount_type)
+    digits = F.regexp_replace(F.regexp_extract(text, r"^[+-]?([0-9.]+)", 1), r"\.", "")
+    significant = F.length(F.rtrim(digits, F.lit("0")))
+    exponent = F.regexp_extract(text, r"[eE]([+-]?[0-9]+)\z", 1).try_cast("int")
+    shifted = F.length(F.regexp_extract(text, r"\.([0-9]*)", 1)) - (F.length(digits) - significant) - exponent
     return (F.when(text.rlike(DECIMAL_TEXT), F.when(decimals <= scale, text.try_cast(amount_type)))
-            .otherwise(F.when(narrow == wide, narrow)))
+            .when(text.rlike(EXPONENT_TEXT),
+                  F.when((significant == 0) | (shifted <= scale), text.try_cast(amount_type))))
+
+
+PAYLOAD_TYPE = "struct<name: string, amount: string, time: string>"
+
+
+def _once(df: DataFrame, **values: Column) -> DataFrame:
+    """Adds columns that are computed once per row. They come out of a
+    generator, so later filters and expressions read them instead of taking
+    copies of how they are made."""
+    return df.select("*", F.inline(F.array(F.struct(*(c.alias(name) for name, c in values.items())))))
+
+
+def _payload(value: Column, parsed: Column) -> Column:
+    """The members of a payload that is exactly one JSON object, else null.
+
+    A parser stops at the end of the first value and does not see text after
+    it. The payload was therefore parsed as the first element of an array whose
+    second is the payload's own hash: if that is read back, nothing in between
+    ended the array early. The variant parser refuses objects that name a
+    member twice; those are read by ``from_json``, where the last one counts.
+    """
+    seal = F.xxhash64(value)
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    listed = F.from_json(F.concat(F.lit("["), value, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]")),
+                         f"array<{PAYLOAD_TYPE.rstrip('>')}, seal: bigint>>", strict)
+    first = F.get(listed, F.lit(0))
+    return F.coalesce(
+        F.when(F.try_variant_get(parsed, "$[1]", "bigint") == seal, F.try_variant_get(parsed, "$[0]", PAYLOAD_TYPE)),
+        F.when(parsed.isNull() & first.isNotNull() & (F.get(listed, F.lit(1))["seal"] == seal),
+               F.struct(first["name"].alias("name"), first["amount"].alias("amount"), first["time"].alias("time"))))
+
+
+def _written(amount: Column, value: Column) -> Column:
+    """A number's text as the payload has it, where parsing made it a double."""
+    written = F.regexp_extract(value, r'"amount"\s*:\s*(-?[0-9.]+(?:[eE][+-]?[0-9]+)?)', 1)
+    same = written.try_cast("double") == amount.try_cast("double")
+    return F.when(~amount.rlike(EXPONENT_TEXT), amount).otherwise(F.when(same, written).otherwise(amount))
 
 
 def parse_json_transactions(df: DataFrame, value: str = "value_text", ts: str = "ts",
@@ -56,36 +96,28 @@ def parse_json_transactions(df: DataFrame, value: str = "value_text", ts: str =
     """Reads JSON payloads ``{"name", "amount", "time"}``.
 
     Adds ``name``, ``amount`` (``amount_type``), ``txn_time`` and ``reason``:
-    the first of ``malformed`` (not exactly one well-formed JSON object, or
-    one that names a member twice), ``bad_amount`` (absent, null, not a number
-    or a numeric string, or not exact at the amount's scale) and ``bad_time`` (present but not a strict date-time), or null
-    when the row is accepted. An absent or null time is the record's ``ts``
-    as UTC wall-clock time. Other members are ignored.
-
-    The payload is parsed once: the parsed value comes out of a generator, so
-    a later filter on ``reason`` cannot be pushed below it and parse the
-    payload again for every condition. It is parsed as the only element of an
-    array, because a parser stops at the end of the first value and would
-    not see text after it. A number with an exponent is read in double
-    precision.
+    the first of ``malformed`` (not exactly one well-formed JSON object),
+    ``bad_amount`` (absent, null, not a number or a numeric string, or not
+    exact at the amount's scale) and ``bad_time`` (present but not a strict
+    date-time), or null when the row is accepted. An absent or null time is the
+    record's ``ts`` as UTC wall-clock time. Other members are ignored, and of a
+    repeated member the last one counts.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit("]")))
-    parsed = df.select("*", F.inline(F.array(F.struct(listed.alias("_p")))))
-    first = F.try_variant_get(F.col("_p"), "$[0]", "variant")
-    alone = F.try_variant_get(F.col("_p"), "$[1]", "variant").isNull()
-    not_object = ~F.coalesce(alone & F.schema_of_variant(first).startswith("OBJECT"), F.lit(False))
-    amount = exact_amount(F.try_variant_get(F.col("_p"), "$[0].amount", "string"), amount_type)
-    time_text = F.try_variant_get(F.col("_p"), "$[0].time", "string")
-    parsed_time = parse_time_text(time_text)
-    reason = (F.when(not_object, F.lit(MALFORMED))
-              .when(amount.isNull(), F.lit(BAD_AMOUNT))
-              .when(time_text.isNotNull() & parsed_time.isNull(), F.lit(BAD_TIME)))
-    return (parsed.withColumn("reason", reason)
-            .withColumn("name", F.when(~not_object, F.try_variant_get(F.col("_p"), "$[0].name", "string")))
-            .withColumn("amount", F.when(F.col("reason").isNull(), amount))
-            .withColumn("txn_time", F.when(F.col("reason").isNull(),
-                                           F.coalesce(parsed_time, utc_wall_clock(ts))))
-            .drop("_p"))
+    text = F.col(value)
+    rows = _once(df, _parsed=F.try_parse_json(
+        F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))))
+    rows = _once(rows, _object=_payload(text, F.col("_parsed")))
+    rows = _once(rows, _amount=exact_amount(_written(F.col("_object.amount"), text), amount_type),
+                 _time=parse_time_text(F.col("_object.time")))
+    reason = (F.when(F.col("_object").isNull(), F.lit(MALFORMED))
+              .when(F.col("_amount").isNull(), F.lit(BAD_AMOUNT))
+              .when(F.col("_object.time").isNotNull() & F.col("_time").isNull(), F.lit(BAD_TIME)))
+    rows = rows.withColumn("reason", reason)
+    accepted = F.col("reason").isNull()
+    return (rows.withColumn("name", F.col("_object.name"))
+            .withColumn("amount", F.when(accepted, F.col("_amount")))
+            .withColumn("txn_time", F.when(accepted, F.coalesce("_time", utc_wall_clock(ts))))
+            .drop("_parsed", "_object", "_amount", "_time"))
 
 
 def parse_text_transactions(df: DataFrame, amount: str = "amount", time: str = "time",

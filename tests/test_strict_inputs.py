@@ -18,7 +18,10 @@ JSON = [
     ('{"amount":1},null', "malformed", None),
     ("{'amount':1}", "malformed", None),
     ('{"amount":1,"memo":"a\tb"}', "malformed", None),
-    ('{"amount":1,"amount":2}', "malformed", None),
+    ('{"amount":1}]', "malformed", None),
+    ('{"amount":1}] x', "malformed", None),
+    ('{"amount":1}],[2', "malformed", None),
+    ('{"amount":1},{"seal":1}', "malformed", None),
     ("", "malformed", None),
     ("null", "malformed", None),
     ("[1]", "malformed", None),
@@ -31,6 +34,14 @@ JSON = [
     ('{"amount":"0.2"}', None, Decimal("0.20")),
     ('{"amount":1.500}', None, Decimal("1.50")),
     ('{"amount":12e1}', None, Decimal("120.00")),
+    ('{"amount":1234567890123456.78e0}', None, Decimal("1234567890123456.78")),
+    ('{"amount":1e25}', None, Decimal("1e25")),
+    ('{"amount":"1e22"}', None, Decimal("1e22")),
+    ('{"amount":"1230e-3"}', None, Decimal("1.23")),
+    ('{"amount":"1e-3"}', "bad_amount", None),
+    ('{"amount":1e400}', "bad_amount", None),
+    ('{"amount":1,"memo":1,"memo":2}', None, Decimal("1.00")),
+    ('{"amount":1,"amount":2}', None, Decimal("2.00")),  # the last one counts
     (' {"amount" : -3 } ', None, Decimal("-3.00")),
     ('{"amount":1,"time":"2026-03-01 10:00:00\\n"}', "bad_time", None),
     ('{"amount":1,"time":5}', "bad_time", None),
