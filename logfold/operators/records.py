@@ -22,12 +22,29 @@ def select_key(df: DataFrame, expr: Column, key: str = "key_text") -> DataFrame:
 
 
 def tokenize(df: DataFrame, text: str = "value_text", keep: Sequence[str] = ("partition", "offset"),
-             pos: str = "pos", token: str = "token", lower: bool = True) -> DataFrame:
-    """One row per space-separated token of ``text``, with its 0-based
-    position. Rows whose text is null give no tokens."""
-    t = fold_case(text) if lower else F.col(text)
-    return (df.select(*keep, t.alias("_text"))
-              .select(*keep, F.posexplode(split_tokens("_text", " ")).alias(pos, token)))
+             pos: str = "pos", token: str = "token", lower: bool = True, rule: Column | None = None) -> DataFrame:
+    """One row per token of ``text``, with its 0-based position. ``rule`` is
+    an array-valued expression over the columns of ``df`` that gives the
+    tokens; by default these are the space-separated words, lower-cased unless
+    ``lower`` is False. Rows without an array, as for a null text, give none."""
+    if rule is None:
+        rule = split_tokens(fold_case(text) if lower else F.col(text), " ")
+    return df.select(*keep, rule.alias("_tokens")).select(*keep, F.posexplode("_tokens").alias(pos, token))
+
+
+def neighbours(tokens: Column, first: str = "first", second: str = "second") -> Column:
+    """Each element of an array with the one right after it, as structs."""
+    n = F.greatest(F.size(tokens) - 1, F.lit(0))
+    return F.arrays_zip(F.slice(tokens, F.lit(1), n).alias(first), F.slice(tokens, F.lit(2), n).alias(second))
+
+
+def stop_at(reason: Column, otherwise: Column) -> Column:
+    """``otherwise``, but a row with a ``reason`` ends the job with an error
+    that gives the reason and the record. Later steps must use the result:
+    Spark does not compute what nobody reads."""
+    place = F.concat(reason, F.lit(" at partition "), F.col("partition").cast("string"),
+                     F.lit(", offset "), F.col("offset").cast("string"))
+    return F.when(reason.isNotNull(), F.raise_error(place)).otherwise(otherwise)
 
 
 ACCEPTED, IGNORED, REJECTED = "accepted", "ignored", "rejected"

@@ -35,15 +35,19 @@ def latest_by_key(df: DataFrame, key: str, value: str, order: Sequence[str], kee
 
 
 def regroup(df: DataFrame, key: str, value: str, order: Sequence[str], keep: Sequence[str] = (),
-            group: str = "group", delta: str = "delta") -> DataFrame:
+            group: str = "group", delta: str = "delta", before: DataFrame | None = None) -> DataFrame:
     """Regroups an upsert log by its value. Walking each key's records in
     order, a key that holds a value leaves that group (``delta = -1``), then
     a non-null value enters its group (``delta = +1``); a null value only
     clears the key. ``df`` must carry ``_range`` (see
-    :mod:`logfold.operators.ordered`) consistent with ``order``. Returns
+    :mod:`logfold.operators.ordered`) consistent with ``order``. ``before``
+    has the ``value`` that keys hold at the start, none by default. Returns
     ``keep`` columns, ``group`` and ``delta``."""
     with_prev = ordered.previous_in_key(df.where(F.col(key).isNotNull()), [key], list(order),
                                         F.struct(value), "_previous")
+    if before is not None:
+        held = before.select(key, F.struct(value).alias("_held"))
+        with_prev = with_prev.join(held, key, "left").withColumn("_previous", F.coalesce("_previous", "_held"))
     return with_prev.select(
         *keep, *order,
         F.inline(F.filter(F.array(

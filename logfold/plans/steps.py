@@ -19,7 +19,7 @@ from logfold.plans.upserts import UPDATES_TABLE
 from logfold.plans.words import TEXT_TABLE
 from logfold.session import run_dir
 from logfold.sources.logs import RECORD_ID, distinct_records, read_log, read_log_stream, table_path
-from logfold.streaming.runner import finish, start_file_sink
+from logfold.streaming.runner import finish, start_records
 
 
 def _lines(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -34,7 +34,7 @@ def stream_read(spark: SparkSession, tables_dir: str, work_dir: str | None = Non
     ``partition, offset, ts, key, value`` with key and value decoded."""
     work = work_dir or run_dir(spark, "stream-read")
     log = read_log_stream(spark, table_path(tables_dir, TEXT_TABLE))
-    finish(start_file_sink(log, f"{work}/records", f"{work}/_checkpoints/records"))
+    finish(start_records(log, f"{work}/records", f"{work}/_checkpoints/records"))
     back = spark.read.parquet(f"{work}/records")
     return back.select(*RECORD_ID, "ts", utf8_text("key").alias("key"), utf8_text("value").alias("value"))
 

@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logfold.functions.codecs import long_to_bytes, utf8_bytes
-from logfold.functions.text import utf8_text
+from logfold.functions.text import fold_case, split_tokens, utf8_text
 from logfold.operators import ordered, sketches
-from logfold.operators.records import tokenize
+from logfold.operators.records import neighbours, tokenize
 from logfold.session import run_dir
 from logfold.sources import tables
 from logfold.sources.logs import ARRIVAL, RECORD_ID, distinct_records, read_log, table_path
@@ -44,9 +44,10 @@ def text_records(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] =
     return recs.select(*RECORD_ID, *extra, utf8_text("value").alias("value_text"))
 
 
-def tokens(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
-    """One row per token: ``keep`` columns, ``pos`` and ``token``."""
-    return tokenize(records, "value_text", keep=keep)
+def tokens(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset"), rule: Column | None = None) -> DataFrame:
+    """One row per token: ``keep`` columns, ``pos`` and ``token``. ``rule``
+    makes the tokens of a record, by default its lower-cased words."""
+    return tokenize(records, "value_text", keep=keep, rule=rule)
 
 
 def count_words(toks: DataFrame) -> DataFrame:
@@ -61,6 +62,17 @@ def word_count(spark: SparkSession, tables_dir: str, copies: bool = True) -> Dat
     return count_words(tokens(text_records(spark, tables_dir, copies=copies)))
 
 
+def phrase_count(spark: SparkSession, tables_dir: str, rule: Column | None = None) -> DataFrame:
+    """Occurrences of every phrase: ``first_word, second_word, cnt``.
+
+    ``rule`` turns a line (``value_text``) into an array of structs, whose
+    fields become the columns in front of ``cnt``. By default these are any two
+    neighbouring words of a line."""
+    rule = neighbours(split_tokens(fold_case("value_text")), "first_word", "second_word") if rule is None else rule
+    counts = count_words(tokens(text_records(spark, tables_dir), rule=rule))
+    return counts.select("word.*", "cnt")
+
+
 def tokenize_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every token of every line: ``partition, offset, pos, token``."""
     return tokens(text_records(spark, tables_dir))

@@ -7,6 +7,14 @@ return them; pass ``available_now=False`` (and an
 state to drop copies, as log dumps hold them; a Kafka source delivers each
 offset once, so pass ``dedupe=False`` there and keep no such state.
 
+``sink`` says where results go: a folder of the work folder by default, else
+another folder, options of the Kafka sink or a function (see
+:data:`logfold.streaming.runner.Sink`). The ``*_view`` functions read the default
+folders. ``on_bad`` says what happens at a record the job cannot read: it is set
+aside in ``work/quarantine`` (``QUARANTINE``), or the job ends with an error that
+gives the reason and the record (``STOP``). Nothing of that micro-batch is
+published then, and the next start tries it again.
+
 ``compact_every`` (streams that publish a changelog) folds it
 into a snapshot every that many micro-batches, so views of a long-running
 stream read a snapshot and a few recent batches.
@@ -22,26 +30,26 @@ belong together: reusing both resumes where the last run stopped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from logfold.functions.codecs import long_to_bytes, utf8_bytes
 from logfold.functions.text import utf8_text
-from logfold.operators import ordered
-from logfold.operators.records import ACCEPTED, REJECTED, classify_pairs
+from logfold.operators.records import ACCEPTED, REJECTED, classify_pairs, stop_at
 from logfold.operators.transactions import BALANCE_TYPE, balance_json, parse_json_transactions
 from logfold.plans.balances import TXN_TABLE
 from logfold.plans.choices import ALLOWED_COLOURS, CHOICE_TABLE
 from logfold.plans.upserts import UPDATES_TABLE
 from logfold.plans.words import TEXT_TABLE, count_words, tokens
 from logfold.session import run_dir
-from logfold.sources import tables
-from logfold.sources.logs import RECORD_ID, Source, read_log_stream, table_path
-from logfold.streaming.runner import (BATCH_ID, current_view, finish, open_changelog, publish_batch, read_changelog,
-                                      start_changelog, start_file_sink, trigger_options)
-from logfold.streaming.runner import state_partitions as state_partitions_for
+from logfold.sources.logs import ARRIVAL, RECORD_ID, Source, read_log_stream, table_path
+from logfold.streaming.runner import (BATCH_ID, Sink, current_view, finish, read_changelog, start_changelog,
+                                      start_records)
 from logfold.streaming.state import regroup_stream
 
 PAIRS_SCHEMA = T.StructType([
@@ -53,6 +61,15 @@ PAIRS_SCHEMA = T.StructType([
 ])
 
 
+QUARANTINE, STOP = "quarantine", "stop"
+
+
+def _stops(on_bad: str) -> bool:
+    if on_bad not in (QUARANTINE, STOP):
+        raise ValueError(f"on_bad must be {QUARANTINE!r} or {STOP!r}, not {on_bad!r}")
+    return on_bad == STOP
+
+
 def _cp(work: str, name: str) -> str:
     return f"{work}/_checkpoints/{name}"
 
@@ -67,20 +84,25 @@ def start_word_count(spark: SparkSession, source: Source, work: str, available_n
                      interval: str | None = None, max_files: int | None = None,
                      dedupe: bool = True,
                      state_partitions: int | None = None,
-                     compact_every: int | None = None) -> list[StreamingQuery]:
-    """Counts words with durable state: null-value records go to
-    ``work/quarantine``; each changed word's count is published to
-    ``work/counts`` as a keyed record (word, 8-byte count)."""
+                     compact_every: int | None = None, sink: Sink | None = None, on_bad: str = QUARANTINE,
+                     rule: Column | None = None) -> list[StreamingQuery]:
+    """Counts words with durable state; a null value is a bad record. Each
+    changed word's count is published to ``sink`` (``work/counts``) as a keyed
+    record (word, 8-byte count). ``rule`` gives the words of a line
+    (``value_text``) as an array of strings, by default lower-cased and parted
+    by spaces."""
     log = read_log_stream(spark, source, max_files)
-    rejects = (_once(log.where(F.col("value").isNull()), dedupe)
-               .select(*RECORD_ID, "ts", F.lit("null_value").alias("reason")))
-    recs = (_once(log.where(F.col("value").isNotNull()).select(*RECORD_ID, "value"), dedupe)
-            .select(*RECORD_ID, utf8_text("value").alias("value_text")))
-    counts = count_words(tokens(recs))
-    return [
-        start_file_sink(rejects, f"{work}/quarantine", _cp(work, "quarantine"), available_now=available_now,
-                        interval=interval, partitions=state_partitions),
-        start_changelog(counts, f"{work}/counts", _cp(work, "counts"),
+    missing = F.when(F.col("value").isNull(), F.lit("null_value"))
+    if _stops(on_bad):
+        recs, queries = log.withColumn("value", stop_at(missing, F.col("value"))), []
+    else:
+        recs = log.where(F.col("value").isNotNull())
+        rejects = _once(log.where(F.col("value").isNull()), dedupe).select(*RECORD_ID, "ts", missing.alias("reason"))
+        queries = [start_records(rejects, f"{work}/quarantine", _cp(work, "quarantine"), available_now=available_now,
+                                 interval=interval, partitions=state_partitions)]
+    recs = _once(recs.select(*RECORD_ID, "value"), dedupe).select(*RECORD_ID, utf8_text("value").alias("value_text"))
+    return queries + [
+        start_changelog(count_words(tokens(recs, rule=rule)), sink or f"{work}/counts", _cp(work, "counts"),
                         shape=lambda b: b.select(utf8_bytes("word").alias("key"), long_to_bytes("cnt").alias("value"),
                                                  "word", "cnt"),
                         available_now=available_now, interval=interval,
@@ -114,22 +136,25 @@ def word_count_stream(spark: SparkSession, tables_dir: str, work_dir: str | None
 def start_choice_pairs(spark: SparkSession, source: Source, work: str, available_now: bool = True,
                        interval: str | None = None, max_files: int | None = None,
                        dedupe: bool = True,
-                       state_partitions: int | None = None) -> list[StreamingQuery]:
+                       state_partitions: int | None = None, sink: Sink | None = None,
+                       on_bad: str = QUARANTINE) -> list[StreamingQuery]:
     """Cleans choice lines: accepted pairs are published keyed by user to
-    ``work/pairs``, rejected lines go to ``work/quarantine`` with a reason."""
+    ``sink`` (``work/pairs``); null lines and lines without a second field are
+    bad records."""
     log = read_log_stream(spark, source, max_files)
     classified = classify_pairs(log.select(*RECORD_ID, "ts", utf8_text("value").alias("value_text")),
                                 ALLOWED_COLOURS)
-    pairs = (_once(classified.where(F.col("status") == ACCEPTED), dedupe)
+    accepted, queries = F.col("status") == ACCEPTED, []
+    if _stops(on_bad):
+        accepted = stop_at(F.col("reason"), accepted)
+    else:
+        rejects = _once(classified.where(F.col("status") == REJECTED), dedupe).select(*RECORD_ID, "ts", "reason")
+        queries = [start_records(rejects, f"{work}/quarantine", _cp(work, "quarantine"), available_now=available_now,
+                                 interval=interval, partitions=state_partitions)]
+    pairs = (_once(classified.where(accepted), dedupe)
              .select(utf8_bytes("user").alias("key"), utf8_bytes("colour").alias("value"), *RECORD_ID, "ts"))
-    rejects = (_once(classified.where(F.col("status") == REJECTED), dedupe)
-               .select(*RECORD_ID, "ts", "reason"))
-    return [
-        start_file_sink(pairs, f"{work}/pairs", _cp(work, "pairs"), available_now=available_now, interval=interval,
-        partitions=state_partitions),
-        start_file_sink(rejects, f"{work}/quarantine", _cp(work, "quarantine"), available_now=available_now,
-                        interval=interval, partitions=state_partitions),
-    ]
+    return queries + [start_records(pairs, sink or f"{work}/pairs", _cp(work, "pairs"), available_now=available_now,
+                                    interval=interval, partitions=state_partitions, order=ARRIVAL)]
 
 
 def pairs_view(spark: SparkSession, work: str) -> DataFrame:
@@ -138,29 +163,40 @@ def pairs_view(spark: SparkSession, work: str) -> DataFrame:
     return pub.select(*RECORD_ID, "ts", utf8_text("key").alias("user"), utf8_text("value").alias("colour"))
 
 
-def start_favourite_count(spark: SparkSession, pairs_path: str, work: str, available_now: bool = True,
+def start_favourite_count(spark: SparkSession, pairs: Source, work: str, available_now: bool = True,
                           interval: str | None = None, max_files: int | None = None,
                           state_partitions: int | None = None,
-                          compact_every: int | None = None) -> StreamingQuery:
+                          compact_every: int | None = None, sink: Sink | None = None) -> StreamingQuery:
     """Reads published pairs back as an upsert table keyed by user, takes a
     user out of the old colour when the choice changes and publishes each
-    changed colour's count to ``work/counts``. ``max_files`` bounds a
-    micro-batch, and with it the rows one user brings to one task."""
-    reader = spark.readStream.schema(PAIRS_SCHEMA)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
-    pub = reader.parquet(pairs_path)
+    changed colour's count to ``sink`` (``work/counts``) as a keyed record
+    (colour, 8-byte count).
+
+    ``pairs`` is the folder that :func:`start_choice_pairs` published to, whose
+    rows have the places and times of the choice lines, or a topic keyed by
+    user, where a user's choices follow one another in one partition."""
+    if isinstance(pairs, str):
+        reader = spark.readStream.schema(PAIRS_SCHEMA)
+        if max_files:
+            reader = reader.option("maxFilesPerTrigger", str(max_files))
+        pub, order = reader.parquet(pairs), ["ts_us", "partition", "offset"]
+    else:
+        pub, order = read_log_stream(spark, pairs), ["offset", "partition"]
     ups = pub.select(utf8_text("key").alias("user"), utf8_text("value").alias("colour"),
                      F.unix_micros("ts").alias("ts_us"), "partition", "offset")
-    deltas = regroup_stream(ups, "user", "colour", ["ts_us", "partition", "offset"])
+    deltas = regroup_stream(ups, "user", "colour", order)
     counts = deltas.groupBy("grp").agg(F.sum("delta").cast("bigint").alias("cnt"))
-    return start_changelog(counts, f"{work}/counts", _cp(work, "counts"),
-                           shape=lambda b: b.select(F.col("grp").alias("colour"), "cnt"),
+    return start_changelog(counts, sink or f"{work}/counts", _cp(work, "counts"), shape=_colour_records,
                            available_now=available_now, interval=interval,
                            partitions=state_partitions, compact_every=compact_every,
                            view=(["colour"], ["cnt"]))
 
 
+def _colour_records(counts: DataFrame) -> DataFrame:
+    return counts.select(utf8_bytes("grp").alias("key"), long_to_bytes("cnt").alias("value"),
+                         F.col("grp").alias("colour"), "cnt")
+
+
 def colour_counts_view(spark: SparkSession, work: str) -> DataFrame:
     """Current users per colour: ``colour, cnt``."""
     return current_view(spark, f"{work}/counts", ["colour"], ["cnt"])
@@ -248,34 +284,42 @@ def retracting_count_stream(spark: SparkSession, tables_dir: str, work_dir: str
 
 # Transactions and balances -----------------------------------------------
 
-def _parsed(spark: SparkSession, source: Source, max_files: int | None) -> DataFrame:
+def parsed_transactions(spark: SparkSession, source: Source, max_files: int | None) -> DataFrame:
+    """A stream of keyed transactions, read or with the reason why not."""
     log = read_log_stream(spark, source, max_files)
     keyed = log.where(F.col("key").isNotNull() & F.col("value").isNotNull())
     return parse_json_transactions(keyed.select(*RECORD_ID, "ts", utf8_text("key").alias("account"),
                                                 utf8_text("value").alias("value_text")))
 
 
-def _quarantine(parsed: DataFrame, dedupe: bool) -> DataFrame:
-    return (_once(parsed.where(F.col("reason").isNotNull()), dedupe)
-            .select(*RECORD_ID, "account", F.col("value_text").alias("value"), "reason"))
+def _accepted(parsed: DataFrame, dedupe: bool, on_bad: str = QUARANTINE) -> DataFrame:
+    good = F.col("reason").isNull()
+    return _once(parsed.where(stop_at(F.col("reason"), F.lit(True)) if _stops(on_bad) else good), dedupe)
+
+
+def _quarantined(parsed: DataFrame, work: str, available_now: bool, interval: str | None, dedupe: bool,
+                 state_partitions: int | None, on_bad: str) -> list[StreamingQuery]:
+    if _stops(on_bad):
+        return []
+    rejects = _once(parsed.where(F.col("reason").isNotNull()), dedupe).select(
+        *RECORD_ID, "account", F.col("value_text").alias("value"), "reason")
+    return [start_records(rejects, f"{work}/quarantine", _cp(work, "quarantine"), available_now=available_now,
+                          interval=interval, partitions=state_partitions)]
 
 
 def start_transactions_ingest(spark: SparkSession, source: Source, work: str, available_now: bool = True,
                               interval: str | None = None, max_files: int | None = None,
                               dedupe: bool = True,
-                              state_partitions: int | None = None) -> list[StreamingQuery]:
-    """Appends accepted transactions to ``work/transactions`` and rejects to
-    ``work/quarantine``, each record once."""
-    parsed = _parsed(spark, source, max_files)
-    accepted = (_once(parsed.where(F.col("reason").isNull()), dedupe)
-                .select(*RECORD_ID, "account", "name", "amount", "txn_time"))
+                              state_partitions: int | None = None, on_bad: str = QUARANTINE) -> list[StreamingQuery]:
+    """Appends accepted transactions to ``work/transactions``, each record
+    once."""
+    parsed = parsed_transactions(spark, source, max_files)
+    accepted = _accepted(parsed, dedupe, on_bad).select(*RECORD_ID, "account", "name", "amount", "txn_time")
     return [
-        start_file_sink(accepted, f"{work}/transactions", _cp(work, "transactions"),
-                        available_now=available_now, interval=interval,
-                        partitions=state_partitions),
-        start_file_sink(_quarantine(parsed, dedupe), f"{work}/quarantine", _cp(work, "quarantine"),
-                        available_now=available_now, interval=interval,
-                        partitions=state_partitions),
+        start_records(accepted, f"{work}/transactions", _cp(work, "transactions"),
+                      available_now=available_now, interval=interval,
+                      partitions=state_partitions),
+        *_quarantined(parsed, work, available_now, interval, dedupe, state_partitions, on_bad),
     ]
 
 
@@ -283,98 +327,27 @@ def start_account_balance(spark: SparkSession, source: Source, work: str, availa
                           interval: str | None = None, max_files: int | None = None,
                           dedupe: bool = True,
                           state_partitions: int | None = None,
-                          compact_every: int | None = None) -> list[StreamingQuery]:
+                          compact_every: int | None = None, sink: Sink | None = None,
+                          on_bad: str = QUARANTINE) -> list[StreamingQuery]:
     """Folds accepted transactions into balances held in state; each changed
-    account's ``{amount, time}`` record is published to ``work/balances``
-    keyed by account, and rejects go to ``work/quarantine``."""
-    parsed = _parsed(spark, source, max_files)
-    accepted = _once(parsed.where(F.col("reason").isNull()), dedupe)
+    account's ``{amount, time}`` record is published to ``sink``
+    (``work/balances``) keyed by account."""
+    parsed = parsed_transactions(spark, source, max_files)
+    accepted = _accepted(parsed, dedupe, on_bad)
     bal = accepted.groupBy("account").agg(F.sum("amount").cast(BALANCE_TYPE).alias("balance"),
                                           F.max_by("txn_time", "offset").alias("last_time"))
     return [
-        start_changelog(bal, f"{work}/balances", _cp(work, "balances"),
+        start_changelog(bal, sink or f"{work}/balances", _cp(work, "balances"),
                         shape=lambda b: b.select(utf8_bytes("account").alias("key"),
                                                  utf8_bytes(balance_json(F.col("balance"), F.col("last_time")))
                                                  .alias("value"), "account", "balance", "last_time"),
                         available_now=available_now, interval=interval,
                         partitions=state_partitions, compact_every=compact_every,
                         view=(["account"], ["balance", "last_time"])),
-        start_file_sink(_quarantine(parsed, dedupe), f"{work}/quarantine", _cp(work, "quarantine"),
-                        available_now=available_now, interval=interval,
-                        partitions=state_partitions),
+        *_quarantined(parsed, work, available_now, interval, dedupe, state_partitions, on_bad),
     ]
 
 
-BALANCE_CHANGELOG = f"partition int, offset long, account string, balance {BALANCE_TYPE}, last_time timestamp_ntz"
-
-
-def _balance_changelog_writer(spark: SparkSession, work: str, range_width: int):
-    """Per micro-batch: running balances within the batch (per account and
-    offset range, with carries), shifted by each account's balance before the
-    batch, appended to ``work/changelog``; the batch's closing balances are
-    then merged into ``work/_balances`` under the batch id, once."""
-    root = f"{work}/_balances"
-    zero = F.lit(0).cast(BALANCE_TYPE)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        load_id = f"batch-{batch_id:012d}"
-        opening = tables.before(spark, root, load_id)
-        ranged = ordered.offset_ranges(batch.select(*RECORD_ID, "account", "amount", "txn_time"), range_width)
-        run = ordered.running_total(ranged, ["account"], ["partition", "offset"], "amount", "run", zero=zero)
-        if opening is not None:
-            run = run.join(opening.select("account", F.col("balance").alias("_open")), "account", "left")
-        else:
-            run = run.withColumn("_open", zero)
-        rows = run.select(*RECORD_ID, "account", (F.col("run") + F.coalesce("_open", zero)).cast(BALANCE_TYPE)
-                          .alias("balance"), F.col("txn_time").alias("last_time")).persist()
-        publish_batch(rows, f"{work}/changelog", batch_id)
-        closing = rows.groupBy("account").agg(F.max_by("balance", F.struct(*RECORD_ID)).alias("balance"))
-
-        def upsert(stored: DataFrame | None, new: DataFrame) -> DataFrame:
-            if stored is None:
-                return new
-            kept = stored.join(new.select("account"), "account", "left_anti")
-            return kept.unionByName(new)
-        tables.merge(spark, root, closing, load_id, upsert)
-        rows.unpersist()
-    return write
-
-
-def start_balance_changelog(spark: SparkSession, source: Source, work: str, available_now: bool = True,
-                            interval: str | None = None, max_files: int | None = None,
-                            dedupe: bool = True, range_width: int = ordered.DEFAULT_RANGE_ROWS,
-                            state_partitions: int | None = None) -> StreamingQuery:
-    """Publishes, for every accepted transaction, the balance its account
-    reaches (one output per input record) to ``work/changelog``, exactly
-    once as read through :func:`balance_changelog_view`. Each micro-batch is
-    folded with the same balanced running sums as the batch job; the
-    opening balances come from a stored table updated once per batch id, so
-    a replayed batch starts from the same balances and writes the same rows.
-    Micro-batches must follow offset order within each log partition."""
-    accepted = _once(_parsed(spark, source, max_files).where(F.col("reason").isNull()), dedupe)
-    open_changelog(spark.createDataFrame([], BALANCE_CHANGELOG), f"{work}/changelog")
-    writer = (accepted.writeStream.outputMode("append").option("checkpointLocation", _cp(work, "changelog"))
-              .foreachBatch(_balance_changelog_writer(spark, work, range_width))
-              .trigger(**trigger_options(available_now, interval)))
-    with state_partitions_for(spark, state_partitions):
-        return writer.start()
-
-
-def balance_changelog_view(spark: SparkSession, work: str) -> DataFrame:
-    """The published per-transaction balances, each once:
-    ``partition, offset, account, balance, last_time``."""
-    log = spark.read.parquet(f"{work}/changelog")
-    return log.select(*RECORD_ID, "account", "balance", "last_time")
-
-
-def account_balance_changelog_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """The per-transaction balance changelog published by a stream:
-    ``partition, offset, account, balance, last_time``."""
-    work = work_dir or run_dir(spark, "balance-changelog-stream")
-    finish(start_balance_changelog(spark, table_path(tables_dir, TXN_TABLE), work))
-    return balance_changelog_view(spark, work)
-
-
 def balances_view(spark: SparkSession, work: str) -> DataFrame:
     """Current balances: ``account, balance, last_time``."""
     return current_view(spark, f"{work}/balances", ["account"], ["balance", "last_time"])
@@ -418,3 +391,59 @@ def changelog_per_batch(spark: SparkSession, tables_dir: str, work_dir: str | No
         F.lit("account_balance").alias("job"), BATCH_ID, F.col("account").alias("key"),
         utf8_text("value").alias("value"))
     return words.unionByName(colours).unionByName(bal)
+
+
+# Between topics -------------------------------------------------------------
+
+class Topics(NamedTuple):
+    """Names of the topics that the three jobs read and publish to."""
+
+    text: str = TEXT_TABLE
+    word_counts: str = "word-counts"
+    choices: str = CHOICE_TABLE
+    pairs: str = "choices-by-user"
+    colour_counts: str = "colour-counts"
+    transactions: str = TXN_TABLE
+    balances: str = "balances"
+
+
+def kafka_topics(options: dict) -> tuple[Callable[[str], Source], Callable[[str], Sink]]:
+    """How to read and to publish to a Kafka topic by its name. ``options``
+    hold for both (``kafka.bootstrap.servers``)."""
+    return lambda topic: {**options, "subscribe": topic}, lambda topic: {**options, "topic": topic}
+
+
+def start_between_topics(spark: SparkSession, source: Callable[[str], Source], sink: Callable[[str], Sink], work: str,
+                         topics: Topics = Topics(), available_now: bool = True, **options) -> list[StreamingQuery]:
+    """Starts the word, colour and balance jobs between topics. ``source`` and
+    ``sink`` give a topic's source and sink by its name, as
+    :func:`kafka_topics` does. ``options`` go to the first stage of each job.
+    Checkpoints and quarantined records stay in ``work``."""
+    options = {"available_now": available_now, **options}
+    first = [
+        *start_word_count(spark, source(topics.text), f"{work}/words", sink=sink(topics.word_counts), **options),
+        *start_account_balance(spark, source(topics.transactions), f"{work}/balances", sink=sink(topics.balances),
+                               **options),
+        *start_choice_pairs(spark, source(topics.choices), f"{work}/colours", sink=sink(topics.pairs), **options),
+    ]
+    if available_now:
+        finish(*first)  # the second stage reads what the first one published
+    return [*first, start_favourite_count(spark, source(topics.pairs), f"{work}/colours", available_now=available_now,
+                                          sink=sink(topics.colour_counts))]
+
+
+def jobs_between_topics(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Runs all three jobs over the log tables and returns the records on
+    their output topics, which are folders here: ``topic, batch_id, key,
+    value``."""
+    work = work_dir or run_dir(spark, "jobs-between-topics")
+    topics = Topics()
+    given = (topics.text, topics.choices, topics.transactions)
+
+    def folder(topic: str) -> str:
+        return f"{work}/topics/{topic}"
+    finish(*start_between_topics(spark, lambda t: table_path(tables_dir, t) if t in given else folder(t), folder, work,
+                                 topics))
+    logs = [read_changelog(spark, folder(t)).select(F.lit(t).alias("topic"), BATCH_ID, "key", "value")
+            for t in (topics.word_counts, topics.colour_counts, topics.balances)]
+    return logs[0].unionByName(logs[1]).unionByName(logs[2])

@@ -5,14 +5,24 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+from typing import NamedTuple
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logfold.sources import tables
+from logfold.sources.sinks import publish
 
 BATCH_ID = "batch_id"
 
+Sink = str | dict | Callable[[DataFrame, int], None]
+"""Where a stream publishes its records: a folder, options of the Kafka sink
+(such as ``topic``), or a function of a micro-batch's records and its id. A
+folder gets every record once. After a crash, a topic or function may be given
+the same micro-batch again, with the same id."""
+
 
 def trigger_options(available_now: bool, interval: str | None) -> dict:
     """``availableNow`` processes what the source holds and stops; otherwise
@@ -37,64 +47,87 @@ def state_partitions(spark: SparkSession, n: int | None = None) -> Iterator[int]
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
-def start_file_sink(df: DataFrame, path: str, checkpoint: str, name: str | None = None,
-                    available_now: bool = True, interval: str | None = None,
-                    partitions: int | None = None) -> StreamingQuery:
-    """Appends a stream to a Parquet folder, exactly once per micro-batch."""
-    writer = (df.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).trigger(**trigger_options(available_now, interval)))
-    if name:
-        writer = writer.queryName(name)
+def _sender(sink: dict | Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    if callable(sink):
+        return sink
+    return lambda records, batch_id: publish(records, "", "kafka", sink)
+
+
+def start_records(df: DataFrame, sink: Sink, checkpoint: str, available_now: bool = True,
+                  interval: str | None = None, partitions: int | None = None,
+                  order: Sequence[str] = ()) -> StreamingQuery:
+    """Publishes the rows of a stream as they come. Into a folder they are
+    appended as Parquet. A topic or function gets the rows of one ``key``
+    together and sorted by ``order``, so that a topic keeps that order."""
+    writer = (df.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+              .trigger(**trigger_options(available_now, interval)))
+    if isinstance(sink, str):
+        writer = writer.format("parquet").option("path", sink)
+    else:
+        send = _sender(sink)
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            send(batch.repartition("key").sortWithinPartitions("key", *order) if order else batch, batch_id)
+        writer = writer.foreachBatch(write)
     with state_partitions(df.sparkSession, partitions):
-        return writer.start(path)
+        return writer.start()
 
 
 def open_changelog(rows: DataFrame, path: str) -> None:
     """Makes ``path`` a changelog with the columns of ``rows`` and no batches,
     so that it can be read before, or without, anything to publish."""
-    rows.limit(0).write.mode("ignore").parquet(f"{path}/{BATCH_ID}=-1")
+    rows.limit(0).write.mode("ignore").parquet(_batch_path(path, -1))
+
+
+def _batch_path(path: str, batch_id: int) -> str:
+    return f"{path}/{BATCH_ID}={batch_id}"
 
 
 def publish_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Adds a micro-batch to a changelog, in a folder of its own. A replayed
     batch has the same rows; only those that the first run did not get to
     publish are added, so readers of the folder see each row once."""
-    rows = rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
-    there = read_changelog(rows.sparkSession, path).where(F.col(BATCH_ID) == batch_id)
-    if not there.isEmpty():
-        rows = rows.exceptAll(there.select(*rows.columns))
-    rows.write.mode("append").partitionBy(BATCH_ID).parquet(path)
+    folder = _batch_path(path, batch_id)
+    try:
+        there = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+        if not there.isEmpty():
+            rows = rows.exceptAll(there)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    rows.write.mode("append").parquet(folder)
 
 
-def changelog_writer(path: str, shape: Callable[[DataFrame], DataFrame] | None = None,
+def changelog_writer(sink: Sink, shape: Callable[[DataFrame], DataFrame] | None = None,
                      compact_every: int | None = None, view: tuple[Sequence[str], Sequence[str]] | None = None):
-    """A ``foreachBatch`` function appending each micro-batch's changed rows
-    to ``path``, in a folder per batch id (``batch_id=N``) so that readers
-    of recent batches prune older ones. With ``compact_every`` and ``view``
-    (key columns, value columns), every that many batches the changelog is
+    """A ``foreachBatch`` function publishing each micro-batch's changed rows
+    to ``sink``. A folder gets one folder per batch id (``batch_id=N``) so that
+    readers of recent batches prune older ones. With ``compact_every`` and
+    ``view`` (key columns, value columns), every that many batches a folder is
     folded into its snapshot (see :func:`compact`)."""
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = shape(batch) if shape else batch
-        publish_batch(rows, path, batch_id)
+        if not isinstance(sink, str):
+            _sender(sink)(rows, batch_id)
+            return
+        publish_batch(rows, sink, batch_id)
         if compact_every and view and (batch_id + 1) % compact_every == 0:
-            compact(batch.sparkSession, path, *view)
+            compact(batch.sparkSession, sink, *view)
     return write
 
 
-def start_changelog(df: DataFrame, path: str, checkpoint: str, shape: Callable[[DataFrame], DataFrame] | None = None,
-                    name: str | None = None, available_now: bool = True,
-                    interval: str | None = None, partitions: int | None = None,
+def start_changelog(df: DataFrame, sink: Sink, checkpoint: str, shape: Callable[[DataFrame], DataFrame] | None = None,
+                    available_now: bool = True, interval: str | None = None, partitions: int | None = None,
                     compact_every: int | None = None,
                     view: tuple[Sequence[str], Sequence[str]] | None = None) -> StreamingQuery:
-    """Runs an update-mode aggregate and appends its changelog to ``path``,
-    compacting it every ``compact_every`` batches when given."""
-    empty = df.sparkSession.createDataFrame([], df.schema)
-    open_changelog(shape(empty) if shape else empty, path)
+    """Runs an update-mode aggregate and publishes its changelog to ``sink``,
+    compacting a folder every ``compact_every`` batches when given."""
+    if isinstance(sink, str):
+        empty = df.sparkSession.createDataFrame([], df.schema)
+        open_changelog(shape(empty) if shape else empty, sink)
     writer = (df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(changelog_writer(path, shape, compact_every, view))
+              .foreachBatch(changelog_writer(sink, shape, compact_every, view))
               .trigger(**trigger_options(available_now, interval)))
-    if name:
-        writer = writer.queryName(name)
     with state_partitions(df.sparkSession, partitions):
         return writer.start()
 
@@ -161,3 +194,43 @@ def read_state(spark: SparkSession, checkpoint: str, operator_id: int = 0) -> Da
     as of the last committed micro-batch (``key`` and ``value`` structs)."""
     return (spark.read.format("statestore").option("operatorId", str(operator_id))
             .load(checkpoint).select("key", "value"))
+
+
+class StoredValues(NamedTuple):
+    """The newest values of each key of a stream, kept in a folder.
+
+    A micro-batch adds only the keys it changed. Every ``compact_every``
+    batches these are folded into a snapshot, so finding a value takes the
+    snapshot and the few batches after it, however long the stream has run.
+    """
+
+    path: str
+    key: str
+    values: tuple[str, ...]
+    compact_every: int = 50
+
+    def open(self, spark: SparkSession, schema: str) -> None:
+        """Makes the folder readable before anything is stored."""
+        open_changelog(spark.createDataFrame([], schema), self.path)
+
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """Keys and values as they were when ``batch_id`` began, also for a
+        batch that is replayed."""
+        stored = tables.current(spark, _snapshot_root(self.path))
+        upto = -1 if stored is None else _covered(stored)
+        folders = [_batch_path(self.path, n) for n in (-1, *range(upto + 1, batch_id))]
+        rows = (spark.read.option("basePath", self.path).parquet(*folders)
+                .withColumn(BATCH_ID, F.col(BATCH_ID).cast("bigint")))
+        if stored is not None:
+            rows = rows.unionByName(stored)
+        newest = latest_per_key(rows, [self.key], self.values, keep_batch=True)
+        if batch_id - upto > self.compact_every:
+            # Batches before this one are done for good, so a snapshot may hold them.
+            newest = newest.withColumn(BATCH_ID, F.lit(batch_id - 1).cast("bigint"))
+            newest = tables.merge(spark, _snapshot_root(self.path), newest, f"up-to-batch-{batch_id - 1}",
+                                  lambda old, new: new)
+        return newest.select(self.key, *self.values)
+
+    def update(self, rows: DataFrame, batch_id: int) -> None:
+        """Stores the values that a micro-batch closes with."""
+        publish_batch(rows.select(self.key, *self.values), self.path, batch_id)

@@ -6,6 +6,8 @@ enters the new one. Spark's streaming aggregates cannot retract, so this
 runs in ``applyInPandasWithState``: per key the state keeps the order key
 of the last applied record and the current value, and the operator emits
 signed ``(group, delta)`` rows that a streaming ``sum`` turns into counts.
+A key's rows are read in chunks, of which only the last record and the
+different values stay in memory, so a very active key needs no more than others.
 """
 
 from __future__ import annotations
@@ -20,40 +22,35 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 def _regroup(order: Sequence[str], value: str):
     def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        seqs = list(zip(*(rows[c].tolist() for c in order)))
-        values = [None if v is None or v != v else v for v in rows[value].tolist()]
-        if state.exists:
-            *last, current = state.get
-            last = tuple(last)
-        else:
-            last, current = None, None
-        groups, deltas = [], []
-        for seq, v in sorted(zip(seqs, values), key=lambda r: r[0]):
-            if last is not None and seq <= last:
-                # A copy or an older record: already applied or superseded.
-                # A zero keeps its group listed among the groups ever held.
-                if v is not None:
-                    groups.append(v)
-                    deltas.append(0)
-                continue
-            if current is not None:
-                groups.append(current)
-                deltas.append(-1)
-            if v is not None:
-                groups.append(v)
-                deltas.append(1)
-            current, last = v, seq
+        *last, before = state.get if state.exists else (None,)
+        last, current = tuple(last), before
+        held = set()
+        for rows in batches:
+            places = zip(*(rows[c].tolist() for c in order))
+            values = [None if v is None or v != v else v for v in rows[value].tolist()]
+            held.update(values)
+            place, newest = max(zip(places, values), key=lambda row: row[0])
+            # Otherwise a copy or an older record: already applied or superseded.
+            if not last or place > last:
+                last, current = place, newest
         state.update((*last, current))
-        yield pd.DataFrame({"grp": pd.Series(groups, dtype=object), "delta": pd.Series(deltas, dtype="int32")})
+        held.discard(None)
+        # A zero keeps a group listed among those ever held.
+        changes = dict.fromkeys(held, 0)
+        if before is not None:
+            changes[before] = changes.get(before, 0) - 1
+        if current is not None:
+            changes[current] = changes.get(current, 0) + 1
+        yield pd.DataFrame({"grp": pd.Series(list(changes), dtype=object),
+                            "delta": pd.Series(list(changes.values()), dtype="int32")})
     return fold
 
 
 def regroup_stream(df: DataFrame, key: str, value: str, order: Sequence[str]) -> DataFrame:
-    """Signed group changes ``grp, delta`` of a keyed stream of values, in
-    ``order`` per key (integer columns). A null value deletes the key. Rows
-    whose order is not after the key's last applied one are not applied."""
+    """Net group changes ``grp, delta`` of a keyed stream of values, per key
+    and micro-batch. The value last in ``order`` (integer columns) counts; a
+    null deletes the key. Rows whose order is not after the key's last applied
+    one are not applied."""
     fields = ", ".join(f"{c} bigint" for c in order)
     state_schema = f"{fields}, current string"
     return (df.select(key, *[F.col(c).cast("bigint").alias(c) for c in order], value)

@@ -2,9 +2,11 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
+
 from logfold.plans import balances, choices, upserts, words
 from logfold.sources.logs import LOG_SCHEMA, read_log_stream
-from logfold.streaming import jobs
+from logfold.streaming import jobs, per_record
 from logfold.streaming.runner import finish, read_changelog
 from tests import brute
 from tests.logs import T0, log_rows, read_rows, write_log
@@ -162,15 +164,91 @@ def test_per_record_balance_stream_resumes_and_replays(spark, data_root, tmp_pat
     for i, part in enumerate(_segments(rows, 3)):
         # Segments follow offset order within each partition, as a log delivers them.
         _append_segment(spark, source, part)
-        finish(jobs.start_balance_changelog(spark, source, work, range_width=97))
+        finish(per_record.start_balance_changelog(spark, source, work, range_width=97))
         if i == 1:
             _drop_last_commit(f"{work}/_checkpoints/changelog")
-            finish(jobs.start_balance_changelog(spark, source, work, range_width=97))
-    got = jobs.balance_changelog_view(spark, work).collect()
+            finish(per_record.start_balance_changelog(spark, source, work, range_width=97))
+    got = per_record.balance_changelog_view(spark, work).collect()
     assert len(got) == len({(r.partition, r.offset) for r in got})
     assert {tuple(r) for r in got} == {tuple(r) for r in balances.account_balance_changelog(spark, tables).collect()}
 
 
+def test_per_token_and_per_choice_streams_do_not_depend_on_cuts(spark, data_root, tmp_path):
+    tables = f"{data_root}/odd"
+    for table, start, plan in (
+            ("text_lines", per_record.start_word_changelog, words.word_count_changelog),
+            ("choice_lines", per_record.start_favourite_changelog, choices.favourite_count_changelog)):
+        rows = sorted(_as_log_rows(read_rows(tables, table)), key=lambda r: (r[3], r[1], r[2]))
+        source, work = str(tmp_path / table), str(tmp_path / f"{table}-work")
+        for i, part in enumerate(_segments(rows, 5)):
+            _append_segment(spark, source, part)
+            finish(start(spark, source, work, rows_per_range=50, compact_every=2))
+            if i in (2, 3):
+                _drop_last_commit(f"{work}/_checkpoints/changelog")
+                finish(start(spark, source, work, rows_per_range=50, compact_every=2))
+        want = plan(spark, tables)
+        log = spark.read.parquet(f"{work}/changelog")
+        assert sorted(log.select(*want.columns).collect()) == sorted(want.collect())
+        one = log.first()
+        assert bytes(one.key).decode() == (one.word if "word" in log.columns else one.colour)
+        assert int.from_bytes(one.value, "big") == one.cnt
+
+
+def test_jobs_publish_to_topics_the_caller_names(spark, data_root, tmp_path):
+    """Topics are functions here that keep what they are given."""
+    tables, topics = f"{data_root}/odd", {}
+
+    def sink(topic):
+        def keep(records, batch_id):
+            topics.setdefault(topic, []).extend((batch_id, bytes(r.key), bytes(r.value)) for r in records.collect())
+        return str(tmp_path / topic) if topic == "pairs" else keep
+
+    def source(topic):
+        return str(tmp_path / topic) if topic == "pairs" else f"{tables}/{topic}.parquet"
+    names = jobs.Topics(pairs="pairs", word_counts="w", colour_counts="c", balances="b")
+    finish(*jobs.start_between_topics(spark, source, sink, str(tmp_path / "work"), names))
+    newest = {t: {k.decode(): v for _, k, v in sorted(rows, key=lambda r: r[0])} for t, rows in topics.items()}
+    assert {k: int.from_bytes(v, "big") for k, v in newest["w"].items()} == \
+        {r.word: r.cnt for r in words.word_count(spark, tables).collect()}
+    assert {k: int.from_bytes(v, "big") for k, v in newest["c"].items()} == \
+        {r.colour: r.cnt for r in choices.favourite_count(spark, tables).collect()}
+    assert newest["b"].keys() == {r.account for r in balances.account_balance(spark, tables).collect()}
+    read, publish = jobs.kafka_topics({"kafka.bootstrap.servers": "broker:9092"})
+    assert read("x")["subscribe"] == publish("x")["topic"] == "x"
+
+
+def test_colours_are_counted_from_a_topic_keyed_by_user(spark, tmp_path):
+    # Made-up choices; the topic's times are those of publishing and may be equal.
+    source, work = str(tmp_path / "topic"), str(tmp_path / "work")
+    pairs = [("mira", "green"), ("odo", "green"), ("mira", "red"), ("mira", "blue")]
+    _append_segment(spark, source, [("pairs", 0, i, T0, bytearray(u.encode()), bytearray(c.encode()))
+                                    for i, (u, c) in enumerate(pairs)])
+    finish(jobs.start_favourite_count(spark, read_log_stream(spark, source), work))
+    assert {r.colour: r.cnt for r in jobs.colour_counts_view(spark, work).collect()} == \
+        {"green": 1, "red": 0, "blue": 1}
+
+
+@pytest.mark.parametrize("start, good, bad, reason", [
+    (jobs.start_word_count, "a b", None, "null_value"),
+    (jobs.start_choice_pairs, "u,red", "u,", "missing_field"),
+    (jobs.start_account_balance, '{"amount":1}', '{"amount":"x"}', "bad_amount"),
+    (jobs.start_transactions_ingest, '{"amount":1}', '{"amount":1', "malformed"),
+])
+def test_jobs_can_stop_at_a_bad_record(spark, tmp_path, start, good, bad, reason):
+    """The records are made up; the fourth one is bad."""
+    source = str(tmp_path / "log")
+    _append_segment(spark, source, [("t", 2, i, T0, bytearray(b"k"), None if v is None else bytearray(v.encode()))
+                                    for i, v in enumerate([good, good, good])])
+    finish(*start(spark, source, str(tmp_path / "stop"), on_bad=jobs.STOP))
+    _append_segment(spark, source, [("t", 2, 3, T0, bytearray(b"k"), None if bad is None else bytearray(bad.encode()))])
+    with pytest.raises(Exception, match=f"{reason} at partition 2, offset 3"):
+        finish(*start(spark, source, str(tmp_path / "stop"), on_bad=jobs.STOP))
+    finish(*start(spark, source, str(tmp_path / "aside")))
+    assert [r.reason for r in spark.read.parquet(str(tmp_path / "aside" / "quarantine")).collect()] == [reason]
+    with pytest.raises(ValueError):
+        start(spark, source, str(tmp_path / "x"), on_bad="ignore")
+
+
 def test_compacted_changelog_gives_the_same_view(spark, data_root, tmp_path):
     from logfold.streaming.runner import compact
     tables = f"{data_root}/odd"
