@@ -10,13 +10,16 @@ one log partition and apply in offset order. Payloads are read by
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timezone
+from decimal import Context, Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logfold.functions.text import utf8_text
 from logfold.operators import ordered
+from logfold.operators.folds import fold_in_order
 from logfold.operators.tables import count_by_key
 from logfold.operators.transactions import (BALANCE_TYPE, balance_json, balances,
                                             parse_json_transactions, transaction_json)
@@ -150,6 +153,36 @@ def balance_low_point(spark: SparkSession, tables_dir: str,
                       F.col("low_at").alias("low_offset"))
 
 
+_EXACT = Context(prec=60)
+
+
+def stays_covered(balance: Decimal, amount: Decimal) -> bool:
+    """Whether an account has enough for a transaction."""
+    return _EXACT.add(balance, amount) >= 0
+
+
+def guarded_balance(spark: SparkSession, tables_dir: str, start: Decimal = Decimal(0),
+                    applies: Callable[[Decimal, Decimal], bool] = stays_covered) -> DataFrame:
+    """Balances of accounts whose transactions may be declined: ``account,
+    balance, applied_cnt, declined_cnt, declined_sum``.
+
+    Each account begins with ``start``. Its transactions come in offset order,
+    and ``applies(balance, amount)`` decides about each: it changes the balance
+    or is declined. By default, accounts can't be overdrawn. A decision depends
+    on all earlier ones, so an account's transactions pass through one task,
+    which holds no more than the balance so far.
+    """
+    def step(state: tuple, row: tuple) -> tuple:
+        balance, applied, declined, refused = state
+        if applies(balance, row[0]):
+            return _EXACT.add(balance, row[0]), applied + 1, declined, refused
+        return balance, applied, declined + 1, _EXACT.add(refused, row[0])
+
+    txns = accepted_transactions(spark, tables_dir)
+    return fold_in_order(txns, "account", ["offset"], ["amount"], (start, 0, 0, Decimal(0)), step,
+                         f"balance {BALANCE_TYPE}, applied_cnt long, declined_cnt long, declined_sum {BALANCE_TYPE}")
+
+
 def balance_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Final balances as keyed records ``key = account``,
     ``value = {"amount", "time"}`` (time to the millisecond), written to a

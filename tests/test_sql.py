@@ -28,6 +28,7 @@ CASES = {
     "transactions_from_text": (text_export.transactions_from_text, text_export.TRANSACTIONS_FROM_TEXT_SQL),
     "text_account_balance": (text_export.text_account_balance, text_export.TEXT_ACCOUNT_BALANCE_SQL),
     "partition_offsets": (audit.partition_offsets, audit.PARTITION_OFFSETS_SQL),
+    "stop_on_bad_record": (audit.stop_on_bad_record, audit.STOP_ON_BAD_RECORD_SQL),
 }
 
 TABLES = ("text_lines", "choice_lines", "colour_updates", "txn_records", "txn_text_rows")

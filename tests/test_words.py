@@ -1,8 +1,12 @@
+import collections
+
 import pytest
+from pyspark.sql import functions as F
 
+from logfold.functions.text import split_tokens
 from logfold.plans import words
 from tests import brute
-from tests.logs import log_rows, read_rows, write_log
+from tests.logs import log_rows, read_rows, text, write_log
 
 # Sample lines made up for the word-count tests.
 LINE_A = "a heron waits and waits by the slow river"
@@ -88,3 +92,17 @@ def test_approximate_summaries_meet_their_bounds(spark, given_tables):
     heavy = {r.word: r.est_cnt for r in words.heavy_words_approx(spark, given_tables).collect()}
     assert all(w in heavy for w, c in counts.items() if c >= 0.001 * n)
     assert all(counts[w] >= 0.0005 * n and abs(e - counts[w]) <= 0.0005 * n for w, e in heavy.items())
+
+
+def test_phrases_are_counted_by_the_callers_rule(spark, given_tables):
+    want, long_words = collections.Counter(), collections.Counter()
+    for r in brute.arrival(read_rows(given_tables, "text_lines")):
+        if r["value"] is not None:
+            line = brute.split(text(r["value"]).lower(), " ")
+            want.update(zip(line, line[1:]))
+            long_words.update(w for w in line if len(w) > 9)
+    got = words.phrase_count(spark, given_tables).collect()
+    assert {(r.first_word, r.second_word): r.cnt for r in got} == want and len(got) == len(want)
+    rule = F.transform(F.filter(split_tokens(F.lower("value_text")), lambda w: F.length(w) > 9),
+                       lambda w: F.struct(w.alias("long_word")))
+    assert {r.long_word: r.cnt for r in words.phrase_count(spark, given_tables, rule).collect()} == long_words
