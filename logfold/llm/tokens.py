@@ -11,8 +11,9 @@ from types import ModuleType
 #: Appended to every document.
 END_OF_DOCUMENT = 2
 
-_REMEMBERED = 500_000
+_REMEMBERED, _LONGEST_REMEMBERED = 500_000, 64
 _SPACE_RUN = re.compile(r"\s\s")
+_ONE_BREAK = re.compile(r"\S+\n\S+")
 _WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -22,7 +23,8 @@ class WordEncoder(dict):
     The vocabularies used here never join characters across a single space
     between two visible characters, so a text's ids are those of its words,
     each but the first with its leading space. Words repeat far more often
-    than texts. What is remembered is bounded: a full memory starts anew.
+    than texts. What is remembered is bounded: long words are not, and a full
+    memory starts anew.
     """
 
     def __init__(self, path: str) -> None:
@@ -30,26 +32,62 @@ class WordEncoder(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.full_stop, self.comma = self.ids("."), self.ids(",")
+        self.mark, self.letters = self._letters()
+        self.plain = re.compile(f"[{''.join(map(chr, self.letters))}]+") if self.letters else re.compile("(?!)")
 
-    def ids(self, text: str) -> bytes:
-        numbers = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids)
+    def _pieces(self, text: str) -> list[str]:
+        """What the tokenizer gives its model for a text."""
+        if self.tokenizer.normalizer is not None:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        if self.tokenizer.pre_tokenizer is None:
+            return []
+        return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    def _letters(self) -> tuple[str, dict[int, str]]:
+        """What the model is given for a word of Latin letters after a space:
+        what stands in front of it, and what each letter becomes."""
+        mark = "".join(self._pieces(" a")).removesuffix("a")
+        letters = {}
+        for c in map(chr, range(0x250)):
+            pieces = self._pieces(f" {c}") if c.isalpha() else []
+            if len(pieces) == 1 and pieces[0].startswith(mark):
+                letters[ord(c)] = pieces[0].removeprefix(mark)
+        word = "".join(map(chr, letters))
+        return mark, letters if self._pieces(f" {word}") == [mark + word.translate(letters)] else {}
+
+    @staticmethod
+    def _bytes(numbers: list[int]) -> bytes:
+        packed = array("I", numbers)
         if sys.byteorder == "big":
-            numbers.byteswap()
-        return numbers.tobytes()
+            packed.byteswap()
+        return packed.tobytes()
+
+    def ids(self, text: str) -> bytes:
+        return self._bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= _REMEMBERED:
             self.clear()
+        last = word[-2:-1]
+        if self.plain.fullmatch(word):
+            # The steps before the model change nothing else, and take most of the time.
+            ids = self._bytes([t.id for t in self.tokenizer.model.tokenize(self.mark + word.translate(self.letters))])
         # A mark right after a letter never joins it.
-        if word[-1:] == "," and word[-2:-1].isalpha():
+        elif word[-1:] == "," and self.plain.fullmatch(last):
             ids = self[word[:-1]] + self.comma
-        elif word[-1:] == "." and word[-2:-1].isalpha():
+        elif word[-1:] == "." and self.plain.fullmatch(last):
             ids = self[word[:-1]] + self.full_stop
+        elif word[:1] == "\n":
+            ids = self.ids(word)
+        elif _ONE_BREAK.fullmatch(word):
+            # Nor does a single line break join what is before it. No word starts with one, so this key is free.
+            before, after = word.split("\n")
+            ids = self[before] + self[f"\n{after}"]
         else:
             ids = self.ids(" " + word)
-        self[word] = ids
+        if len(word) <= _LONGEST_REMEMBERED:
+            self[word] = ids
         return ids
 
     def document(self, text: str | None) -> bytes:
