@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logfold.llm.graph import staged
 from logfold.llm.tokens import word_encoder
 
 PIECES_PER_GROUP = 65_536
@@ -54,6 +55,9 @@ def pack(items: DataFrame, capacity: int = 1024, group_rows: int = PIECES_PER_GR
     a new sequence is opened only when nothing open has room. A group ends
     with a few dozen sequences not quite full, whatever the size of the
     input. Repeated rows are packed as often as they occur.
+
+    A task holds the rows of a whole group, so leave wide columns out and join
+    them back by the rows' keys, as :func:`pack_pieces` does.
     """
     items = items.drop("sequence_id", "offset")
     groups = items.count() // group_rows + 1
@@ -63,11 +67,18 @@ def pack(items: DataFrame, capacity: int = 1024, group_rows: int = PIECES_PER_GR
 
     def place(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         sequence, offset = sum_of_squares(group.length.to_numpy(np.int64), capacity)
-        group = group.drop(columns="packing_group")
         return group.assign(sequence_id=(key[0] << 32) + sequence, offset=offset)
 
-    dealt = items.withColumn("packing_group", F.pmod(F.xxhash64(*names), F.lit(groups)))
-    return dealt.groupBy("packing_group").applyInPandas(place, schema)
+    return items.groupBy(F.pmod(F.xxhash64(*names), F.lit(groups))).applyInPandas(place, schema)
+
+
+def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
+    """:func:`pack` for :func:`pieces` with their ``tokens``. The pieces are
+    stored first, packed by their lengths alone, and then joined with their
+    places, so packing tasks never hold tokens."""
+    stored = staged(pieces.withColumn("stored_id", F.monotonically_increasing_id()), "pieces")
+    placed = pack(stored.select("stored_id", "length"), capacity).drop("length")
+    return stored.drop("sequence_id", "offset").join(placed, "stored_id").drop("stored_id")
 
 
 def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
