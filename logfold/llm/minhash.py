@@ -11,7 +11,6 @@ misses none.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -62,12 +61,17 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return value[np.searchsorted(filled, np.arange(REGISTERS)) % len(filled)].astype("<u2")
 
 
-@cache
+#: Per percentage. Workers get it with the functions that use it and fill their own.
+_SIZE_RANGES: dict[int, list[tuple[int, int, int, np.ndarray]]] = {}
+
+
 def _size_ranges(percent: int) -> list[tuple[int, int, int, np.ndarray]]:
     """Ranges of sizes of small sets: the smallest and largest size, in how
     many shingles two linked sets can differ if the larger one is in the range,
     and where the parts of the hash range start that such sets are compared by.
     A set can be linked with larger ones of its own range and the next."""
+    if percent in _SIZE_RANGES:
+        return _SIZE_RANGES[percent]
     ranges, low = [], 1
     while low <= SMALL_SET:
         high = min(low * 100 // percent, SMALL_SET)
@@ -76,6 +80,7 @@ def _size_ranges(percent: int) -> list[tuple[int, int, int, np.ndarray]]:
         parts = differences + 4 + differences // 5
         ranges.append((low, high, differences, np.array([(k << 64) // parts for k in range(parts)], np.uint64)))
         low = high + 1
+    _SIZE_RANGES[percent] = ranges
     return ranges
 
 
@@ -125,8 +130,9 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     nothing, and so is a row without an id, which is kept.
 
     Documents of equal sets are one from the start. Members of a band's bucket
-    are first compared with one of them, drawn at random for each bucket, which
-    joins even a large group of loosely similar texts; only members that this
+    are first compared with one of them, the first in an order drawn at random
+    for all buckets at once, so that a large group meets few different ones in
+    all its buckets; only members that this
     leaves in different groups are compared with each other, in blocks, and
     tasks return the links that join groups instead of pairs. Every link
     is confirmed on the full sets, and no bucket is cut short. Sets of up to 250
@@ -147,7 +153,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     bands = classes.where(F.col("n_shingles") >= smallest).mapInPandas(_banded(percent), "id long, bucket long")
     spread = bands.groupBy("bucket").agg(
         F.min("id").alias("first"), F.max("id").alias("last"),
-        F.min_by("id", F.xxhash64("id", "bucket")).alias("other")).where("first < last").drop("first", "last")
+        F.min_by("id", F.xxhash64("id")).alias("other")).where("first < last").drop("first", "last")
     members = staged(bands.join(spread, "bucket"), "buckets")
 
     tried = _pairs(members)
