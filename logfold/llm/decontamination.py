@@ -156,12 +156,10 @@ def overlaps(documents: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
 
 
 def _match(documents: DataFrame, columns: list[str], automaton: SuffixAutomaton) -> DataFrame:
-    sent = documents.sparkSession.sparkContext.broadcast(automaton)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.select(
         *(f"`{c}`" for c in columns)).schema)
 
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        automaton = sent.value
         known = np.array(sorted(automaton.words), np.uint64)
         number = np.array([automaton.words[int(h)] for h in known], np.int64)
         shortest = min((size for found in automaton.found for size in found), default=automaton.window)

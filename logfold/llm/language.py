@@ -102,11 +102,10 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     nothing else. A text that is null or has no letter is ``und``, score 0."""
     documents = documents.drop("lang_pred", "lang_score")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
-    sent = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            language, share = sent.value.predict(batch.text.tolist())
+            language, share = model.predict(batch.text.tolist())
             yield batch.assign(lang_pred=language, lang_score=share)
 
     return documents.mapInPandas(run, f"{schema}, lang_pred string, lang_score double")

@@ -6,13 +6,14 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
 
 import corpus_pipeline
 from logfold.llm import (decontamination, embeddings, graph, language, minhash, packing, quality, sharding, substrings,
-                         token_files, toxicity)
+                         token_files, tokens, toxicity)
 from logfold.llm.text import Words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -48,11 +49,15 @@ def tokenizer(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def ids(name, text):
+@cache
+def encoder_of(name):
     from tokenizers import Tokenizer
 
-    encoder = Tokenizer.from_file(tokenizer(name))
-    encoder.encode_special_tokens = True
+    return Tokenizer.from_file(tokenizer(name))
+
+
+def ids(name, text):
+    encoder = encoder_of(name)
     return np.array([*encoder.encode(text or "", add_special_tokens=False).ids, 2], "<u4").tobytes()
 
 
@@ -71,8 +76,9 @@ def test_rows_are_picked_by_id(spark):
 
 
 def test_packed_pieces_hold_every_token_once(documents, nothing, texts):
-    pieces = packing.pieces(documents, tokenizer("byte_bpe_50k.json"), 64).withColumnRenamed("piece", "offset")
-    rows = packing.pack(pieces, 64).collect()
+    pieces = packing.pieces(documents, tokenizer("byte_bpe_50k.json"), 64).withColumnRenamed("piece", "packing_group")
+    rows = packing.pack_pieces(pieces.withColumn("offset", pieces.start), 64).collect()
+    assert packing.pack(pieces, 64).count() == len(rows)
     used = defaultdict(list)
     for r in rows:
         used[r.sequence_id].append((r.offset, r.length))
@@ -86,6 +92,19 @@ def test_packed_pieces_hold_every_token_once(documents, nothing, texts):
     assert packing.pack(packing.pieces(nothing, tokenizer("byte_bpe_50k.json"))).count() == 0
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_token_ids_are_those_of_a_plain_encode(name):
+    draw = random.Random(8)
+    letters = [chr(c) for c in range(0x24F) if chr(c).isalpha()] + ["\u0130", "\u0915\u093f", "\u09af\u09bc", "\u0958", "\ufb01", "\u1e9e"]
+    texts = [f"{a}, {a}. x{a}, {a}{a}" for a in letters]
+    bits = ["<|endoftext|>", "<|startoftext|>", "Word", "camelCase", "it's", ",", ".", " ", "  ", "\n", "12", "ABC", "\u00a0", "'LL",
+            "e\u0301", "\u2019s", "(a)", "x" * 90, *letters[-6:]]
+    texts += ["".join(draw.choices(bits, k=draw.randrange(1, 14))) for _ in range(4000)]
+    encoder = tokens.WordEncoder(tokenizer(name))
+    for text in texts:
+        assert encoder.document(text) == ids(name, text), text
+
+
 def test_packing_wastes_little():
     lengths = np.random.RandomState(0).randint(1, 1024, 5000)
     sequence, _ = packing.sum_of_squares(lengths, 1024)
