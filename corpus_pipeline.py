@@ -49,7 +49,7 @@ def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pieces of all documents with their tokens and their places in sequences
     of at most 1024 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packing.pack(staged(packing.pieces(docs, tokenizer), "pieces"))
+    return packing.pack_pieces(packing.pieces(docs, tokenizer))
 
 
 STAGES = [
