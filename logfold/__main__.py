@@ -15,8 +15,9 @@ import inspect
 
 from logfold.plans import audit, balances, choices, steps, text_export, upserts, words
 from logfold.streaming import jobs as streams
+from logfold.streaming import per_record
 
-_MODULES = (words, choices, upserts, balances, text_export, audit, steps, streams)
+_MODULES = (words, choices, upserts, balances, text_export, audit, steps, streams, per_record)
 
 
 def available_jobs() -> dict:

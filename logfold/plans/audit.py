@@ -66,7 +66,7 @@ def stop_on_bad_record(spark: SparkSession, tables_dir: str) -> DataFrame:
 COUNT_TOPIC = "word-counts"
 
 
-def publish_counts(spark: SparkSession, tables_dir: str, path: str, cutoff: datetime = LOAD_CUTOFF) -> None:
+def _publish_counts(spark: SparkSession, tables_dir: str, path: str, cutoff: datetime = LOAD_CUTOFF) -> None:
     """Makes a topic of word counts in ``path``, in two loads: text logged
     before ``cutoff``, then the rest. A load publishes every word that occurs in
     it with its count over all loads so far (word bytes, 8-byte count)."""
@@ -96,9 +96,9 @@ def typed_audit(log: DataFrame, kinds: dict[str, str]) -> DataFrame:
 
 def count_topic_audit(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """What a topic of word counts holds, after it was published in two loads
-    (see :func:`publish_counts`): ``load, word, cnt``, a row per record."""
+    (see :func:`_publish_counts`): ``load, word, cnt``, a row per record."""
     path = out_dir or run_dir(spark, "count-topic")
-    publish_counts(spark, tables_dir, path)
+    _publish_counts(spark, tables_dir, path)
     read = typed_audit(spark.read.parquet(path), {COUNT_TOPIC: "long"})
     return read.select(F.col("load").cast("int").alias("load"), F.col("key").alias("word"),
                        F.col("value").cast("bigint").alias("cnt"))
