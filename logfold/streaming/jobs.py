@@ -3,8 +3,8 @@
 ``start_*`` functions start the queries of a job over a source log (a path,
 options of the Kafka source or a streaming DataFrame) and a work folder and
 return them; pass ``available_now=False`` (and an
-``interval``) to keep them running. ``dedupe`` keeps every record id seen in
-state to drop copies, as log dumps hold them; a Kafka source delivers each
+``interval``) to keep them running. ``dedupe`` keeps ranges of the offsets seen
+in state to drop copies, as log dumps hold them; a Kafka source delivers each
 offset once, so pass ``dedupe=False`` there and keep no such state.
 
 ``sink`` says where results go: a folder of the work folder by default, else
@@ -50,7 +50,7 @@ from logfold.session import run_dir
 from logfold.sources.logs import ARRIVAL, RECORD_ID, Source, read_log_stream, table_path
 from logfold.streaming.runner import (BATCH_ID, Sink, current_view, finish, read_changelog, start_changelog,
                                       start_records)
-from logfold.streaming.state import regroup_stream
+from logfold.streaming.state import once_per_record, regroup_stream
 
 PAIRS_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()),
@@ -75,7 +75,7 @@ def _cp(work: str, name: str) -> str:
 
 
 def _once(df: DataFrame, dedupe: bool) -> DataFrame:
-    return df.dropDuplicates(RECORD_ID) if dedupe else df
+    return once_per_record(df) if dedupe else df
 
 
 # Word count --------------------------------------------------------------

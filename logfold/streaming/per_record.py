@@ -34,6 +34,7 @@ from logfold.sources.logs import ARRIVAL, RECORD_ID, Source, read_log_stream, ta
 from logfold.streaming.jobs import parsed_transactions
 from logfold.streaming.runner import (StoredValues, finish, open_changelog, publish_batch, state_partitions,
                                       trigger_options)
+from logfold.streaming.state import once_per_record
 
 BALANCE_CHANGELOG = f"partition int, offset long, account string, balance {BALANCE_TYPE}, last_time timestamp_ntz"
 WORD_CHANGELOG = "key binary, value binary, partition int, offset long, pos int, word string, cnt long"
@@ -74,7 +75,7 @@ def _start(rows: DataFrame, work: str, fold: Fold, dedupe: bool, available_now:
         changes.unpersist()
         batch.unpersist()
 
-    once = rows.dropDuplicates(RECORD_ID) if dedupe else rows
+    once = once_per_record(rows) if dedupe else rows
     writer = (once.writeStream.outputMode("append").option("checkpointLocation", f"{work}/_checkpoints/changelog")
               .foreachBatch(write).trigger(**trigger_options(available_now, interval)))
     with state_partitions(spark, partitions):

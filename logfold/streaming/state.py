@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,3 +58,38 @@ def regroup_stream(df: DataFrame, key: str, value: str, order: Sequence[str]) ->
             .groupBy(key)
             .applyInPandasWithState(_regroup(order, value), "grp string, delta int", state_schema,
                                     "append", GroupStateTimeout.NoTimeout))
+
+
+OFFSET_BLOCK_BITS = 20
+"""A log partition's offsets are remembered in blocks of about a million."""
+
+
+def _joined(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranges (end exclusive) that also cover ``offsets``, as few as possible."""
+    starts, ends = np.concatenate([starts, offsets]), np.concatenate([ends, offsets + 1])
+    order = np.argsort(starts, kind="stable")
+    starts, ends = starts[order], np.maximum.accumulate(ends[order])
+    opens = np.append(True, starts[1:] > ends[:-1])
+    return starts[opens], ends[np.append(opens[1:], True)]
+
+
+def _unseen(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    starts, ends = (np.array(x, np.int64) for x in (state.get if state.exists else ([], [])))
+    for rows in batches:
+        offsets = rows["offset"].to_numpy(np.int64)
+        at = np.searchsorted(starts, offsets, side="right") - 1
+        seen = (at >= 0) & (offsets < np.append(ends, 0)[at])
+        new = ~seen & ~rows["offset"].duplicated().to_numpy()
+        if new.any():
+            starts, ends = _joined(starts, ends, offsets[new])
+            yield rows[new].drop(columns="_block")
+    state.update((starts.tolist(), ends.tolist()))
+
+
+def once_per_record(df: DataFrame) -> DataFrame:
+    """A log stream without copies of records, told by ``partition`` and
+    ``offset``. State holds ranges of offsets, not records: a block of a log
+    partition whose records have all arrived is one range."""
+    blocks = df.withColumn("_block", F.shiftright("offset", OFFSET_BLOCK_BITS))
+    return blocks.groupBy("partition", "_block").applyInPandasWithState(
+        _unseen, df.schema, "starts array<long>, ends array<long>", "append", GroupStateTimeout.NoTimeout)

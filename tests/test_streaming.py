@@ -157,6 +157,21 @@ def test_state_of_a_stream_can_be_read(spark, tmp_path):
     assert state == {r.word: r.cnt for r in jobs.word_counts_view(spark, work).collect()} == {"a": 2, "b": 2, "c": 1}
 
 
+def test_seen_offsets_take_a_range_not_a_row_each(spark, tmp_path):
+    from logfold.streaming.runner import read_state, start_records
+    from logfold.streaming.state import once_per_record
+    source, out, checkpoint = (str(tmp_path / name) for name in ("log", "out", "checkpoint"))
+    for low, high in ((0, 3000), (2000, 9000), (9500, 9600)):  # later segments repeat earlier records
+        rows = spark.range(low, high).selectExpr("'t' as topic", "int(id % 2) as `partition`", "id div 2 as offset",
+                                                 "timestamp_seconds(0) as ts", "binary(null) as key", "binary('x') as value")
+        rows.union(rows).write.mode("append").parquet(source)
+        finish(start_records(once_per_record(read_log_stream(spark, source)), out, checkpoint))
+        got = spark.read.parquet(out)
+        assert got.count() == got.select("partition", "offset").distinct().count() == high - 500 * (low > 9000)
+    kept = [str(r.value) for r in read_state(spark, checkpoint).collect()]
+    assert len(kept) == 2 and all(len(k) < 300 for k in kept)
+
+
 def test_per_record_balance_stream_resumes_and_replays(spark, data_root, tmp_path):
     tables = f"{data_root}/odd"
     rows = sorted(_as_log_rows(read_rows(tables, "txn_records")), key=lambda r: (r[1], r[2]))
