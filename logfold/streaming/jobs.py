@@ -75,6 +75,7 @@ def _cp(work: str, name: str) -> str:
 
 
 def _once(df: DataFrame, dedupe: bool) -> DataFrame:
+    """Each record once. Project the needed columns first: all pass through."""
     return once_per_record(df) if dedupe else df
 
 
@@ -148,11 +149,11 @@ def start_choice_pairs(spark: SparkSession, source: Source, work: str, available
     if _stops(on_bad):
         accepted = stop_at(F.col("reason"), accepted)
     else:
-        rejects = _once(classified.where(F.col("status") == REJECTED), dedupe).select(*RECORD_ID, "ts", "reason")
+        rejects = _once(classified.where(F.col("status") == REJECTED).select(*RECORD_ID, "ts", "reason"), dedupe)
         queries = [start_records(rejects, f"{work}/quarantine", _cp(work, "quarantine"), available_now=available_now,
                                  interval=interval, partitions=state_partitions)]
-    pairs = (_once(classified.where(accepted), dedupe)
-             .select(utf8_bytes("user").alias("key"), utf8_bytes("colour").alias("value"), *RECORD_ID, "ts"))
+    pairs = _once(classified.where(accepted).select(
+        utf8_bytes("user").alias("key"), utf8_bytes("colour").alias("value"), *RECORD_ID, "ts"), dedupe)
     return queries + [start_records(pairs, sink or f"{work}/pairs", _cp(work, "pairs"), available_now=available_now,
                                     interval=interval, partitions=state_partitions, order=ARRIVAL)]
 
@@ -293,16 +294,16 @@ def parsed_transactions(spark: SparkSession, source: Source, max_files: int | No
 
 
 def _accepted(parsed: DataFrame, dedupe: bool, on_bad: str = QUARANTINE) -> DataFrame:
-    good = F.col("reason").isNull()
-    return _once(parsed.where(stop_at(F.col("reason"), F.lit(True)) if _stops(on_bad) else good), dedupe)
+    good = stop_at(F.col("reason"), F.lit(True)) if _stops(on_bad) else F.col("reason").isNull()
+    return _once(parsed.where(good).select(*RECORD_ID, "account", "name", "amount", "txn_time"), dedupe)
 
 
 def _quarantined(parsed: DataFrame, work: str, available_now: bool, interval: str | None, dedupe: bool,
                  state_partitions: int | None, on_bad: str) -> list[StreamingQuery]:
     if _stops(on_bad):
         return []
-    rejects = _once(parsed.where(F.col("reason").isNotNull()), dedupe).select(
-        *RECORD_ID, "account", F.col("value_text").alias("value"), "reason")
+    rejects = _once(parsed.where(F.col("reason").isNotNull()).select(
+        *RECORD_ID, "account", F.col("value_text").alias("value"), "reason"), dedupe)
     return [start_records(rejects, f"{work}/quarantine", _cp(work, "quarantine"), available_now=available_now,
                           interval=interval, partitions=state_partitions)]
 
@@ -314,7 +315,7 @@ def start_transactions_ingest(spark: SparkSession, source: Source, work: str, av
     """Appends accepted transactions to ``work/transactions``, each record
     once."""
     parsed = parsed_transactions(spark, source, max_files)
-    accepted = _accepted(parsed, dedupe, on_bad).select(*RECORD_ID, "account", "name", "amount", "txn_time")
+    accepted = _accepted(parsed, dedupe, on_bad)
     return [
         start_records(accepted, f"{work}/transactions", _cp(work, "transactions"),
                       available_now=available_now, interval=interval,

@@ -102,7 +102,7 @@ def start_balance_changelog(spark: SparkSession, source: Source, work: str, avai
     reaches to ``work/changelog``, each once. Order: offsets within each log
     partition."""
     def changes(batch: DataFrame, opening: DataFrame) -> DataFrame:
-        ranged = ordered.offset_ranges(batch.select(*RECORD_ID, "account", "amount", "txn_time"), range_width)
+        ranged = ordered.offset_ranges(batch, range_width)
         run = ordered.running_total(ranged, ["account"], ["partition", "offset"], "amount", "balance",
                                     zero=F.lit(0).cast(BALANCE_TYPE))
         return _plus(opening, run, "account", "balance").withColumnRenamed("txn_time", "last_time")
@@ -111,7 +111,8 @@ def start_balance_changelog(spark: SparkSession, source: Source, work: str, avai
         return [rows.groupBy("account").agg(F.max_by("balance", F.struct(*RECORD_ID)).cast(BALANCE_TYPE)
                                             .alias("balance"))]
 
-    accepted = parsed_transactions(spark, source, max_files).where(F.col("reason").isNull())
+    accepted = parsed_transactions(spark, source, max_files).where(F.col("reason").isNull()).select(
+        *RECORD_ID, "account", "amount", "txn_time")
     fold = Fold(BALANCE_CHANGELOG, {"balances": ("account", ("balance",), f"account string, balance {BALANCE_TYPE}")},
                 changes, closing)
     return _start(accepted, work, fold, dedupe, available_now, interval, state_partitions, compact_every)
