@@ -105,6 +105,17 @@ def test_token_ids_are_those_of_a_plain_encode(name):
         assert encoder.document(text) == ids(name, text), text
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_marks_and_line_breaks_leave_new_words_on_the_short_way(name, monkeypatch):
+    encoder, whole = tokens.WordEncoder(tokenizer(name)), []
+    plain = encoder.ids
+    monkeypatch.setattr(encoder, "ids", lambda text: whole.append(text) or plain(text))
+    text = "One moonlit&&& harbour***\nWinter gale.\nSpring&&& tide***"
+    assert encoder.document(text) == ids(name, text)
+    assert sorted(whole) == ["&&&", "***", ".", "One"]
+    assert not [word for word in encoder if "\n" in word[1:]]
+
+
 def test_packing_wastes_little():
     lengths = np.random.RandomState(0).randint(1, 1024, 5000)
     sequence, _ = packing.sum_of_squares(lengths, 1024)
