@@ -32,14 +32,17 @@ from logfold.plans.words import TEXT_TABLE, tokens
 from logfold.session import run_dir
 from logfold.sources.logs import ARRIVAL, RECORD_ID, Source, read_log_stream, table_path
 from logfold.streaming.jobs import parsed_transactions
-from logfold.streaming.runner import (StoredValues, finish, open_changelog, publish_batch, state_partitions,
-                                      trigger_options)
+from logfold.streaming.runner import (StoredValues, finish, open_changelog, publish_batch, shuffle_partitions,
+                                      state_partitions, trigger_options)
 from logfold.streaming.state import once_per_record
 
 BALANCE_CHANGELOG = f"partition int, offset long, account string, balance {BALANCE_TYPE}, last_time timestamp_ntz"
 WORD_CHANGELOG = "key binary, value binary, partition int, offset long, pos int, word string, cnt long"
 COLOUR_CHANGELOG = "key binary, value binary, partition int, offset long, delta int, colour string, cnt long"
 
+#: Records of a micro-batch per task that folds them.
+ROWS_PER_TASK = 50_000
+
 
 class Fold(NamedTuple):
     """How a job folds a micro-batch: ``changes(batch, *opening)`` gives a row
@@ -67,11 +70,14 @@ def _start(rows: DataFrame, work: str, fold: Fold, dedupe: bool, available_now:
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         batch = batch.persist()
-        changes = fold.changes(batch, *(s.before(session, batch_id) for s in stored)).persist()
-        publish_batch(changes.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in empty.schema)),
-                      f"{work}/changelog", batch_id)
-        for values, rows in zip(stored, fold.closing(batch, changes)):
-            values.update(rows, batch_id)
+        # The stream's own number of partitions is fixed, however large a micro-batch is.
+        tasks = max(int(session.conf.get("spark.sql.shuffle.partitions")), batch.count() // ROWS_PER_TASK)
+        with shuffle_partitions(session, tasks):
+            changes = fold.changes(batch, *(s.before(session, batch_id) for s in stored)).persist()
+            publish_batch(changes.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in empty.schema)),
+                          f"{work}/changelog", batch_id)
+            for values, rows in zip(stored, fold.closing(batch, changes)):
+                values.update(rows, batch_id)
         changes.unpersist()
         batch.unpersist()
 
@@ -82,12 +88,6 @@ def _start(rows: DataFrame, work: str, fold: Fold, dedupe: bool, available_now:
         return writer.start()
 
 
-def _plus(opening: DataFrame, rows: DataFrame, key: str, value: str) -> DataFrame:
-    """Running totals ``value`` on top of what keys opened with."""
-    held = opening.select(key, F.col(value).alias("_open"))
-    return rows.join(held, key, "left").withColumn(value, F.col(value) + F.coalesce("_open", F.lit(0))).drop("_open")
-
-
 def _counted(key: str) -> list:
     return [utf8_bytes(key).alias("key"), long_to_bytes("cnt").alias("value"), "*"]
 
@@ -104,8 +104,8 @@ def start_balance_changelog(spark: SparkSession, source: Source, work: str, avai
     def changes(batch: DataFrame, opening: DataFrame) -> DataFrame:
         ranged = ordered.offset_ranges(batch, range_width)
         run = ordered.running_total(ranged, ["account"], ["partition", "offset"], "amount", "balance",
-                                    zero=F.lit(0).cast(BALANCE_TYPE))
-        return _plus(opening, run, "account", "balance").withColumnRenamed("txn_time", "last_time")
+                                    zero=F.lit(0).cast(BALANCE_TYPE), opening=opening)
+        return run.withColumnRenamed("txn_time", "last_time")
 
     def closing(batch: DataFrame, rows: DataFrame) -> list[DataFrame]:
         return [rows.groupBy("account").agg(F.max_by("balance", F.struct(*RECORD_ID)).cast(BALANCE_TYPE)
@@ -144,8 +144,8 @@ def start_word_changelog(spark: SparkSession, source: Source, work: str, availab
     def changes(batch: DataFrame, opening: DataFrame) -> DataFrame:
         lines = ordered.time_ranges(batch, "ts", rows_per_range=rows_per_range)
         words = tokens(lines, keep=(*ARRIVAL, ordered.RANGE)).withColumnRenamed("token", "word")
-        run = ordered.running_total(words, ["word"], [*ARRIVAL, "pos"], None, "cnt")
-        return _plus(opening, run, "word", "cnt").select(*_counted("word"))
+        run = ordered.running_total(words, ["word"], [*ARRIVAL, "pos"], None, "cnt", opening=opening)
+        return run.select(*_counted("word"))
 
     def closing(batch: DataFrame, rows: DataFrame) -> list[DataFrame]:
         return [rows.groupBy("word").agg(F.max("cnt").alias("cnt"))]
@@ -177,8 +177,8 @@ def start_favourite_changelog(spark: SparkSession, source: Source, work: str, av
     def changes(batch: DataFrame, users: DataFrame, counts: DataFrame) -> DataFrame:
         pairs = ordered.time_ranges(batch, "ts", rows_per_range=rows_per_range)
         moves = regroup(pairs, "user", "colour", ARRIVAL, keep=(ordered.RANGE,), group="colour", before=users)
-        run = ordered.running_total(moves, ["colour"], [*ARRIVAL, "delta"], "delta", "cnt")
-        return _plus(counts, run, "colour", "cnt").select(*_counted("colour"))
+        run = ordered.running_total(moves, ["colour"], [*ARRIVAL, "delta"], "delta", "cnt", opening=counts)
+        return run.select(*_counted("colour"))
 
     def closing(batch: DataFrame, rows: DataFrame) -> list[DataFrame]:
         return [latest_by_user(batch),

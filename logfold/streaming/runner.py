@@ -32,6 +32,17 @@ def trigger_options(available_now: bool, interval: str | None) -> dict:
     return {"processingTime": interval} if interval else {}
 
 
+@contextmanager
+def shuffle_partitions(spark: SparkSession, n: int) -> Iterator[None]:
+    """What runs inside this block shuffles into ``n`` partitions."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 @contextmanager
 def state_partitions(spark: SparkSession, n: int | None = None) -> Iterator[int]:
     """Starts streams inside this block with ``n`` state partitions (the
@@ -39,12 +50,8 @@ def state_partitions(spark: SparkSession, n: int | None = None) -> Iterator[int]
     first ran with in its checkpoint, so this only matters on a first start;
     it bounds how many state stores every micro-batch opens."""
     n = n or spark.sparkContext.defaultParallelism
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(n))
-    try:
+    with shuffle_partitions(spark, n):
         yield n
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def _sender(sink: dict | Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:

@@ -60,8 +60,9 @@ def regroup_stream(df: DataFrame, key: str, value: str, order: Sequence[str]) ->
                                     "append", GroupStateTimeout.NoTimeout))
 
 
-OFFSET_BLOCK_BITS = 20
-"""A log partition's offsets are remembered in blocks of about a million."""
+OFFSET_BLOCK_BITS = 14
+"""A log partition's offsets are remembered in blocks of 16,384, so that a few
+log partitions are spread evenly over all tasks."""
 
 
 def _joined(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

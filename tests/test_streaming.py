@@ -7,7 +7,7 @@ import pytest
 from logfold.plans import balances, choices, upserts, words
 from logfold.sources.logs import LOG_SCHEMA, read_log_stream
 from logfold.streaming import jobs, per_record
-from logfold.streaming.runner import finish, read_changelog
+from logfold.streaming.runner import finish, read_changelog, read_state
 from tests import brute
 from tests.logs import T0, log_rows, read_rows, write_log
 
@@ -289,3 +289,15 @@ def test_streams_can_compact_as_they_go(spark, data_root, tmp_path):
     assert os.path.isdir(f"{work}/counts/_snapshot")
     got = {r.word: r.cnt for r in jobs.word_counts_view(spark, work).collect()}
     assert got == {r.word: r.cnt for r in words.word_count(spark, tables).collect()}
+
+
+def test_one_log_partition_is_spread_over_many_blocks_of_offsets(spark, tmp_path):
+    source, work = str(tmp_path / "log"), str(tmp_path / "work")
+    spark.range(100_000).selectExpr(
+        "'lines' as topic", "0 as partition", "id as offset", "timestamp_seconds(id) as ts", "cast(null as binary) as key",
+        "cast('moon' as binary) as value").write.parquet(source)
+    finish(*jobs.start_word_count(spark, source, work))
+    # The copies are dropped by the second stateful step, the words are counted in the first.
+    blocks = read_state(spark, f"{work}/_checkpoints/counts", operator_id=1)
+    assert blocks.count() == 7
+    assert [(r.word, r.cnt) for r in jobs.word_counts_view(spark, work).collect()] == [("moon", 100_000)]
