@@ -260,6 +260,39 @@ def test_near_copies_of_short_texts_are_found(spark):
     assert got == {i: i - i % 2 for i, _ in rows}
 
 
+def test_texts_with_one_frequent_passage_are_not_compared_with_each_other(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK_ROWS", 10)
+    written = []
+
+    def counted(df, job):
+        found = graph.staged(df, job)
+        written.append(found.count())
+        return found
+
+    monkeypatch.setattr(minhash, "staged", counted)
+    most, passage = [], words(14, 1, 5000)
+    for n in (200, 400):
+        written.clear()
+        # Two texts that differ in little else than a word are linked all the same.
+        rows = [(k, f"{passage} {words(40, 1000 + k, 100_000)}") for k in range(n)]
+        rows.append((n, rows[7][1] + " more"))
+        found = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+        assert [(r.doc_id, r.component_id) for r in found.where("not kept").collect()] == [(n, 7)]
+        most.append(max(written))
+    assert most[1] < 3 * most[0]
+
+
+def test_linked_sets_share_one_of_their_rarest_shingles():
+    draw = np.random.RandomState(3)
+    for n in (5, 40, 600):
+        for k in range(200):
+            union = draw.randint(0, 2**63, n * 100 // 80).astype(np.uint64)
+            common = np.sort(union[:: k % 5 + 1]), draw.randint(4, 50, len(union[:: k % 5 + 1]))
+            low = k % (len(union) - n + 1)
+            one, two = (minhash.rarest(np.sort(s), common, 80) for s in (union[low:], union[: n + low]))
+            assert np.intersect1d(one, two).size
+
+
 def test_repeats_are_cut_as_brute_force_would(documents, nothing, texts):
     got = {r.doc_id: r for r in substrings.without_repeats(documents.withColumnRenamed("source", "n_words"), 13).collect()}
     seen = {}
