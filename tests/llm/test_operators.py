@@ -364,3 +364,9 @@ def test_pipeline_stages_take_odd_rows(spark, documents, nothing, tmp_path):
             out.write.parquet(f"{tmp_path}/{name}-{k}")
             docs = spark.read.parquet(f"{tmp_path}/{name}-{k}")
         assert (docs.count() > 0) == (name == "odd")
+
+
+def test_seeds_are_shuffled_once_for_each_use(documents, capsys):
+    substrings.repeated_windows(documents, 13).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("hashpartitioning(seed") == 2  # once for earlier and once for later documents
