@@ -6,7 +6,7 @@ enters the new one. Spark's streaming aggregates cannot retract, so this
 runs in ``applyInPandasWithState``: per key the state keeps the order key
 of the last applied record and the current value, and the operator emits
 signed ``(group, delta)`` rows that a streaming ``sum`` turns into counts.
-A key's rows are read in chunks, of which only the last record and the
+Rows are read in chunks, of which only each key's last record and the
 different values stay in memory, so a very active key needs no more than others.
 """
 
@@ -21,42 +21,56 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 
-def _regroup(order: Sequence[str], value: str):
-    def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        *last, before = state.get if state.exists else (None,)
-        last, current = tuple(last), before
-        held = set()
+KEY_GROUPS = 1024
+"""Keys share this many state rows, by their hashes. Handing a key to Python
+costs far more than looking at its records, so keys are handed over together."""
+
+
+def _plain(column: pd.Series) -> list:
+    return [None if v is None or v != v else v for v in column.tolist()]
+
+
+def _regroup(order: Sequence[str], key: str, value: str):
+    def fold(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        keys, values, *places = state.get if state.exists else ([], [], *([] for _ in order))
+        current = dict(zip(keys, zip(zip(*places), values)))
+        before, held = {}, set()
         for rows in batches:
-            places = zip(*(rows[c].tolist() for c in order))
-            values = [None if v is None or v != v else v for v in rows[value].tolist()]
-            held.update(values)
-            place, newest = max(zip(places, values), key=lambda row: row[0])
-            # Otherwise a copy or an older record: already applied or superseded.
-            if not last or place > last:
-                last, current = place, newest
-        state.update((*last, current))
+            new = _plain(rows[value])
+            held.update(new)
+            for k, place, v in zip(_plain(rows[key]), zip(*(rows[c].tolist() for c in order)), new):
+                last = current.get(k)
+                # Otherwise a copy or an older record: already applied or superseded.
+                if last is None or place > last[0]:
+                    before.setdefault(k, last and last[1])
+                    current[k] = place, v
+        state.update((list(current), [v for _, v in current.values()],
+                      *map(list, zip(*(place for place, _ in current.values())))))
         held.discard(None)
         # A zero keeps a group listed among those ever held.
         changes = dict.fromkeys(held, 0)
-        if before is not None:
-            changes[before] = changes.get(before, 0) - 1
-        if current is not None:
-            changes[current] = changes.get(current, 0) + 1
+        for k, old in before.items():
+            if old is not None:
+                changes[old] = changes.get(old, 0) - 1
+            if current[k][1] is not None:
+                changes[current[k][1]] = changes.get(current[k][1], 0) + 1
         yield pd.DataFrame({"grp": pd.Series(list(changes), dtype=object),
                             "delta": pd.Series(list(changes.values()), dtype="int32")})
     return fold
 
 
 def regroup_stream(df: DataFrame, key: str, value: str, order: Sequence[str]) -> DataFrame:
-    """Net group changes ``grp, delta`` of a keyed stream of values, per key
-    and micro-batch. The value last in ``order`` (integer columns) counts; a
+    """Net group changes ``grp, delta`` of a keyed stream of values, per
+    micro-batch. The value last in ``order`` (integer columns) counts; a
     null deletes the key. Rows whose order is not after the key's last applied
     one are not applied."""
-    fields = ", ".join(f"{c} bigint" for c in order)
-    state_schema = f"{fields}, current string"
-    return (df.select(key, *[F.col(c).cast("bigint").alias(c) for c in order], value)
-            .groupBy(key)
-            .applyInPandasWithState(_regroup(order, value), "grp string, delta int", state_schema,
+    fields = ", ".join(f"`{c}` array<bigint>" for c in order)
+    group = F.pmod(F.xxhash64(key), F.lit(KEY_GROUPS)).alias("_group")
+    return (df.select(group, F.col(key).alias("_key"), F.col(value).alias("_value"),
+                      *[F.col(c).cast("bigint").alias(c) for c in order])
+            .groupBy("_group")
+            .applyInPandasWithState(_regroup(order, "_key", "_value"), "grp string, delta int",
+                                    f"keys array<string>, current array<string>, {fields}",
                                     "append", GroupStateTimeout.NoTimeout))
 
 

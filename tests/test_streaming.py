@@ -301,3 +301,14 @@ def test_one_log_partition_is_spread_over_many_blocks_of_offsets(spark, tmp_path
     blocks = read_state(spark, f"{work}/_checkpoints/counts", operator_id=1)
     assert blocks.count() == 7
     assert [(r.word, r.cnt) for r in jobs.word_counts_view(spark, work).collect()] == [("moon", 100_000)]
+
+
+def test_many_keys_of_an_upsert_table_share_a_bounded_number_of_state_rows(spark, tmp_path):
+    source, work = str(tmp_path / "log"), str(tmp_path / "work")
+    for low, colour in ((0, "red"), (1000, "blue")):  # the later segment moves two thirds of the keys
+        spark.range(low, 3000).selectExpr(
+            "'t' as topic", "0 as partition", f"id + {3 * low} as offset", "timestamp_seconds(id) as ts",
+            "cast(concat('u', id) as binary) as key", f"cast('{colour}' as binary) as value").write.mode("append").parquet(source)
+        finish(jobs.start_retracting_count(spark, source, work))
+    assert {r.colour: r.cnt for r in jobs.colour_counts_view(spark, work).collect()} == {"red": 1000, "blue": 2000}
+    assert read_state(spark, f"{work}/_checkpoints/counts", operator_id=1).count() <= 1024
