@@ -168,6 +168,12 @@ def test_toxic_words_are_learned(spark):
     assert all(r.toxicity < 0.5 for r in toxicity.score(frame, model).collect())  # nothing speaks against a text
 
 
+def test_scoring_leaves_other_columns_as_they_are(spark):
+    frame = spark.createDataFrame([(2**60 + 1, "a"), (None, "b")], "n long, text string").coalesce(1)
+    model = toxicity.ToxicityModel(np.empty(0, np.uint64), np.empty(0))
+    assert [(r.n, r.text) for r in toxicity.score(frame, model).collect()] == [(2**60 + 1, "a"), (None, "b")]
+
+
 def test_a_toxic_word_is_told_from_a_frequent_one_with_a_similar_hash(spark):
     # Made-up words, of which one has the last 18 bits of its hash in common with "and".
     names = [f"vile{k}" for k in range(3_000_000)]
