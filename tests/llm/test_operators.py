@@ -288,6 +288,21 @@ def test_texts_with_one_frequent_passage_are_not_compared_with_each_other(spark,
     assert most[1] < 3 * most[0]
 
 
+def test_sets_with_many_shingles_in_common_are_dealt_once(spark, monkeypatch):
+    written = {}
+
+    def counted(df, job):
+        written[job] = graph.staged(df, job)
+        return written[job]
+
+    monkeypatch.setattr(minhash, "staged", counted)
+    rows = [(k, f"{words(300, k // 2, 100_000)} {words(30, 1000 + k, 100_000)}") for k in range(40)]
+    placed = spark.createDataFrame([(k // 2, k, k) for k, _ in rows], "bucket long, id long, component long")
+    found = minhash._joining(placed, spark.createDataFrame(rows, "doc_id long, text string"), 3, 80)
+    assert {(min(r.a, r.b), max(r.a, r.b)) for r in found.collect()} == {(k, k + 1) for k in range(0, 40, 2)}
+    assert written["shared-shingles"].count() == 40
+
+
 def test_linked_sets_share_one_of_their_rarest_shingles():
     draw = np.random.RandomState(3)
     for n in (5, 40, 600):
