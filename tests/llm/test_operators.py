@@ -303,6 +303,25 @@ def test_sets_with_many_shingles_in_common_are_dealt_once(spark, monkeypatch):
     assert written["shared-shingles"].count() == 40
 
 
+def test_pairs_that_were_compared_are_settled(spark, monkeypatch):
+    written = {}
+
+    def counted(df, job):
+        found = graph.staged(df, job)
+        written.setdefault(job, found.count())
+        return found
+
+    monkeypatch.setattr(minhash, "staged", counted)
+    rows = []
+    for k in range(60):
+        # Two changed words leave 52 of 64 shingles in common, too few for a link.
+        text = [f"w{k}x{i}" for i in range(60)]
+        rows += [(2 * k, " ".join(text)), (2 * k + 1, " ".join(text[:20] + ["a"] + text[21:40] + ["b"] + text[41:]))]
+    found = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85)
+    assert found.where("not kept").count() == 0
+    assert written["likely-pairs"] > 20 and written["unsettled-ids"] == 0
+
+
 def test_linked_sets_share_one_of_their_rarest_shingles():
     draw = np.random.RandomState(3)
     for n in (5, 40, 600):
