@@ -28,7 +28,7 @@ from logfold.operators.tables import regroup
 from logfold.operators.transactions import BALANCE_TYPE
 from logfold.plans.balances import TXN_TABLE
 from logfold.plans.choices import ALLOWED_COLOURS, CHOICE_TABLE, latest_by_user
-from logfold.plans.words import TEXT_TABLE, tokens
+from logfold.plans.words import LINES_PER_RANGE, TEXT_TABLE, tokens
 from logfold.session import run_dir
 from logfold.sources.logs import ARRIVAL, RECORD_ID, Source, read_log_stream, table_path
 from logfold.streaming.jobs import parsed_transactions
@@ -46,12 +46,14 @@ ROWS_PER_TASK = 50_000
 
 class Fold(NamedTuple):
     """How a job folds a micro-batch: ``changes(batch, *opening)`` gives a row
-    per change, and ``closing(batch, changes)`` the values to store."""
+    per change, and ``closing(batch, published, *opening)`` the values to store.
+    There are far more changes than records, so they are read back as published,
+    not kept in memory."""
 
     schema: str
     stored: dict[str, tuple[str, tuple[str, ...], str]]
     changes: Callable[..., DataFrame]
-    closing: Callable[[DataFrame, DataFrame], list[DataFrame]]
+    closing: Callable[..., list[DataFrame]]
 
 
 def _start(rows: DataFrame, work: str, fold: Fold, dedupe: bool, available_now: bool, interval: str | None,
@@ -73,12 +75,13 @@ def _start(rows: DataFrame, work: str, fold: Fold, dedupe: bool, available_now:
         # The stream's own number of partitions is fixed, however large a micro-batch is.
         tasks = max(int(session.conf.get("spark.sql.shuffle.partitions")), batch.count() // ROWS_PER_TASK)
         with shuffle_partitions(session, tasks):
-            changes = fold.changes(batch, *(s.before(session, batch_id) for s in stored)).persist()
-            publish_batch(changes.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in empty.schema)),
-                          f"{work}/changelog", batch_id)
-            for values, rows in zip(stored, fold.closing(batch, changes)):
+            opening = [s.before(session, batch_id) for s in stored]
+            changes = fold.changes(batch, *opening)
+            published = publish_batch(
+                changes.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in empty.schema)),
+                f"{work}/changelog", batch_id)
+            for values, rows in zip(stored, fold.closing(batch, published, *opening)):
                 values.update(rows, batch_id)
-        changes.unpersist()
         batch.unpersist()
 
     once = once_per_record(rows) if dedupe else rows
@@ -107,7 +110,7 @@ def start_balance_changelog(spark: SparkSession, source: Source, work: str, avai
                                     zero=F.lit(0).cast(BALANCE_TYPE), opening=opening)
         return run.withColumnRenamed("txn_time", "last_time")
 
-    def closing(batch: DataFrame, rows: DataFrame) -> list[DataFrame]:
+    def closing(batch: DataFrame, rows: DataFrame, opening: DataFrame) -> list[DataFrame]:
         return [rows.groupBy("account").agg(F.max_by("balance", F.struct(*RECORD_ID)).cast(BALANCE_TYPE)
                                             .alias("balance"))]
 
@@ -136,18 +139,20 @@ def account_balance_changelog_stream(spark: SparkSession, tables_dir: str, work_
 
 def start_word_changelog(spark: SparkSession, source: Source, work: str, available_now: bool = True,
                          interval: str | None = None, max_files: int | None = None, dedupe: bool = True,
-                         rows_per_range: int = ordered.DEFAULT_RANGE_ROWS, state_partitions: int | None = None,
+                         rows_per_range: int = LINES_PER_RANGE, state_partitions: int | None = None,
                          compact_every: int = 50) -> StreamingQuery:
     """Publishes a word's new count after every single token to
     ``work/changelog``, as a keyed record (word, 8-byte count) with the token's
     place. Order: time, partition and offset, then the place in the line."""
     def changes(batch: DataFrame, opening: DataFrame) -> DataFrame:
         lines = ordered.time_ranges(batch, "ts", rows_per_range=rows_per_range)
-        words = tokens(lines, keep=(*ARRIVAL, ordered.RANGE)).withColumnRenamed("token", "word")
-        run = ordered.running_total(words, ["word"], [*ARRIVAL, "pos"], None, "cnt", opening=opening)
+        tasks = ordered.range_tasks(batch.count(), rows_per_range)
+        words = tokens(lines.repartition(tasks, ordered.RANGE), keep=(*ARRIVAL, ordered.RANGE))
+        run = ordered.running_total(words.withColumnRenamed("token", "word"), ["word"], [*ARRIVAL, "pos"], None, "cnt",
+                                    opening=opening, tasks=tasks)
         return run.select(*_counted("word"))
 
-    def closing(batch: DataFrame, rows: DataFrame) -> list[DataFrame]:
+    def closing(batch: DataFrame, rows: DataFrame, opening: DataFrame) -> list[DataFrame]:
         return [rows.groupBy("word").agg(F.max("cnt").alias("cnt"))]
 
     lines = read_log_stream(spark, source, max_files).where(F.col("value").isNotNull()).select(
@@ -180,9 +185,10 @@ def start_favourite_changelog(spark: SparkSession, source: Source, work: str, av
         run = ordered.running_total(moves, ["colour"], [*ARRIVAL, "delta"], "delta", "cnt", opening=counts)
         return run.select(*_counted("colour"))
 
-    def closing(batch: DataFrame, rows: DataFrame) -> list[DataFrame]:
+    def closing(batch: DataFrame, rows: DataFrame, users: DataFrame, counts: DataFrame) -> list[DataFrame]:
+        moved = rows.groupBy("colour").agg(F.sum("delta").alias("moved")).join(counts, "colour", "left")
         return [latest_by_user(batch),
-                rows.groupBy("colour").agg(F.max_by("cnt", F.struct(*ARRIVAL, "delta")).alias("cnt"))]
+                moved.select("colour", (F.coalesce("cnt", F.lit(0)) + F.col("moved")).alias("cnt"))]
 
     lines = read_log_stream(spark, source, max_files).select(*ARRIVAL, utf8_text("value").alias("value_text"))
     pairs = classify_pairs(lines, ALLOWED_COLOURS).where(F.col("status") == ACCEPTED).select(*ARRIVAL, "user", "colour")

@@ -90,19 +90,22 @@ def _batch_path(path: str, batch_id: int) -> str:
     return f"{path}/{BATCH_ID}={batch_id}"
 
 
-def publish_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+def publish_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
     """Adds a micro-batch to a changelog, in a folder of its own. A replayed
     batch has the same rows; only those that the first run did not get to
-    publish are added, so readers of the folder see each row once."""
+    publish are added, so readers of the folder see each row once. Returns all
+    rows of the batch as they are stored."""
     folder = _batch_path(path, batch_id)
+    reader = rows.sparkSession.read.schema(rows.schema)
     try:
-        there = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+        there = reader.parquet(folder)
         if not there.isEmpty():
             rows = rows.exceptAll(there)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
     rows.write.mode("append").parquet(folder)
+    return reader.parquet(folder)
 
 
 def changelog_writer(sink: Sink, shape: Callable[[DataFrame], DataFrame] | None = None,
