Compute lattice cells only for vectors whose pair is still open

Symptom: op3_lattice_near_duplicates spent most of its CPU time comparing vectors within cells.
Evidence: 51,282 vectors took 3666 CPU seconds per GB, 2457 of them in Python. The stage that compares them took 46 task seconds. It worked out 64 cells anew for each of 353,369 rows, only to tell in which cell a close pair counts.
Fix: Close pairs are found first. Their cells are then computed one projection at a time, and only for pairs that no earlier projection has settled.
Effect: at 0.6 GB of input CPU 415 -> 325 s, shuffle 0.59 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 4470 -> 1389 s, shuffle 10.58 -> 10.58 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 3.22 GB, longest task 37 -> 20 s, peak JVM execution memory of a task 411 -> 411 MB; with hot keys, at 0.6 GB of input CPU 1439 -> 580 s, shuffle 0.78 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 105 -> 28 s, peak JVM execution memory of a task 118 -> 118 MB.

@@ -21,7 +21,7 @@ from logfold.llm.text import mixed
 
 TABLES, PROBES, CELL_SIZE = 16, 3, 1.6
 BLOCK_ROWS = 1024
-_PAIRS_AT_ONCE = 1 << 16
+_PAIRS_AT_ONCE = 1 << 18
 
 
 def short_vectors() -> np.ndarray:
@@ -56,22 +56,25 @@ def cells(unit: np.ndarray, tables: int = TABLES, probes: int = PROBES, size: fl
     every table, then its nearest neighbouring cells. A cell is a pair of
     lattice points, of two independent projections."""
     near = short_vectors()
+    return np.stack([_table_cells(unit, t, near, probes, size) for t in range(tables)], axis=1)
+
+
+def _table_cells(unit: np.ndarray, t: int, near: np.ndarray, probes: int = PROBES,
+                 size: float = CELL_SIZE) -> np.ndarray:
+    """Keys of shape (vectors, 1 + probes), those of :func:`cells` in table ``t``."""
     odd = mixed(np.arange(1, 17, dtype=np.uint64)) | np.uint64(1)
-    keys = np.empty((len(unit), tables, 1 + probes), np.uint64)
     rows = np.arange(len(unit))[:, None]
-    for t in range(tables):
-        x = unit @ (np.random.RandomState(t).standard_normal((unit.shape[1], 16)) / size)
-        own = np.concatenate([nearest_points(x[:, :8]), nearest_points(x[:, 8:])], axis=1)
-        off = x - own
-        towards = np.concatenate([off[:, :8] @ near.T, off[:, 8:] @ near.T], axis=1)
-        best = np.argpartition(-towards, probes, axis=1)[:, :probes]
-        points = np.repeat(own[:, None], 1 + probes, axis=1)
-        for k in range(probes):
-            half = 8 * (best[:, k] // len(near))
-            points[rows, k + 1, half[:, None] + np.arange(8)] += near[best[:, k] % len(near)]
-        doubled = np.rint(2 * points).astype(np.int64).astype(np.uint64)
-        keys[:, t] = mixed((doubled * odd).sum(2, dtype=np.uint64) + np.uint64(t))
-    return keys
+    x = unit @ (np.random.RandomState(t).standard_normal((unit.shape[1], 16)) / size)
+    own = np.concatenate([nearest_points(x[:, :8]), nearest_points(x[:, 8:])], axis=1)
+    off = x - own
+    towards = np.concatenate([off[:, :8] @ near.T, off[:, 8:] @ near.T], axis=1)
+    best = np.argpartition(-towards, probes, axis=1)[:, :probes]
+    points = np.repeat(own[:, None], 1 + probes, axis=1)
+    for k in range(probes):
+        half = 8 * (best[:, k] // len(near))
+        points[rows, k + 1, half[:, None] + np.arange(8)] += near[best[:, k] % len(near)]
+    doubled = np.rint(2 * points).astype(np.int64).astype(np.uint64)
+    return mixed((doubled * odd).sum(2, dtype=np.uint64) + np.uint64(t))
 
 
 def near_duplicates(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
@@ -139,20 +142,32 @@ def _linked(distinct: DataFrame, threshold: float) -> DataFrame:
 
     def compare(lot: pd.DataFrame) -> pd.DataFrame:
         lot = lot.sort_values(["cell", "low", "high", "id"], ignore_index=True)
-        unit = _unit(lot.embedding)
-        keys = cells(unit).view(np.int64)
-        out = [lot.iloc[:0][["id"]].assign(links=0, root=0)]
-        for (cell, low, high), rows in lot.groupby(["cell", "low", "high"], sort=False).indices.items():
-            block = lot.block.to_numpy()[rows]
+        unit, cell_of, blocks = _unit(lot.embedding), lot.cell.to_numpy(), lot.block.to_numpy()
+        out, near = [lot.iloc[:0][["id"]].assign(links=0, root=0)], short_vectors()
+        held, n_held = [], 0
+
+        def settle() -> None:
+            i, j = (np.concatenate(x) for x in zip(*held))
+            first = np.concatenate([
+                _counts_here(unit, i[k : k + _PAIRS_AT_ONCE], j[k : k + _PAIRS_AT_ONCE], cell_of, near)
+                for k in range(0, len(i), _PAIRS_AT_ONCE)])
+            if first.any():
+                out.append(_summed(lot, i[first], j[first]))
+
+        for (_, low, high), rows in lot.groupby(["cell", "low", "high"], sort=False).indices.items():
+            block = blocks[rows]
             one, two = (rows, rows) if low == high else (rows[block == low], rows[block == high])
             i, j = np.nonzero(unit[one] @ unit[two].T >= threshold)
             i, j = one[i], two[j]
             i, j = (i[i < j], j[i < j]) if low == high else (np.minimum(i, j), np.maximum(i, j))
-            first = np.concatenate([np.zeros(0, bool), *(
-                _first_cell(keys[i[k : k + _PAIRS_AT_ONCE]], keys[j[k : k + _PAIRS_AT_ONCE]]) == cell
-                for k in range(0, len(i), _PAIRS_AT_ONCE))])
-            if first.any():
-                out.append(_summed(lot, i[first], j[first]))
+            if len(i):
+                held.append((i, j))
+                n_held += len(i)
+            if n_held >= _PAIRS_AT_ONCE:
+                settle()
+                held, n_held = [], 0
+        if held:
+            settle()
         return pd.concat(out)
 
     return dealt.groupBy("size", "lot").applyInPandas(compare, "id long, links long, root long")
@@ -164,13 +179,22 @@ def _unit(embeddings: pd.Series) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _first_cell(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The one cell in which each pair counts: of the first table where one
-    vector's own cell is among the other's cells."""
-    by_a, by_b = (a[:, :, :1] == b).any(2), (b[:, :, :1] == a).any(2)
-    table = (by_a | by_b).argmax(1)
-    row = np.arange(len(a))
-    return np.where(by_a[row, table], a[row, table, 0], b[row, table, 0])
+def _counts_here(unit: np.ndarray, i: np.ndarray, j: np.ndarray, cell_of: np.ndarray, near: np.ndarray) -> np.ndarray:
+    """Whether each pair of rows counts in the cell it was found in. It counts
+    in one only: of the first table where one vector's own cell is among the
+    other's cells. Close vectors mostly meet in the first tables, so the others
+    are computed just for pairs that are still open."""
+    here, left = np.zeros(len(i), bool), np.arange(len(i))
+    for t in range(TABLES):
+        rows, at = np.unique(np.concatenate([i[left], j[left]]), return_inverse=True)
+        keys = _table_cells(unit[rows], t, near).view(np.int64)
+        a, b = keys[at[: len(left)]], keys[at[len(left) :]]
+        by_a, by_b = (a[:, :1] == b).any(1), (b[:, :1] == a).any(1)
+        here[left] = (by_a | by_b) & (np.where(by_a, a[:, 0], b[:, 0]) == cell_of[i[left]])
+        left = left[~(by_a | by_b)]
+        if not len(left):
+            break
+    return here
 
 
 def _summed(lot: pd.DataFrame, i: np.ndarray, j: np.ndarray) -> pd.DataFrame:

@@ -156,6 +156,23 @@ def test_vector_links_equal_brute_force(spark):
     assert embeddings.near_duplicates(frame.limit(0)).count() == 0
 
 
+def test_a_pair_of_vectors_counts_in_its_first_cell_only(monkeypatch):
+    draw = np.random.RandomState(3)
+    unit = draw.standard_normal((40, 24))
+    unit = np.concatenate([unit, unit + draw.standard_normal((40, 24)) / 50])
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    i, j, keys = np.arange(40), np.arange(40, 80), embeddings.cells(unit).view(np.int64)
+    first = []
+    for a, b in zip(keys[i], keys[j]):
+        first.append(next(x[0] if x[0] in y else y[0] for x, y in zip(a, b) if x[0] in y or y[0] in x))
+    computed, table_cells = [], embeddings._table_cells
+    monkeypatch.setattr(embeddings, "_table_cells", lambda x, *a: computed.append(len(x)) or table_cells(x, *a))
+    near = embeddings.short_vectors()
+    assert embeddings._counts_here(unit, i, j, np.array(first), near).all()
+    assert sum(computed) < 80 * embeddings.TABLES / 4  # later tables only for pairs not settled yet
+    assert not embeddings._counts_here(unit, i, j, np.array(first) + 1, near).any()
+
+
 def test_toxic_words_are_learned(spark):
     rows = [(i, words(60, i) + (" Vile, brutish oaf " if i % 4 == 0 else " ") + words(20, i + 9000)) for i in range(1200)]
     marks = [(i, int(i % 4 == 0)) for i, _ in rows if i < 900] + [(None, 1), (3, None)]
