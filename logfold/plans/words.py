Deal changelog lines to tasks before splitting them into words

Symptom: word_count_changelog shuffled about nine times what it read, since every single word moved to the task that counts it.
Evidence: 0.03 GB of lines (200,600) wrote 239 MB of shuffle and read 281 MB; 169 MB written were words with their places.
Fix: Lines are dealt to tasks by time slice and split there. Only one total per word and slice moves on, and it is put in front of the slice's rows instead of being joined to them. Nothing is broadcast for it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 705 -> 700 s, shuffle 2.34 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.33 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 537 -> 185 MB; at 6 GB of input CPU 3209 -> 3265 s, shuffle 17.27 -> 10.27 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 2.11 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 504 -> 738 MB; with hot keys, at 1 GB of input CPU 678 -> 716 s, shuffle 2.34 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.33 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 504 -> 185 MB.

@@ -83,21 +83,25 @@ def tokenize_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def word_count_changelog(spark: SparkSession, tables_dir: str,
-                         rows_per_range: int = ordered.DEFAULT_RANGE_ROWS) -> DataFrame:
+                         rows_per_range: int = LINES_PER_RANGE) -> DataFrame:
     """The running count each word reaches at each of its occurrences, in
     arrival order ``(ts, partition, offset)`` and token position:
     ``partition, offset, pos, word, cnt``.
 
     Records are cut into time slices, so a frequent word is counted in many
     slices in parallel and each slice's total is carried into the later ones.
+    Lines are dealt to tasks by slice before they are split, since their words
+    would take several times as much to shuffle.
     """
     # Slices are sized from the raw log's ts column alone (a cheap columnar
     # read); copies barely change the count.
-    busy = ordered.busy_slices(read_log(spark, table_path(tables_dir, TEXT_TABLE)).select("ts"), "ts", rows_per_range)
+    times = read_log(spark, table_path(tables_dir, TEXT_TABLE)).select("ts")
+    busy = ordered.busy_slices(times, "ts", rows_per_range)
+    tasks = ordered.range_tasks(times.count(), rows_per_range)
     recs = ordered.time_ranges(text_records(spark, tables_dir, extra=("ts",)), "ts", busy, rows_per_range)
-    toks = (tokenize(recs, "value_text", keep=(*ARRIVAL, ordered.RANGE))
+    toks = (tokenize(recs.repartition(tasks, ordered.RANGE), "value_text", keep=(*ARRIVAL, ordered.RANGE))
             .withColumnRenamed("token", "word"))
-    counted = ordered.running_total(toks, ["word"], [*ARRIVAL, "pos"], None, "cnt")
+    counted = ordered.running_total(toks, ["word"], [*ARRIVAL, "pos"], None, "cnt", tasks=tasks)
     return counted.select("partition", "offset", "pos", "word", "cnt")
 
 

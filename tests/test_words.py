@@ -1,4 +1,5 @@
 import collections
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,6 +70,12 @@ def test_jobs_match_brute_force_on_given_tables(spark, given_tables):
     assert [(r.rank, r.word, r.cnt) for r in top] == [(i + 1, w, c) for i, (w, c) in enumerate(expected)]
 
 
+def test_changelog_moves_lines_and_totals_but_not_every_word(spark, given_tables):
+    log = words.word_count_changelog(spark, given_tables, rows_per_range=37)
+    plan = log._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(_range" in plan and not re.search(r"hashpartitioning\(word#\d+, _range", plan)
+
+
 def test_records_encode_counts(spark, given_tables):
     counts, _ = brute.words(read_rows(given_tables, "text_lines"))
     recs = words.word_count_records(spark, given_tables).collect()
