@@ -27,7 +27,7 @@ LOAD_CUTOFF = datetime(2026, 3, 16, tzinfo=timezone.utc)
 """Default split between the first and the second load of the merge job."""
 
 LINES_PER_RANGE = 10_000
-"""Lines of a time slice in the changelogs. One task counts and sorts all words
+"""Lines of a time slice in the changelog. One task counts and sorts all words
 of a slice, which take far more memory than its lines."""
 
 
